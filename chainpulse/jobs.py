@@ -420,3 +420,42 @@ def daily_gas_csv_export_job(spark: SparkSession, source_dir: str, cfg: AppConfi
     target = f"{work_dir(spark).rstrip('/')}/exports/txs_and_gas/{uuid.uuid4().hex}"
     write_csv(daily_gas_report(src, cfg), target)
     return read_csv_by_name(spark, target, DAILY_GAS)
+
+
+# ----------------------------------------------------------------- incremental refresh
+
+def _refresh_all(spark: SparkSession, source_dir: str, report, cfg: AppConfig, steps: int,
+                 fact_tables: tuple[str, ...]) -> DataFrame:
+    """Catch a stored report up with the landed rows, in ``steps`` runs over the landing span."""
+    from chainpulse.plans import incremental as INC
+
+    src = open_sources(spark, source_dir)
+    root = f"{work_dir(spark).rstrip('/')}/tables/{report.name}/key={_key(src, cfg)}"
+    store = INC.UpsertStore(spark, root, report.schema)
+    tables = [src.table(name) for name in fact_tables]
+    table = store.table()
+    for cutoff in INC.landing_cutoffs(tables, steps):
+        table = INC.refresh(spark, store, report, cfg, src.event_logs, src.chain_transactions,
+                            src.eth_transfers, src.token_prices, cutoff)
+    return table
+
+
+def incremental_daily_gas_job(spark: SparkSession, source_dir: str, steps: int = 4,
+                              cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    from chainpulse.plans.incremental import DAILY_GAS_REPORT
+
+    return _refresh_all(spark, source_dir, DAILY_GAS_REPORT, cfg, steps, ("event_logs", "chain_transactions"))
+
+
+def incremental_daily_tickets_job(spark: SparkSession, source_dir: str, steps: int = 4,
+                                  cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    from chainpulse.plans.incremental import DAILY_TICKETS_REPORT
+
+    return _refresh_all(spark, source_dir, DAILY_TICKETS_REPORT, cfg, steps, ("event_logs", "eth_transfers"))
+
+
+def incremental_daily_buyers_job(spark: SparkSession, source_dir: str, steps: int = 4,
+                                 cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    from chainpulse.plans.incremental import DAILY_BUYERS_REPORT
+
+    return _refresh_all(spark, source_dir, DAILY_BUYERS_REPORT, cfg, steps, ("event_logs", "chain_transactions"))

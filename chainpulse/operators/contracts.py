@@ -27,8 +27,11 @@ def role_markers(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...] | None
     """Admin role logs after the start: one row per qualifying log, repeats kept."""
     roles = cfg.activity_roles if roles is None else roles
     p = payload(F.col("decoded_log"))
+    # Cheap text test before JSON parsing: a qualifying payload names the
+    # admin sender, unless it spells it with JSON escapes (kept, to stay exact).
+    mentions_admin = F.col("decoded_log").contains(cfg.admin_sender) | F.col("decoded_log").contains("\\")
     return (
-        logs.where(after_start("block_timestamp", cfg))
+        logs.where(after_start("block_timestamp", cfg) & mentions_admin)
         .select(
             "tx_hash", "event_index", "block_timestamp", "contract_address", "event_name",
             p.getField("role").alias("role"), p.getField("sender").alias("sender"),

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainpulse.operators.sizing import materialize
+
 
 def daily_cumulative_mean(df: DataFrame, day_col: str, value_col: str, out_col: str) -> DataFrame:
     """One row per day with the mean of ``value_col`` over all rows up to that day."""
@@ -27,7 +29,12 @@ def daily_cumulative_mean(df: DataFrame, day_col: str, value_col: str, out_col:
 
 
 def with_running_mean(df: DataFrame, day_col: str, value_col: str, out_col: str) -> DataFrame:
-    """``df`` with ``out_col``: the cumulative mean of ``value_col`` by ``day_col``."""
+    """``df`` with ``out_col``: the cumulative mean of ``value_col`` by ``day_col``.
+
+    ``df`` is computed once (checkpointed) since both the rows and the per-day
+    sums read it.
+    """
+    df = materialize(df)
     cum = daily_cumulative_mean(df, day_col, value_col, out_col)
     # One row per calendar day: bounded by the date span of the report.
     return df.join(F.broadcast(cum), day_col, "inner")

@@ -31,3 +31,14 @@ def materialize_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     stored = df.checkpoint(eager=True)
     rows = stored.count()
     return F.broadcast(stored) if rows <= limit else stored
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared working folder and read it from there.
+
+    Used where one aggregate feeds two branches of a plan (rows and their
+    running mean): without it both branches would recompute the aggregate
+    from the fact tables.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
