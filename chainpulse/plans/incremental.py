@@ -52,21 +52,34 @@ RUN_LOG_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Seen:
-    """Source rows visible to a run, and the cut-off of the previous completed run."""
+    """Source rows visible to a run.
+
+    ``logs``, ``txs`` and ``transfers`` hold every row seen so far; the
+    ``new_*`` frames hold the rows that arrived since the previous completed
+    run, and ``old_logs`` the logs seen before it. ``first`` marks a run with
+    no earlier table, which rebuilds everything.
+    """
 
     logs: DataFrame
     txs: DataFrame
     transfers: DataFrame
     prices: DataFrame
-    prev: int | None
-
-    def landed_since(self, df: DataFrame) -> DataFrame:
-        if self.prev is None:
-            return df
-        return df.where(F.col("_inserted_timestamp") > instant(self.prev))
-
-    def landed_before(self, df: DataFrame) -> DataFrame:
-        return df.where(F.col("_inserted_timestamp") <= instant(self.prev))
+    new_logs: DataFrame
+    new_txs: DataFrame
+    new_transfers: DataFrame
+    old_logs: DataFrame
+    first: bool
+
+    @staticmethod
+    def by_cutoff(logs: DataFrame, txs: DataFrame, transfers: DataFrame, prices: DataFrame,
+                  prev: int | None, cut: int) -> "Seen":
+        upto = F.col("_inserted_timestamp") <= instant(cut)
+        logs, txs, transfers = logs.where(upto), txs.where(upto), transfers.where(upto)
+        if prev is None:
+            return Seen(logs, txs, transfers, prices, logs, txs, transfers, logs.limit(0), True)
+        since = F.col("_inserted_timestamp") > instant(prev)
+        return Seen(logs, txs, transfers, prices, logs.where(since), txs.where(since),
+                    transfers.where(since), logs.where(~since), False)
 
 
 def instant(micros: int):
@@ -133,10 +146,16 @@ def refresh(spark: SparkSession, store: UpsertStore, report: Report, cfg: AppCon
     if last is not None and last[1] >= cut:
         return store.table()
     prev = None if last is None else last[1]
-    upto = F.col("_inserted_timestamp") <= instant(cut)
-    seen = Seen(logs.where(upto), txs.where(upto), transfers.where(upto), prices, prev)
+    seen = Seen.by_cutoff(logs, txs, transfers, prices, prev, cut)
+    apply_run(store, report, cfg, seen, 1 if last is None else last[0] + 1, cut)
+    return store.table()
+
+
+def apply_run(store: UpsertStore, report: Report, cfg: AppConfig, seen: Seen, seq: int,
+              marker: int) -> None:
+    """Upsert the days changed by ``seen``'s new rows and record run ``seq``."""
     old = store.table()
-    if prev is None:
+    if seen.first:
         rebuilt = report.rebuild_days(seen, cfg, None)
         kept = old.limit(0)
     else:
@@ -144,9 +163,7 @@ def refresh(spark: SparkSession, store: UpsertStore, report: Report, cfg: AppCon
         rebuilt = report.rebuild_days(seen, cfg, days)
         kept = old.join(days, "tx_dt", "left_anti")
     merged = report.finish(kept.select(*_base_columns(report)).unionByName(rebuilt))
-    seq = 1 if last is None else last[0] + 1
-    store.commit(seq, cut, merged)
-    return store.table()
+    store.commit(seq, marker, merged)
 
 
 def _base_columns(report: Report) -> list[str]:
@@ -173,10 +190,13 @@ def _tracked_affected(seen: Seen, cfg: AppConfig, roles: tuple[str, ...], facts:
     tracked = C.logs_of_contracts(seen.logs, now, cfg)
     if sale_only:
         tracked = tracked.where(F.col("event_name") == F.lit(cfg.sale_event))
-    by_logs = _days_of(seen.landed_since(tracked))
-    new_facts = seen.landed_since(facts).select("tx_hash").distinct()
+    new_logs = C.logs_of_contracts(seen.new_logs, now, cfg)
+    if sale_only:
+        new_logs = new_logs.where(F.col("event_name") == F.lit(cfg.sale_event))
+    by_logs = _days_of(new_logs)
+    new_facts = facts.select("tx_hash").distinct()
     by_facts = _days_of(tracked.join(new_facts, "tx_hash", "left_semi"))
-    before = C.discovered_contracts(seen.landed_before(seen.logs), cfg, roles)
+    before = C.discovered_contracts(seen.old_logs, cfg, roles)
     newly = now.join(before, "contract_address", "left_anti")
     by_contracts = _days_of(tracked.join(newly, "contract_address", "left_semi"))
     return by_logs.unionByName(by_facts).unionByName(by_contracts)
@@ -185,7 +205,7 @@ def _tracked_affected(seen: Seen, cfg: AppConfig, roles: tuple[str, ...], facts:
 # ----------------------------------------------------------------- reports
 
 def _gas_affected(seen: Seen, cfg: AppConfig) -> DataFrame:
-    txs = seen.txs.where(after_start("block_timestamp", cfg))
+    txs = seen.new_txs.where(after_start("block_timestamp", cfg))
     return _tracked_affected(seen, cfg, cfg.activity_roles, txs, sale_only=False)
 
 
@@ -198,7 +218,7 @@ DAILY_GAS_REPORT = Report("txs_and_gas", DAILY_GAS, _gas_affected, _gas_rebuild,
 
 
 def _tickets_affected(seen: Seen, cfg: AppConfig) -> DataFrame:
-    return _tracked_affected(seen, cfg, cfg.sales_roles, seen.transfers, sale_only=True)
+    return _tracked_affected(seen, cfg, cfg.sales_roles, seen.new_transfers, sale_only=True)
 
 
 def _tickets_rebuild(seen: Seen, cfg: AppConfig, days: DataFrame | None) -> DataFrame:
@@ -210,7 +230,7 @@ DAILY_TICKETS_REPORT = Report("tickets", DAILY_TICKETS, _tickets_affected, _tick
 
 
 def _buyers_affected(seen: Seen, cfg: AppConfig) -> DataFrame:
-    paid = B.paid_transactions(seen.txs, cfg)
+    paid = B.paid_transactions(seen.new_txs, cfg)
     return _tracked_affected(seen, cfg, cfg.activity_roles, paid, sale_only=True)
 
 
