@@ -22,6 +22,7 @@ from chainpulse.functions.time import as_date
 from chainpulse.operators import contracts as C
 from chainpulse.operators.distinct import estimated_distinct
 from chainpulse.operators.quarantine import event_log_rejects
+from chainpulse.operators.sizing import materialize
 from chainpulse.plans import buyers as B
 from chainpulse.plans import gas as G
 from chainpulse.plans import prices as P
@@ -90,12 +91,22 @@ def _store_once(spark: SparkSession, target: str, build) -> DataFrame:
 
 # ----------------------------------------------------------------- gas
 
+def _contracts(src: Sources, cfg: AppConfig) -> DataFrame:
+    """Both role sets from one pass over the markers, computed once per run."""
+    key = ("contracts", cfg)
+    if key not in src.memo:
+        src.memo[key] = materialize(C.tracked_contracts(src.event_logs, cfg))
+    return src.memo[key]
+
+
 def _tracked(src: Sources, cfg: AppConfig) -> DataFrame:
-    return C.tracked_logs(src.event_logs, cfg, cfg.activity_roles)
+    found = _contracts(src, cfg).where(F.col("role_set") == "activity")
+    return C.logs_of_contracts(src.event_logs, found, cfg).select(*C.LOG_COLUMNS)
 
 
 def _sales_tracked(src: Sources, cfg: AppConfig) -> DataFrame:
-    return C.tracked_logs(src.event_logs, cfg, cfg.sales_roles)
+    found = _contracts(src, cfg).where(F.col("role_set") == "sales")
+    return C.logs_of_contracts(src.event_logs, found, cfg).select(*C.LOG_COLUMNS)
 
 
 def logs_with_transactions_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -176,9 +187,9 @@ def sales_without_transaction_job(spark: SparkSession, source_dir: str, cfg: App
 def approx_daily_gas_txs_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily gas with estimated distinct transaction counts and exact fee sums."""
     src = open_sources(spark, source_dir)
-    pairs = G.logs_with_fees(_tracked(src, cfg), src.chain_transactions, cfg)
+    pairs = G.log_groups_with_fees(_tracked(src, cfg), src.chain_transactions, cfg)
     keys = G.GROUP_KEYS
-    fees = pairs.groupBy(*keys).agg(F.sum("fee_over_copies").alias("tot_eth_fee"))
+    fees = pairs.groupBy(*keys).agg(F.sum("counted_fee").alias("tot_eth_fee"))
     counts = estimated_distinct(pairs, keys, "tx_hash", "tot_txs_count")
     groups = fees.alias("f").join(
         counts.alias("c"),

@@ -29,9 +29,14 @@ def paid_sale_logs(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFr
 
 
 def paid_sales(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
-    """Sale logs with at least one paid transaction row; a semi-join never multiplies them."""
-    paid = paid_transactions(txs, cfg).select("tx_hash")
-    return sale_logs(tracked, cfg).join(paid, "tx_hash", "left_semi")
+    """Distinct (transaction, day, buyer) of sale logs with at least one paid transaction row.
+
+    Sale logs are reduced to distinct keys before the semi-join (map-side), so a
+    transaction with a huge share of all sale logs reaches the join as a few rows.
+    """
+    keys = sale_logs(tracked, cfg).select("tx_hash", "tx_dt", "buyer").distinct()
+    paid = paid_transactions(txs, cfg).select("tx_hash").distinct()
+    return keys.join(paid, "tx_hash", "left_semi")
 
 
 def daily_buyer_pairs(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:

@@ -6,9 +6,13 @@ landed copy), while transactions are counted distinct within each group. The
 fee ratio is the group's fee over its transaction count, and its running mean
 is unweighted over all groups up to the day.
 
-Transactions are reduced to one row per hash before the join (fee summed over
-copies). That keeps the join many-to-one, so a hash with many logs never fans
-out, and the reduction shares its shuffle with the join.
+Both sides are reduced before they meet. Transactions become one row per hash
+(landed copies, fee over all copies, fee of one copy); logs become one row per
+hash and (day, contract, event) group with their log count. The reduction of
+logs combines map-side, so a transaction with a huge share of all logs arrives
+at the join as a handful of rows instead of a skewed partition, and the join is
+one-to-one per hash. Fees per log are then the group's log count times the
+fee over copies, in exact decimal arithmetic.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainpulse.config import AppConfig
+from chainpulse.functions.numeric import eth_times_count, fee_ratio
 from chainpulse.functions.time import after_start
 from chainpulse.operators.contracts import sale_logs
 from chainpulse.operators.running import with_running_mean
@@ -45,9 +50,19 @@ def _log_keys(tracked: DataFrame) -> DataFrame:
     )
 
 
-def logs_with_fees(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
-    """Tracked logs joined to their per-hash fee summary; logs without a transaction drop."""
-    return _log_keys(tracked).join(fees_per_transaction(txs, cfg), "tx_hash", "inner")
+def log_groups_with_fees(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
+    """One row per (transaction, day, contract, event) with its logs and fees.
+
+    ``logs`` counts the group's logs of the transaction, ``pairs`` the log x
+    landed-copy pairs and ``counted_fee`` the fee the report adds for them.
+    Logs without a landed transaction drop out.
+    """
+    per_group = _log_keys(tracked).groupBy("tx_hash", *GROUP_KEYS).agg(F.count(F.lit(1)).alias("logs"))
+    return per_group.join(fees_per_transaction(txs, cfg), "tx_hash", "inner").select(
+        "tx_hash", *GROUP_KEYS, "logs", "copies", "fee_once",
+        (F.col("logs") * F.col("copies")).alias("pairs"),
+        eth_times_count(F.col("fee_over_copies"), F.col("logs")).alias("counted_fee"),
+    )
 
 
 def logs_with_transactions(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
@@ -60,11 +75,11 @@ def logs_with_transactions(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -
 
 def daily_gas_groups(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Per day, contract and event: distinct transactions, fee per log and their ratio."""
-    grouped = logs_with_fees(tracked, txs, cfg).groupBy(*GROUP_KEYS).agg(
-        F.count_distinct("tx_hash").alias("tot_txs_count"),
-        F.sum("fee_over_copies").alias("tot_eth_fee"),
+    grouped = log_groups_with_fees(tracked, txs, cfg).groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("tot_txs_count"),
+        F.sum("counted_fee").alias("tot_eth_fee"),
     )
-    return grouped.withColumn(RATIO, F.col("tot_eth_fee").cast("double") / F.col("tot_txs_count"))
+    return grouped.withColumn(RATIO, fee_ratio(F.col("tot_eth_fee"), F.col("tot_txs_count")))
 
 
 def with_running_fee(groups: DataFrame) -> DataFrame:
@@ -79,18 +94,15 @@ def daily_gas(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
 
 def daily_gas_fee_once(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Daily gas with each transaction's fee counted once per group."""
-    per_tx = logs_with_fees(tracked, txs, cfg).groupBy(*GROUP_KEYS, "tx_hash").agg(
-        F.max("fee_once").alias("fee_once")
-    )
-    return per_tx.groupBy(*GROUP_KEYS).agg(
+    return log_groups_with_fees(tracked, txs, cfg).groupBy(*GROUP_KEYS).agg(
         F.count(F.lit(1)).alias("tot_txs_count"),
         F.sum("fee_once").alias("tot_eth_fee_once"),
-    ).withColumn("avg_fee_per_tx", F.col("tot_eth_fee_once").cast("double") / F.col("tot_txs_count"))
+    ).withColumn("avg_fee_per_tx", fee_ratio(F.col("tot_eth_fee_once"), F.col("tot_txs_count")))
 
 
 def daily_unique_txs(tracked: DataFrame, txs: DataFrame, cfg: AppConfig, gas: DataFrame) -> DataFrame:
     """Per day: distinct transactions and their fee once, next to the report's own sums."""
-    per_tx = logs_with_fees(tracked, txs, cfg).groupBy("tx_dt", "tx_hash").agg(
+    per_tx = log_groups_with_fees(tracked, txs, cfg).groupBy("tx_dt", "tx_hash").agg(
         F.max("fee_once").alias("fee_once")
     )
     unique = per_tx.groupBy("tx_dt").agg(
@@ -106,10 +118,10 @@ def daily_unique_txs(tracked: DataFrame, txs: DataFrame, cfg: AppConfig, gas: Da
 
 def contract_activity_summary(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Lifetime pairs, distinct transactions, fees and active span of each tracked contract."""
-    pairs = logs_with_fees(tracked, txs, cfg)
-    per_tx = pairs.groupBy("contract_address", "tx_hash").agg(
-        F.sum("copies").alias("pairs"),
-        F.sum("fee_over_copies").alias("fee_per_log"),
+    groups = log_groups_with_fees(tracked, txs, cfg)
+    per_tx = groups.groupBy("contract_address", "tx_hash").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum("counted_fee").alias("fee_per_log"),
         F.max("fee_once").alias("fee_once"),
     ).groupBy("contract_address").agg(
         F.sum("pairs").alias("log_pairs"),
@@ -117,7 +129,7 @@ def contract_activity_summary(tracked: DataFrame, txs: DataFrame, cfg: AppConfig
         F.sum("fee_per_log").alias("fee_per_log"),
         F.sum("fee_once").alias("fee_once"),
     )
-    days = pairs.groupBy("contract_address").agg(
+    days = groups.groupBy("contract_address").agg(
         F.min("tx_dt").alias("first_day"), F.max("tx_dt").alias("last_day"),
         F.count_distinct("tx_dt").alias("active_days"),
     )
@@ -129,14 +141,15 @@ def contract_activity_summary(tracked: DataFrame, txs: DataFrame, cfg: AppConfig
 
 def fee_fanout_audit(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Transactions whose fee the report adds more than once within one group."""
-    return logs_with_fees(tracked, txs, cfg).groupBy(*GROUP_KEYS, "tx_hash").agg(
-        F.sum("copies").alias("pair_count"), F.sum("fee_over_copies").alias("counted_fee"),
-    ).where(F.col("pair_count") > 1)
+    return log_groups_with_fees(tracked, txs, cfg).where(F.col("pairs") > 1).select(
+        *GROUP_KEYS, "tx_hash", F.col("pairs").alias("pair_count"),
+        F.col("counted_fee"),
+    )
 
 
 def sales_without_transaction(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Sale logs with no landed transaction after the start: gas and buyer reports drop them."""
-    landed = transactions_after_start(txs, cfg).select("tx_hash")
+    landed = transactions_after_start(txs, cfg).select("tx_hash").distinct()
     return sale_logs(tracked, cfg).join(landed, "tx_hash", "left_anti").select(
         "tx_hash", "event_index", "block_timestamp", "contract_address"
     )

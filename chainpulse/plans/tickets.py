@@ -6,10 +6,12 @@ filtered by payer or payee, so refunds and onward payments count too, and a
 sale without a transfer or without a price in its hour adds nothing.
 
 ``ticket_sales`` returns those rows one by one. The aggregate reports do not
-need them: they reduce transfers to one (sum, count) row per transaction
-first, so the join is many-to-one on the hash and only the price rows of the
-hour (a handful) multiply a sale. Sums stay exact: an m x n block of rows adds
-the same ETH as m sales each carrying the transaction's transfer total.
+need them: they reduce transfers to one (sum, count) row per transaction and
+sale logs to one row per transaction and (hour, contract, raffle, buyer) with
+their count, both combining map-side, so the join is one-to-one per hash even
+for a transaction with a huge share of all rows, and only the price rows of
+the hour (a handful) multiply a group. Sums stay exact: an m x n block of rows
+adds m times the transaction's transfer total.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainpulse.config import AppConfig
+from chainpulse.functions.numeric import eth_times_count
 from chainpulse.operators.contracts import sale_logs
 from chainpulse.operators.sizing import materialize_small
 from chainpulse.plans.prices import hourly_prices, quoted_hours
@@ -61,19 +64,26 @@ def transfers_per_transaction(transfers: DataFrame) -> DataFrame:
 
 def sale_valuations(tracked_sales: DataFrame, transfers: DataFrame, prices: DataFrame,
                     cfg: AppConfig) -> DataFrame:
-    """One row per sale log x price row, carrying the ETH and USD of all its transfer rows.
+    """One row per group of like sale logs of a transaction x price row of their hour.
 
-    ``sale_rows`` is the number of ticket_sales rows the pair stands for.
+    ``eth`` and ``usd`` are what the group's ticket rows add up to, and
+    ``sale_rows`` the number of ticket_sales rows the group stands for.
     """
-    sales = _sales_with_hour(tracked_sales, cfg)
+    groups = _sales_with_hour(tracked_sales, cfg).groupBy(
+        "tx_hash", "sale_hour", "tx_dt", "contract_address", "raffle_id_text", "buyer"
+    ).agg(
+        F.count(F.lit(1)).alias("logs"),
+        F.min("block_timestamp").alias("first_ts"),
+        F.max("block_timestamp").alias("last_ts"),
+    )
     per_tx = transfers_per_transaction(transfers)
     h = _priced_hours(prices, cfg)
-    rows = sales.join(per_tx, "tx_hash", "inner").join(h, F.col("sale_hour") == F.col("price_hour"))
+    rows = groups.join(per_tx, "tx_hash", "inner").join(h, F.col("sale_hour") == F.col("price_hour"))
     return rows.select(
-        "tx_hash", "contract_address", "block_timestamp", "tx_dt", "raffle_id_text", "buyer",
-        F.col("transfer_eth").alias("eth"),
-        (F.col("transfer_eth").cast("double") * F.col("avg_token_price_usd")).alias("usd"),
-        F.col("transfer_rows").alias("sale_rows"),
+        "tx_hash", "contract_address", "tx_dt", "raffle_id_text", "buyer", "first_ts", "last_ts",
+        eth_times_count(F.col("transfer_eth"), F.col("logs")).alias("eth"),
+        (F.col("transfer_eth").cast("double") * F.col("avg_token_price_usd") * F.col("logs")).alias("usd"),
+        (F.col("transfer_rows") * F.col("logs")).alias("sale_rows"),
         "transfer_eth",
     )
 
@@ -98,7 +108,7 @@ def raffle_sales(tracked_sales: DataFrame, transfers: DataFrame, prices: DataFra
         F.sum("usd").alias("usd_volume"),
         F.sum("sale_rows").alias("sale_rows"),
         F.count_distinct("buyer").alias("buyers"),
-        F.min("block_timestamp").alias("first_sale"),
+        F.min("first_ts").alias("first_sale"),
     )
 
 
@@ -111,7 +121,7 @@ def buyer_spend(tracked_sales: DataFrame, transfers: DataFrame, prices: DataFram
         F.sum("usd").alias("usd_spent"),
         F.sum("sale_rows").alias("sale_rows"),
         F.count_distinct("tx_dt").alias("active_days"),
-        F.max("block_timestamp").alias("last_sale"),
+        F.max("last_ts").alias("last_sale"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,8 @@ class Sources:
 
     spark: SparkSession
     source_dir: str
+    # Results shared by the reports of one run (e.g. discovered contracts).
+    memo: dict = field(default_factory=dict, compare=False, hash=False)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
@@ -56,12 +58,47 @@ def open_sources(spark: SparkSession, source_dir: str) -> Sources:
     """Prepare a session for the reports and return its source tables.
 
     Reports bucket time by UTC day and hour, so the session time zone is
-    pinned to UTC before any date is derived.
+    pinned to UTC before any date is derived. Shuffle settings are sized to
+    the inputs (see ``size_shuffles``).
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    size_shuffles(spark, source_dir)
     return Sources(spark, source_dir)
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, source_dir: str) -> int:
+    """Total size of the files under ``source_dir`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
+
+
+def size_shuffles(spark: SparkSession, source_dir: str) -> None:
+    """Turn on adaptive execution and size shuffles to the input.
+
+    The initial number of shuffle partitions is raised (never lowered) to one
+    per 256 MiB of input, so a partition of the largest shuffle fits an
+    executor's memory; adaptive execution then coalesces small partitions and
+    splits skewed ones at run time. Set ``chainpulse.sizeShuffles=false`` to
+    keep the session's own settings.
+    """
+    if spark.conf.get("chainpulse.sizeShuffles", "true").lower() == "false":
+        return
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(TARGET_PARTITION_BYTES))
+    wanted = input_bytes(spark, source_dir) // TARGET_PARTITION_BYTES
+    current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, snapshots and stored tables.
 
