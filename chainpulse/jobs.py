@@ -22,7 +22,6 @@ from chainpulse.functions.time import as_date
 from chainpulse.operators import contracts as C
 from chainpulse.operators.distinct import estimated_distinct
 from chainpulse.operators.quarantine import event_log_rejects
-from chainpulse.operators.sizing import materialize
 from chainpulse.plans import buyers as B
 from chainpulse.plans import gas as G
 from chainpulse.plans import prices as P
@@ -33,7 +32,7 @@ from chainpulse.sources import pages as PG
 from chainpulse.sources.csv_io import read_csv_by_name, write_csv
 from chainpulse.sources.schemas import DAILY_BUYERS, DAILY_GAS, DAILY_TICKETS
 from chainpulse.sources.snapshots import daily_snapshot
-from chainpulse.sources.tables import Sources, open_sources, work_dir
+from chainpulse.sources.tables import Sources, open_sources, table_fingerprint, work_dir
 
 # Run day used when a caller gives none: the last day of the landed history.
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
@@ -92,10 +91,20 @@ def _store_once(spark: SparkSession, target: str, build) -> DataFrame:
 # ----------------------------------------------------------------- gas
 
 def _contracts(src: Sources, cfg: AppConfig) -> DataFrame:
-    """Both role sets from one pass over the markers, computed once per run."""
+    """Both role sets from one pass over the markers.
+
+    Stored in the working folder under a fingerprint of the event logs (size,
+    file count and modification time) and the configuration, so the reports of
+    one run share a single scan, and new data gets a new discovery.
+    """
     key = ("contracts", cfg)
     if key not in src.memo:
-        src.memo[key] = materialize(C.tracked_contracts(src.event_logs, cfg))
+        spark = src.spark
+        folder = (
+            f"{work_dir(spark).rstrip('/')}/discovery/"
+            f"key={_key(src, cfg, table_fingerprint(spark, src.source_dir, 'event_logs'))}"
+        )
+        src.memo[key] = _store_once(spark, folder, lambda: C.tracked_contracts(src.event_logs, cfg))
     return src.memo[key]
 
 

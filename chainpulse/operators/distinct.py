@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainpulse.operators.sizing import materialize_small
+from chainpulse.operators.sizing import materialize, materialize_small
 
 
 def estimated_distinct(
@@ -31,7 +31,8 @@ def estimated_distinct(
     With ``count_null`` a null value counts as one value of its own.
     """
     hashed: Column = F.xxhash64(F.col(value)) if count_null else F.col(value)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(hashed, rsd).alias("_est"))
+    # One row per group: computed once, then read by both the key filter and the result.
+    est = materialize(df.groupBy(*keys).agg(F.approx_count_distinct(hashed, rsd).alias("_est")))
     small = materialize_small(est.where(F.col("_est") <= exact_below).select(*keys))
     exact_count = F.count_distinct(F.col(value))
     if count_null:

@@ -1,15 +1,21 @@
-"""Join-side sizing: broadcast a side only after checking how big it is.
+"""Materializing intermediate results, and broadcasting a side only after checking its size.
 
 A discovered contract list or an hourly price table is small in practice, but
-nothing in the data bounds it. ``materialize_small`` writes such a side to the
-shared working folder (a reliable checkpoint, so a lost executor does not force
-a rescan of the fact table), counts it, and marks it for broadcast only when
-the count is under the limit. Beyond the limit the join is left to a shuffle,
-with adaptive execution free to re-plan it at run time.
+nothing in the data bounds it. ``materialize_small`` writes such a side once
+as a Parquet table in the shared working folder (so a lost executor does not
+force a rescan of the fact table, and the lineage is cut), counts it, and marks
+it for broadcast only when the count is under the limit. Beyond the limit the
+join is left to a shuffle, with adaptive execution free to re-plan it at run
+time.
+
+Writing a table computes its input once; ``DataFrame.checkpoint`` would
+compute it twice (once to count, once to write) unless it were cached first.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +30,22 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_ROWS
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table in the shared working folder and read it from there.
+
+    Used where one result feeds several branches of a plan (rows and their
+    running mean, say): without it each branch would recompute it from the
+    fact tables.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Checkpoint ``df`` and return it, hinted for broadcast when it is small enough."""
+    """Materialize ``df`` and hint it for broadcast when its row count is under the limit."""
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    work_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = materialize(df)
     rows = stored.count()
     return F.broadcast(stored) if rows <= limit else stored
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared working folder and read it from there.
-
-    Used where one aggregate feeds two branches of a plan (rows and their
-    running mean): without it both branches would recompute the aggregate
-    from the fact tables.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -69,6 +69,18 @@ def open_sources(spark: SparkSession, source_dir: str) -> Sources:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Size, file count and modification time of a table's files (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(os.path.join(source_dir, f"{name}.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return "missing"
+    summary = fs.getContentSummary(path)
+    stamp = fs.getFileStatus(path).getModificationTime()
+    return f"{summary.getLength()}-{summary.getFileCount()}-{stamp}"
+
+
 def input_bytes(spark: SparkSession, source_dir: str) -> int:
     """Total size of the files under ``source_dir`` (file-system metadata only)."""
     jvm = spark.sparkContext._jvm
