@@ -54,3 +54,31 @@ def test_running_mean_window_sees_one_row_per_day(src):
     window_at = text.index("Window [")
     # The only unpartitioned window runs on the per-day sums.
     assert "_s" in text[window_at:window_at + 400]
+
+
+def test_over_the_broadcast_limit_the_join_shuffles_and_agrees(spark, src):
+    expected = sorted(C.tracked_logs(src.event_logs, CFG).collect(), key=repr)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("chainpulse.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = C.tracked_logs(src.event_logs, CFG)
+        text = df._jdf.queryExecution().sparkPlan().toString()
+        got = sorted(df.collect(), key=repr)
+    finally:
+        spark.conf.unset("chainpulse.broadcast.maxRows")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" not in text
+    assert got == expected
+
+
+def test_shuffles_are_sized_to_the_input(spark, data_root):
+    from chainpulse.sources.tables import input_bytes, size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    size_shuffles(spark, str(data_root / "sf0.001"))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    # Small inputs never lower the session's own setting.
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert input_bytes(spark, str(data_root / "sf0.001")) > 0
