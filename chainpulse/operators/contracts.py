@@ -76,10 +76,19 @@ def tracked_contracts(logs: DataFrame, cfg: AppConfig) -> DataFrame:
     )
 
 
+def contract_keys(contracts: DataFrame) -> DataFrame:
+    """The distinct contract addresses, materialized and broadcast when their count allows."""
+    return materialize_small(contracts.select("contract_address").distinct())
+
+
+def logs_of_keys(logs: DataFrame, keys: DataFrame, cfg: AppConfig) -> DataFrame:
+    """All logs after the start of contracts in ``keys`` (see ``contract_keys``)."""
+    return logs.where(after_start("block_timestamp", cfg)).join(keys, "contract_address", "left_semi")
+
+
 def logs_of_contracts(logs: DataFrame, contracts: DataFrame, cfg: AppConfig) -> DataFrame:
     """All logs after the start of the given contracts; a semi-join never duplicates a log."""
-    keys = materialize_small(contracts.select("contract_address").distinct())
-    return logs.where(after_start("block_timestamp", cfg)).join(keys, "contract_address", "left_semi")
+    return logs_of_keys(logs, contract_keys(contracts), cfg)
 
 
 def tracked_logs(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...] | None = None) -> DataFrame:

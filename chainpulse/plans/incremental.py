@@ -15,6 +15,12 @@ added, days that lost all rows dropped) and the running means, which depend
 on every earlier day, are recomputed over the stored table (one row per day
 and group, small next to the sources).
 
+The discovered contracts are kept with the table: a run looks for role
+events only among newly landed logs and adds their contracts to the stored
+set, so no run rescans the history for markers. Rebuilding a day reads the
+logs of that day only (a block-time range the Parquet reader can use to skip
+row groups, then an exact day filter).
+
 Each run writes a new version of the table and then records its cut-off in
 the run log; a run counts as completed only when its log entry carries Spark's
 ``_SUCCESS`` marker. A stopped run leaves no log entry, so the next run resumes
@@ -35,7 +41,7 @@ from pyspark.sql import types as T
 from chainpulse.config import AppConfig
 from chainpulse.functions.time import after_start
 from chainpulse.operators import contracts as C
-from chainpulse.operators.sizing import materialize_small
+from chainpulse.operators.sizing import materialize, materialize_small
 from chainpulse.plans import buyers as B
 from chainpulse.plans import gas as G
 from chainpulse.plans import tickets as TK
@@ -47,6 +53,13 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("cutoff_us", T.LongType()),
     T.StructField("version", T.StringType()),
+    T.StructField("contracts", T.StringType()),
+])
+
+CONTRACTS_SCHEMA = T.StructType([
+    T.StructField("role_set", T.StringType()),
+    T.StructField("contract_address", T.StringType()),
+    T.StructField("first_marker_ts", T.TimestampType()),
 ])
 
 
@@ -56,8 +69,7 @@ class Seen:
 
     ``logs``, ``txs`` and ``transfers`` hold every row seen so far; the
     ``new_*`` frames hold the rows that arrived since the previous completed
-    run, and ``old_logs`` the logs seen before it. ``first`` marks a run with
-    no earlier table, which rebuilds everything.
+    run. ``first`` marks a run with no earlier table, which rebuilds everything.
     """
 
     logs: DataFrame
@@ -67,7 +79,6 @@ class Seen:
     new_logs: DataFrame
     new_txs: DataFrame
     new_transfers: DataFrame
-    old_logs: DataFrame
     first: bool
 
     @staticmethod
@@ -76,10 +87,10 @@ class Seen:
         upto = F.col("_inserted_timestamp") <= instant(cut)
         logs, txs, transfers = logs.where(upto), txs.where(upto), transfers.where(upto)
         if prev is None:
-            return Seen(logs, txs, transfers, prices, logs, txs, transfers, logs.limit(0), True)
+            return Seen(logs, txs, transfers, prices, logs, txs, transfers, True)
         since = F.col("_inserted_timestamp") > instant(prev)
         return Seen(logs, txs, transfers, prices, logs.where(since), txs.where(since),
-                    transfers.where(since), logs.where(~since), False)
+                    transfers.where(since), False)
 
 
 def instant(micros: int):
@@ -100,8 +111,11 @@ class Report:
 
     name: str
     schema: T.StructType
-    affected_days: Callable[[Seen, AppConfig], DataFrame]
-    rebuild_days: Callable[[Seen, AppConfig, DataFrame], DataFrame]
+    role_set: str
+    # (seen rows, config, keys of contracts now, contracts new in this run) -> changed days
+    affected_days: Callable[[Seen, AppConfig, DataFrame, DataFrame], DataFrame]
+    # (seen rows, config, keys of contracts now, days or None for all) -> rebuilt rows
+    rebuild_days: Callable[[Seen, AppConfig, DataFrame, DataFrame | None], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
 
 
@@ -113,7 +127,7 @@ class UpsertStore:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def last_run(self) -> tuple[int, int, str] | None:
+    def last_run(self) -> tuple[int, int, str, str] | None:
         done = [
             name for name in list_children(self.spark, f"{self.root}/runs")
             if path_exists(self.spark, f"{self.root}/runs/{name}/_SUCCESS")
@@ -122,7 +136,7 @@ class UpsertStore:
             return None
         latest = max(done, key=lambda n: int(n.split("=", 1)[1]))
         row = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{self.root}/runs/{latest}").first()
-        return int(row.seq), int(row.cutoff_us), row.version
+        return int(row.seq), int(row.cutoff_us), row.version, row.contracts
 
     def table(self) -> DataFrame:
         last = self.last_run()
@@ -130,10 +144,18 @@ class UpsertStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(last[2])
 
-    def commit(self, seq: int, cutoff: int, rows: DataFrame) -> None:
+    def contracts(self) -> DataFrame:
+        last = self.last_run()
+        if last is None:
+            return self.spark.createDataFrame([], CONTRACTS_SCHEMA)
+        return self.spark.read.schema(CONTRACTS_SCHEMA).parquet(last[3])
+
+    def commit(self, seq: int, cutoff: int, rows: DataFrame, contracts: DataFrame) -> None:
         version = f"{self.root}/versions/v={seq:08d}"
+        known = f"{self.root}/contracts/v={seq:08d}"
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(version)
-        entry = self.spark.createDataFrame([(seq, cutoff, version)], RUN_LOG_SCHEMA)
+        contracts.select(*CONTRACTS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(known)
+        entry = self.spark.createDataFrame([(seq, cutoff, version, known)], RUN_LOG_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/runs/seq={seq:08d}")
 
 
@@ -155,15 +177,25 @@ def apply_run(store: UpsertStore, report: Report, cfg: AppConfig, seen: Seen, se
               marker: int) -> None:
     """Upsert the days changed by ``seen``'s new rows and record run ``seq``."""
     old = store.table()
+    before = store.contracts()
+    found = C.tracked_contracts(seen.new_logs, cfg)
+    known = materialize(
+        before.unionByName(found).groupBy("role_set", "contract_address")
+        .agg(F.min("first_marker_ts").alias("first_marker_ts"))
+    )
+    now = known.where(F.col("role_set") == F.lit(report.role_set))
+    keys = C.contract_keys(now)
     if seen.first:
-        rebuilt = report.rebuild_days(seen, cfg, None)
+        rebuilt = report.rebuild_days(seen, cfg, keys, None)
         kept = old.limit(0)
     else:
-        days = materialize_small(report.affected_days(seen, cfg).distinct())
-        rebuilt = report.rebuild_days(seen, cfg, days)
+        newly = now.join(before.where(F.col("role_set") == F.lit(report.role_set)),
+                         "contract_address", "left_anti")
+        days = materialize_small(report.affected_days(seen, cfg, keys, newly).distinct())
+        rebuilt = report.rebuild_days(seen, cfg, keys, days)
         kept = old.join(days, "tx_dt", "left_anti")
     merged = report.finish(kept.select(*_base_columns(report)).unionByName(rebuilt))
-    store.commit(seq, marker, merged)
+    store.commit(seq, marker, merged, known)
 
 
 def _base_columns(report: Report) -> list[str]:
@@ -176,72 +208,79 @@ def _days_of(df: DataFrame) -> DataFrame:
 
 
 def _restrict(logs: DataFrame, days: DataFrame | None) -> DataFrame:
+    """Logs of the given days: a block-time range first (row-group pruning), then exact days."""
     if days is None:
         return logs
-    return logs.withColumn("_d", F.to_date("block_timestamp")).join(
+    span = days.agg(F.min("tx_dt").alias("lo"), F.max("tx_dt").alias("hi")).first()
+    if span.lo is None:
+        return logs.limit(0)
+    lo = F.to_timestamp(F.lit(span.lo.isoformat()))
+    hi = F.to_timestamp(F.lit((span.hi + dt.timedelta(days=1)).isoformat()))
+    ranged = logs.where((F.col("block_timestamp") >= lo) & (F.col("block_timestamp") < hi))
+    return ranged.withColumn("_d", F.to_date("block_timestamp")).join(
         days.withColumnRenamed("tx_dt", "_d"), "_d", "left_semi"
     ).drop("_d")
 
 
-def _tracked_affected(seen: Seen, cfg: AppConfig, roles: tuple[str, ...], facts: DataFrame,
-                      sale_only: bool) -> DataFrame:
+def _tracked_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame,
+                      new_facts: DataFrame, sale_only: bool) -> DataFrame:
     """Days changed by new logs, new fact rows (transactions or transfers) and new contracts."""
-    now = C.discovered_contracts(seen.logs, cfg, roles)
-    tracked = C.logs_of_contracts(seen.logs, now, cfg)
-    if sale_only:
-        tracked = tracked.where(F.col("event_name") == F.lit(cfg.sale_event))
-    new_logs = C.logs_of_contracts(seen.new_logs, now, cfg)
-    if sale_only:
-        new_logs = new_logs.where(F.col("event_name") == F.lit(cfg.sale_event))
-    by_logs = _days_of(new_logs)
-    new_facts = facts.select("tx_hash").distinct()
-    by_facts = _days_of(tracked.join(new_facts, "tx_hash", "left_semi"))
-    before = C.discovered_contracts(seen.old_logs, cfg, roles)
-    newly = now.join(before, "contract_address", "left_anti")
-    by_contracts = _days_of(tracked.join(newly, "contract_address", "left_semi"))
+    def only_sales(df: DataFrame) -> DataFrame:
+        return df.where(F.col("event_name") == F.lit(cfg.sale_event)) if sale_only else df
+
+    tracked = only_sales(C.logs_of_keys(seen.logs, now, cfg))
+    by_logs = _days_of(only_sales(C.logs_of_keys(seen.new_logs, now, cfg)))
+    hashes = materialize_small(new_facts.select("tx_hash").distinct())
+    by_facts = _days_of(tracked.join(hashes, "tx_hash", "left_semi"))
+    by_contracts = _days_of(tracked.join(newly.select("contract_address"), "contract_address", "left_semi"))
     return by_logs.unionByName(by_facts).unionByName(by_contracts)
 
 
+def _tracked_days(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
+    logs = C.logs_of_keys(_restrict(seen.logs, days), now, cfg)
+    return logs.select(*C.LOG_COLUMNS)
+
+
 # ----------------------------------------------------------------- reports
 
-def _gas_affected(seen: Seen, cfg: AppConfig) -> DataFrame:
+def _gas_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame) -> DataFrame:
     txs = seen.new_txs.where(after_start("block_timestamp", cfg))
-    return _tracked_affected(seen, cfg, cfg.activity_roles, txs, sale_only=False)
+    return _tracked_affected(seen, cfg, now, newly, txs, sale_only=False)
 
 
-def _gas_rebuild(seen: Seen, cfg: AppConfig, days: DataFrame | None) -> DataFrame:
-    tracked = _restrict(C.tracked_logs(seen.logs, cfg, cfg.activity_roles), days)
-    return G.daily_gas_groups(tracked, seen.txs, cfg)
+def _gas_rebuild(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
+    return G.daily_gas_groups(_tracked_days(seen, cfg, now, days), seen.txs, cfg)
 
 
-DAILY_GAS_REPORT = Report("txs_and_gas", DAILY_GAS, _gas_affected, _gas_rebuild, G.with_running_fee)
+DAILY_GAS_REPORT = Report("txs_and_gas", DAILY_GAS, "activity", _gas_affected, _gas_rebuild,
+                          G.with_running_fee)
 
 
-def _tickets_affected(seen: Seen, cfg: AppConfig) -> DataFrame:
-    return _tracked_affected(seen, cfg, cfg.sales_roles, seen.new_transfers, sale_only=True)
+def _tickets_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame) -> DataFrame:
+    return _tracked_affected(seen, cfg, now, newly, seen.new_transfers, sale_only=True)
 
 
-def _tickets_rebuild(seen: Seen, cfg: AppConfig, days: DataFrame | None) -> DataFrame:
-    tracked = _restrict(C.tracked_logs(seen.logs, cfg, cfg.sales_roles), days)
-    return TK.daily_tickets(tracked, seen.transfers, seen.prices, cfg)
+def _tickets_rebuild(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
+    return TK.daily_tickets(_tracked_days(seen, cfg, now, days), seen.transfers, seen.prices, cfg)
 
 
-DAILY_TICKETS_REPORT = Report("tickets", DAILY_TICKETS, _tickets_affected, _tickets_rebuild, lambda t: t)
+DAILY_TICKETS_REPORT = Report("tickets", DAILY_TICKETS, "sales", _tickets_affected, _tickets_rebuild,
+                              lambda t: t)
 
 
-def _buyers_affected(seen: Seen, cfg: AppConfig) -> DataFrame:
+def _buyers_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame) -> DataFrame:
     paid = B.paid_transactions(seen.new_txs, cfg)
-    return _tracked_affected(seen, cfg, cfg.activity_roles, paid, sale_only=True)
+    return _tracked_affected(seen, cfg, now, newly, paid, sale_only=True)
 
 
-def _buyers_rebuild(seen: Seen, cfg: AppConfig, days: DataFrame | None) -> DataFrame:
-    tracked = _restrict(C.tracked_logs(seen.logs, cfg, cfg.activity_roles), days)
-    return B.daily_buyer_pairs(tracked, seen.txs, cfg).groupBy("tx_dt").agg(
+def _buyers_rebuild(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
+    return B.daily_buyer_pairs(_tracked_days(seen, cfg, now, days), seen.txs, cfg).groupBy("tx_dt").agg(
         F.count(F.lit(1)).alias("num_active_users")
     )
 
 
-DAILY_BUYERS_REPORT = Report("users", DAILY_BUYERS, _buyers_affected, _buyers_rebuild, B.with_running_buyers)
+DAILY_BUYERS_REPORT = Report("users", DAILY_BUYERS, "activity", _buyers_affected, _buyers_rebuild,
+                             B.with_running_buyers)
 
 
 def landing_cutoffs(tables: list[DataFrame], steps: int) -> list[dt.datetime]:

@@ -77,7 +77,6 @@ def start_report_stream(spark: SparkSession, report: INC.Report, landing: dict[s
             new_logs=rows("event_logs", upto=batch_id, since=batch_id),
             new_txs=rows("chain_transactions", upto=batch_id, since=batch_id),
             new_transfers=rows("eth_transfers", upto=batch_id, since=batch_id),
-            old_logs=rows("event_logs", below=batch_id),
             first=last is None,
         )
         INC.apply_run(store, report, cfg, seen, batch_id + 1, batch_id)
