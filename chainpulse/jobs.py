@@ -108,14 +108,14 @@ def _contracts(src: Sources, cfg: AppConfig) -> DataFrame:
     return src.memo[key]
 
 
-def _tracked(src: Sources, cfg: AppConfig) -> DataFrame:
-    found = _contracts(src, cfg).where(F.col("role_set") == "activity")
-    return C.logs_of_contracts(src.event_logs, found, cfg).select(*C.LOG_COLUMNS)
+def _tracked(src: Sources, cfg: AppConfig, role_set: str = "activity") -> DataFrame:
+    found = _contracts(src, cfg).where(F.col("role_set") == role_set)
+    keys = C.contract_keys(found, stored=True)
+    return C.logs_of_keys(src.event_logs, keys, cfg).select(*C.LOG_COLUMNS)
 
 
 def _sales_tracked(src: Sources, cfg: AppConfig) -> DataFrame:
-    found = _contracts(src, cfg).where(F.col("role_set") == "sales")
-    return C.logs_of_contracts(src.event_logs, found, cfg).select(*C.LOG_COLUMNS)
+    return _tracked(src, cfg, "sales")
 
 
 def logs_with_transactions_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:

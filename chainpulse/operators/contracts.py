@@ -76,9 +76,12 @@ def tracked_contracts(logs: DataFrame, cfg: AppConfig) -> DataFrame:
     )
 
 
-def contract_keys(contracts: DataFrame) -> DataFrame:
-    """The distinct contract addresses, materialized and broadcast when their count allows."""
-    return materialize_small(contracts.select("contract_address").distinct())
+def contract_keys(contracts: DataFrame, stored: bool = False) -> DataFrame:
+    """The distinct contract addresses, materialized and broadcast when their count allows.
+
+    ``stored`` says ``contracts`` already reads a stored table, so it is only counted.
+    """
+    return materialize_small(contracts.select("contract_address").distinct(), store=not stored)
 
 
 def logs_of_keys(logs: DataFrame, keys: DataFrame, cfg: AppConfig) -> DataFrame:

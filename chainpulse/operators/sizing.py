@@ -43,9 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Materialize ``df`` and hint it for broadcast when its row count is under the limit."""
+def materialize_small(df: DataFrame, max_rows: int | None = None, store: bool = True) -> DataFrame:
+    """Materialize ``df`` and hint it for broadcast when its row count is under the limit.
+
+    With ``store=False`` (for a cheap projection of an already stored table)
+    only the count is taken.
+    """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    stored = materialize(df)
+    stored = materialize(df) if store else df
     rows = stored.count()
     return F.broadcast(stored) if rows <= limit else stored

@@ -9,13 +9,18 @@ values keeps two rows, and each of them values a sale again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainpulse.config import AppConfig
 from chainpulse.functions.time import after_start, start_instant
 
 
+def normalize_symbol(symbol: Column, cfg: AppConfig) -> Column:
+    """The quoted symbol of the payment token renamed to the payment symbol; others unchanged."""
+    return F.when(symbol == F.lit(cfg.price_symbol), F.lit(cfg.payment_symbol)).otherwise(symbol)
+
+
 def payment_quotes(prices: DataFrame, cfg: AppConfig) -> DataFrame:
     return prices.where(after_start("hour", cfg) & (F.col("symbol") == F.lit(cfg.price_symbol)))
 
@@ -23,12 +28,8 @@ def payment_quotes(prices: DataFrame, cfg: AppConfig) -> DataFrame:
 def hourly_prices(prices: DataFrame, cfg: AppConfig) -> DataFrame:
     return (
         payment_quotes(prices, cfg)
-        .groupBy("hour", "token_address", "decimals")
+        .groupBy(normalize_symbol(F.col("symbol"), cfg).alias("symbol"), "hour", "token_address", "decimals")
         .agg(F.avg("price").alias("avg_token_price_usd"))
-        .select(
-            F.lit(cfg.payment_symbol).alias("symbol"), "hour", "token_address", "decimals",
-            "avg_token_price_usd",
-        )
     )
 
 
