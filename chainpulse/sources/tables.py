@@ -67,6 +67,10 @@ def open_sources(spark: SparkSession, source_dir: str) -> Sources:
 
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Input bytes per initial shuffle partition: the reports shuffle pruned,
+# filtered and partially aggregated rows, a fraction of what they scan.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 512 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 16384
 
 
 def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -93,10 +97,11 @@ def size_shuffles(spark: SparkSession, source_dir: str) -> None:
     """Turn on adaptive execution and size shuffles to the input.
 
     The initial number of shuffle partitions is raised (never lowered) to one
-    per 256 MiB of input, so a partition of the largest shuffle fits an
-    executor's memory; adaptive execution then coalesces small partitions and
-    splits skewed ones at run time. Set ``chainpulse.sizeShuffles=false`` to
-    keep the session's own settings.
+    per 512 MiB of input, up to 16384, so a partition of the largest shuffle
+    fits an executor's memory without millions of shuffle blocks; adaptive
+    execution then coalesces small partitions and splits skewed ones at run
+    time. Scan splits are 256 MiB. Set ``chainpulse.sizeShuffles=false`` to keep
+    the session's own settings.
     """
     if spark.conf.get("chainpulse.sizeShuffles", "true").lower() == "false":
         return
@@ -105,7 +110,7 @@ def size_shuffles(spark: SparkSession, source_dir: str) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(TARGET_PARTITION_BYTES))
-    wanted = input_bytes(spark, source_dir) // TARGET_PARTITION_BYTES
+    wanted = min(MAX_SHUFFLE_PARTITIONS, input_bytes(spark, source_dir) // INPUT_BYTES_PER_SHUFFLE_PARTITION)
     current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     if wanted > current:
         spark.conf.set("spark.sql.shuffle.partitions", str(wanted))

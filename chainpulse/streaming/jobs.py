@@ -98,22 +98,31 @@ def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root:
     A batch emits its new logs of contracts known so far, plus the earlier
     logs of contracts whose qualifying role event arrived in this batch; so
     every log is emitted once, also when it landed before its contract was
-    discovered.
+    discovered. The known contracts are stored per batch, so a batch looks for
+    role events only in its own rows and reads earlier batches only when it
+    discovers a contract.
     """
     bronze = f"{out_root}/bronze/event_logs"
+    known_root = f"{out_root}/contracts"
     schema = TABLE_SCHEMAS["event_logs"]
+    contracts_schema = T.StructType([
+        T.StructField("contract_address", T.StringType()),
+        T.StructField("first_marker_ts", T.TimestampType()),
+    ])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if complete_attempt(spark, f"{out_root}/out/batch={batch_id:012d}") is not None:
             return
-        store_batch(spark, bronze, batch_id, batch.select(*schema.fieldNames()))
-        seen = read_batches(spark, bronze, schema, upto=batch_id)
-        old = read_batches(spark, bronze, schema, below=batch_id)
-        new = read_batches(spark, bronze, schema, upto=batch_id, since=batch_id)
-        now = C.discovered_contracts(seen, cfg, cfg.activity_roles)
-        before = C.discovered_contracts(old, cfg, cfg.activity_roles)
+        new = store_batch(spark, bronze, batch_id, batch.select(*schema.fieldNames()))
+        before = _latest_batch(spark, known_root, contracts_schema, below=batch_id)
+        found = C.discovered_contracts(new, cfg, cfg.activity_roles)
+        now = store_batch(spark, known_root, batch_id, before.unionByName(found).groupBy("contract_address").agg(
+            F.min("first_marker_ts").alias("first_marker_ts")))
         newly = now.join(before, "contract_address", "left_anti")
-        emitted = C.logs_of_contracts(new, now, cfg).unionByName(C.logs_of_contracts(old, newly, cfg))
+        emitted = C.logs_of_contracts(new, now, cfg)
+        if newly.limit(1).count() > 0:
+            old = read_batches(spark, bronze, schema, below=batch_id)
+            emitted = emitted.unionByName(C.logs_of_contracts(old, newly, cfg))
         out = emitted.select(*C.LOG_COLUMNS).withColumn(
             "raffle_id",
             raffle_key(F.col("contract_address"), payload(F.col("decoded_log")).getField("raffleId")),
@@ -153,10 +162,13 @@ def _store_complete(spark: SparkSession, out_root: str):
     return process
 
 
-def _latest_batch(spark: SparkSession, out_root: str, schema) -> DataFrame:
-    names = [n for n in list_children(spark, f"{out_root}/out") if n.startswith("batch=")]
+def _latest_batch(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame:
+    """The rows of the latest completed batch under ``root`` (with id < ``below``)."""
+    names = [n for n in list_children(spark, root) if n.startswith("batch=")]
     for name in sorted(names, reverse=True):
-        done = complete_attempt(spark, f"{out_root}/out/{name}")
+        if below is not None and int(name.split("=", 1)[1]) >= below:
+            continue
+        done = complete_attempt(spark, f"{root}/{name}")
         if done is not None:
             return spark.read.schema(schema).parquet(done)
     return spark.createDataFrame([], schema)
@@ -188,7 +200,7 @@ def start_sentiment_stream(spark: SparkSession, landing_responses: str, out_root
 
 
 def sentiment_result(spark: SparkSession, out_root: str, n: int = 30) -> DataFrame:
-    settled = _latest_batch(spark, out_root, SETTLED_SCHEMA)
+    settled = _latest_batch(spark, f"{out_root}/out", SETTLED_SCHEMA)
     return settled.orderBy(F.col("timestamp").desc()).limit(n).select("timestamp", "value")
 
 
@@ -207,4 +219,4 @@ def start_pages_stream(spark: SparkSession, landing_pages: str, kind: str, out_r
 
 
 def pages_result(spark: SparkSession, out_root: str, kind: str) -> DataFrame:
-    return PG.parse_pages(_latest_batch(spark, out_root, PAGE_SCHEMA), kind)
+    return PG.parse_pages(_latest_batch(spark, f"{out_root}/out", PAGE_SCHEMA), kind)

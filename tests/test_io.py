@@ -114,3 +114,25 @@ def test_snapshot_without_marker_is_rebuilt(spark, tmp_path):
                          lambda: spark.createDataFrame(rows, DAILY_BUYERS), DAILY_BUYERS)
     assert out.count() == 1
     assert folder.endswith("as_of=2024-01-11")
+
+
+def test_csv_with_inferred_types_drops_an_unnamed_index(spark, tmp_path):
+    from chainpulse.sources.csv_io import read_csv
+
+    path = str(tmp_path / "indexed")
+    # A made-up cached file with an empty first header over row positions.
+    spark.createDataFrame([(",b,a",), ("0,5,6",)], "value string").coalesce(1).write.text(path)
+    inferred = read_csv(spark, path)
+    assert inferred.columns == ["b", "a"]
+    assert [tuple(r) for r in inferred.collect()] == [(5, 6)]
+    typed = read_csv(spark, path, spark.createDataFrame([], "a int, b int").schema).collect()
+    assert [(r.a, r.b) for r in typed] == [(6, 5)]
+
+
+def test_symbol_normalization(spark):
+    from chainpulse.config import DEFAULT_CONFIG
+    from chainpulse.plans.prices import normalize_symbol
+
+    df = spark.createDataFrame([("WETH",), ("weth",), ("USDC",), (None,)], "symbol string")
+    out = [r.s for r in df.select(normalize_symbol(F.col("symbol"), DEFAULT_CONFIG).alias("s")).collect()]
+    assert out == ["ETH", "weth", "USDC", None]
