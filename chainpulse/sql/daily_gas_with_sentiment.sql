@@ -1,6 +1,6 @@
 -- after: _tracked _feed
 , idx AS (
-  SELECT CAST(timezone('UTC', ts) AS DATE) AS tx_dt, arg_max(value, (fetched_at, response_id, ts, pos)) AS index_value
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS tx_dt, arg_max_null(value, (fetched_at, response_id, ts, pos)) AS index_value
   FROM readings WHERE ts IS NOT NULL GROUP BY ALL
 )
 SELECT g.tx_dt, g.total_txs, g.total_fee, idx.index_value

@@ -136,3 +136,14 @@ def test_symbol_normalization(spark):
     df = spark.createDataFrame([("WETH",), ("weth",), ("USDC",), (None,)], "symbol string")
     out = [r.s for r in df.select(normalize_symbol(F.col("symbol"), DEFAULT_CONFIG).alias("s")).collect()]
     assert out == ["ETH", "weth", "USDC", None]
+
+
+def test_latest_fetch_wins_even_with_an_empty_value(spark):
+    feed = _responses(spark, [
+        (200, '{"data":[{"timestamp":"1641081600","value":"29"}]}'),
+        (200, '{"data":[{"timestamp":"1641081600","value":""}]}'),
+    ])
+    settled = IF.settled_readings(feed).collect()
+    assert [(r.value, r.revisions) for r in settled] == [(None, 1)]
+    daily = IF.daily_index(feed).collect()
+    assert [r.index_value for r in daily] == [None]
