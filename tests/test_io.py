@@ -146,3 +146,13 @@ def test_latest_fetch_wins_even_with_an_empty_value(spark):
     assert [(r.value, r.revisions) for r in settled] == [(None, 1)]
     daily = IF.daily_index(feed).collect()
     assert [r.index_value for r in daily] == [None]
+
+
+def test_page_gaps_of_a_large_result_set(spark):
+    # A made-up result set of 250,001 pages of which only pages 1 and 250,001 landed.
+    rows = [("big", "users", n, 1, 250_001, T0, "[]") for n in (1, 250_001)]
+    pages = spark.createDataFrame(rows, RESULT_PAGES)
+    gaps = PG.result_page_gaps(pages)
+    stats = gaps.agg(F.count("*").alias("n"), F.min("page_number").alias("lo"),
+                     F.max("page_number").alias("hi")).first()
+    assert (stats.n, stats.lo, stats.hi) == (249_999, 2, 250_000)
