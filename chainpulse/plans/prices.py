@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainpulse.config import AppConfig
 from chainpulse.functions.time import after_start, start_instant
+from chainpulse.operators.ranges import explode_range
 
 
 def normalize_symbol(symbol: Column, cfg: AppConfig) -> Column:
@@ -55,14 +56,16 @@ def quoted_hours(prices: DataFrame, cfg: AppConfig) -> DataFrame:
 def price_gap_hours(prices: DataFrame, logs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Whole hours after the start, up to the last log's hour, without a payment-token quote.
 
-    The candidate hours are generated from the date span (one row per hour of
-    the calendar, independent of data volume) and anti-joined with the quoted
-    hours.
+    The candidate hours are generated from the time span (one row per hour,
+    in chunks spread over tasks) and anti-joined with the quoted hours.
     """
     first = start_instant(cfg) + F.expr("INTERVAL 1 HOUR")
     last = logs.agg(F.date_trunc("hour", F.max("block_timestamp")).alias("last"))
-    hours = last.where(F.col("last") >= first).select(
-        F.explode(F.sequence(first, F.col("last"), F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    spans = last.select(
+        ((F.unix_seconds("last") - F.unix_seconds(first)) / 3600 + 1).cast("long").alias("hours")
+    )
+    hours = explode_range(spans, "hours", "i").select(
+        F.timestamp_seconds(F.unix_seconds(first) + F.col("i") * 3600).alias("hour")
     )
     quoted = prices.where(F.col("symbol") == F.lit(cfg.price_symbol)).select("hour").distinct()
     return hours.join(quoted, "hour", "left_anti")

@@ -121,3 +121,13 @@ def test_daily_gas_equals_brute_force(spark, logs, txs):
         for r in G.daily_gas(C.tracked_logs(log_df, CFG), tx_df, CFG).collect()
     }
     assert got == _brute_force_gas(logs, txs)
+
+
+@pytest.mark.parametrize("count", [0, 1, 9, 10, 11, 35])
+def test_explode_range_covers_each_position_once(spark, count):
+    from chainpulse.operators.ranges import explode_range
+
+    df = spark.createDataFrame([("a", count), ("b", 3)], "k string, n long")
+    rows = explode_range(df, "n", "i", chunk=10).collect()
+    got = sorted((r.k, r.i) for r in rows)
+    assert got == sorted([("a", i) for i in range(count)] + [("b", i) for i in range(3)])
