@@ -33,7 +33,7 @@ def estimated_distinct(
     hashed: Column = F.xxhash64(F.col(value)) if count_null else F.col(value)
     # One row per group: computed once, then read by both the key filter and the result.
     est = materialize(df.groupBy(*keys).agg(F.approx_count_distinct(hashed, rsd).alias("_est")))
-    small = materialize_small(est.where(F.col("_est") <= exact_below).select(*keys))
+    small = materialize_small(est.where(F.col("_est") <= exact_below).select(*keys), store=False)
     exact_count = F.count_distinct(F.col(value))
     if count_null:
         exact_count = exact_count + F.max(F.col(value).isNull().cast("int"))
