@@ -31,6 +31,8 @@ the last completed one changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -46,7 +48,7 @@ from chainpulse.plans import buyers as B
 from chainpulse.plans import gas as G
 from chainpulse.plans import tickets as TK
 from chainpulse.sources.schemas import DAILY_BUYERS, DAILY_GAS, DAILY_TICKETS
-from chainpulse.sources.snapshots import list_children, path_exists
+from chainpulse.sources.snapshots import complete_attempt, list_children
 
 # Cut-offs are kept as microseconds since the epoch, free of any time zone.
 RUN_LOG_SCHEMA = T.StructType([
@@ -128,14 +130,18 @@ class UpsertStore:
         self.schema = schema
 
     def last_run(self) -> tuple[int, int, str, str] | None:
-        done = [
-            name for name in list_children(self.spark, f"{self.root}/runs")
-            if path_exists(self.spark, f"{self.root}/runs/{name}/_SUCCESS")
-        ]
+        """(seq, cut-off, table version, contracts version) of the latest completed run."""
+        done = []
+        for name in list_children(self.spark, f"{self.root}/runs"):
+            if not name.startswith("seq="):
+                continue
+            attempt = complete_attempt(self.spark, f"{self.root}/runs/{name}")
+            if attempt is not None:
+                done.append((int(name.split("=", 1)[1]), attempt))
         if not done:
             return None
-        latest = max(done, key=lambda n: int(n.split("=", 1)[1]))
-        row = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(f"{self.root}/runs/{latest}").first()
+        _, latest = max(done)
+        row = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(latest).first()
         return int(row.seq), int(row.cutoff_us), row.version, row.contracts
 
     def table(self) -> DataFrame:
@@ -151,12 +157,19 @@ class UpsertStore:
         return self.spark.read.schema(CONTRACTS_SCHEMA).parquet(last[3])
 
     def commit(self, seq: int, cutoff: int, rows: DataFrame, contracts: DataFrame) -> None:
-        version = f"{self.root}/versions/v={seq:08d}"
-        known = f"{self.root}/contracts/v={seq:08d}"
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(version)
-        contracts.select(*CONTRACTS_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(known)
+        """Write run ``seq``'s table and contracts, then its run-log entry.
+
+        Every attempt writes folders of its own, so a run that stopped part way
+        leaves nothing a redo would collide with; only a log entry with its
+        completion marker makes the run count.
+        """
+        attempt = f"attempt={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.root}/versions/v={seq:08d}/{attempt}"
+        known = f"{self.root}/contracts/v={seq:08d}/{attempt}"
+        rows.select(*self.schema.fieldNames()).write.parquet(version)
+        contracts.select(*CONTRACTS_SCHEMA.fieldNames()).write.parquet(known)
         entry = self.spark.createDataFrame([(seq, cutoff, version, known)], RUN_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/runs/seq={seq:08d}")
+        entry.coalesce(1).write.parquet(f"{self.root}/runs/seq={seq:08d}/{attempt}")
 
 
 def refresh(spark: SparkSession, store: UpsertStore, report: Report, cfg: AppConfig,
