@@ -55,16 +55,17 @@ def tracked_contracts_job(spark: SparkSession, source_dir: str, cfg: AppConfig =
 
 
 def tracked_logs_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    return C.tracked_logs_with_raffle(open_sources(spark, source_dir).event_logs, cfg)
+    """Activity-set logs with ``raffle_id`` = ``<contract>_<raffleId>`` (null without a raffle)."""
+    return C.with_raffle_id(_tracked(open_sources(spark, source_dir), cfg))
 
 
 def tracked_sales_logs_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    return C.tracked_logs(open_sources(spark, source_dir).event_logs, cfg, cfg.sales_roles)
+    return _sales_tracked(open_sources(spark, source_dir), cfg)
 
 
 def tracked_sale_logs_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    return C.sale_logs(C.tracked_logs(src.event_logs, cfg), cfg).select(
+    return C.sale_logs(_tracked(src, cfg), cfg).select(
         "tx_hash", "event_index", "block_timestamp", "contract_address", "tx_dt",
         "raffle_id_text", "buyer",
     )
@@ -77,7 +78,8 @@ def parse_decoded_logs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_log_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write unreadable logs to the quarantine table of this source and return it."""
     src = open_sources(spark, source_dir)
-    target = f"{work_dir(spark).rstrip('/')}/quarantine/event_logs/key={_key(src, DEFAULT_CONFIG)}"
+    stamp = table_fingerprint(spark, source_dir, "event_logs")
+    target = f"{work_dir(spark).rstrip('/')}/quarantine/event_logs/key={_key(src, DEFAULT_CONFIG, stamp)}"
     return _store_once(spark, target, lambda: event_log_rejects(src.event_logs))
 
 
@@ -288,7 +290,8 @@ def ingest_index_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def index_feed_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write rejected responses and readings to the feed's quarantine table and return it."""
     src = open_sources(spark, source_dir)
-    target = f"{work_dir(spark).rstrip('/')}/quarantine/index_feed/key={_key(src, DEFAULT_CONFIG)}"
+    stamp = table_fingerprint(spark, source_dir, "index_responses")
+    target = f"{work_dir(spark).rstrip('/')}/quarantine/index_feed/key={_key(src, DEFAULT_CONFIG, stamp)}"
     return _store_once(spark, target, lambda: IF.index_feed_rejects(src.index_responses))
 
 

@@ -101,15 +101,19 @@ def tracked_logs(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...] | None
     return found.select(*LOG_COLUMNS)
 
 
-def tracked_logs_with_raffle(logs: DataFrame, cfg: AppConfig) -> DataFrame:
-    """Activity-set logs with ``raffle_id`` = ``<contract>_<raffleId>`` (null without a raffle)."""
-    found = tracked_logs(logs, cfg, cfg.activity_roles)
-    return found.withColumn(
+def with_raffle_id(logs: DataFrame) -> DataFrame:
+    """Logs with ``raffle_id`` = ``<contract>_<raffleId>`` (null without a raffle)."""
+    return logs.withColumn(
         "raffle_id",
         raffle_key(F.col("contract_address"), payload(F.col("decoded_log")).getField("raffleId")),
     )
 
 
+def tracked_logs_with_raffle(logs: DataFrame, cfg: AppConfig) -> DataFrame:
+    """Activity-set logs with their raffle key."""
+    return with_raffle_id(tracked_logs(logs, cfg, cfg.activity_roles))
+
+
 def sale_logs(tracked: DataFrame, cfg: AppConfig) -> DataFrame:
     """Sale events of tracked logs with their raffle and buyer fields and UTC day."""
     p = payload(F.col("decoded_log"))
