@@ -254,6 +254,19 @@ def _tracked_days(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame |
     return logs.select(*C.LOG_COLUMNS)
 
 
+def _facts_of(facts: DataFrame, logs: DataFrame, days: DataFrame | None) -> DataFrame:
+    """Fact rows (transactions or transfers) of the rebuilt logs' hashes.
+
+    A full rebuild uses every fact row; a partial one keeps only the hashes of
+    the rebuilt days' logs (a size-checked broadcast semi-join), so a run never
+    aggregates the whole history of the fact tables.
+    """
+    if days is None:
+        return facts
+    hashes = materialize_small(logs.select("tx_hash").distinct())
+    return facts.join(hashes, "tx_hash", "left_semi")
+
+
 # ----------------------------------------------------------------- reports
 
 def _gas_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame) -> DataFrame:
@@ -262,7 +275,8 @@ def _gas_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame)
 
 
 def _gas_rebuild(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
-    return G.daily_gas_groups(_tracked_days(seen, cfg, now, days), seen.txs, cfg)
+    logs = _tracked_days(seen, cfg, now, days)
+    return G.daily_gas_groups(logs, _facts_of(seen.txs, logs, days), cfg)
 
 
 DAILY_GAS_REPORT = Report("txs_and_gas", DAILY_GAS, "activity", _gas_affected, _gas_rebuild,
@@ -274,7 +288,8 @@ def _tickets_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFra
 
 
 def _tickets_rebuild(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
-    return TK.daily_tickets(_tracked_days(seen, cfg, now, days), seen.transfers, seen.prices, cfg)
+    logs = _tracked_days(seen, cfg, now, days)
+    return TK.daily_tickets(logs, _facts_of(seen.transfers, logs, days), seen.prices, cfg)
 
 
 DAILY_TICKETS_REPORT = Report("tickets", DAILY_TICKETS, "sales", _tickets_affected, _tickets_rebuild,
@@ -287,7 +302,8 @@ def _buyers_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFram
 
 
 def _buyers_rebuild(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
-    return B.daily_buyer_pairs(_tracked_days(seen, cfg, now, days), seen.txs, cfg).groupBy("tx_dt").agg(
+    logs = _tracked_days(seen, cfg, now, days)
+    return B.daily_buyer_pairs(logs, _facts_of(seen.txs, logs, days), cfg).groupBy("tx_dt").agg(
         F.count(F.lit(1)).alias("num_active_users")
     )
 
