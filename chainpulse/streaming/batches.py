@@ -24,14 +24,36 @@ def store_batch(spark: SparkSession, root: str, batch_id: int, rows: DataFrame)
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
                  upto: int | None = None, below: int | None = None,
                  since: int | None = None) -> DataFrame:
-    """Rows of the completed batches with ``since`` <= id, id <= ``upto`` and id < ``below``."""
+    """Rows of the completed batches with ``since`` <= id, id <= ``upto`` and id < ``below``.
+
+    Reading from the first batch starts at the latest compaction inside the
+    bound (see ``compact``), so only the batches after it are looked up.
+    """
+    top = None
+    if upto is not None:
+        top = upto
+    if below is not None:
+        top = below - 1 if top is None else min(top, below - 1)
+    names = list_children(spark, root)
     paths = []
-    for name in list_children(spark, root):
+    floor = since
+    if since is None:
+        compactions = sorted(
+            (int(n.split("=", 1)[1]) for n in names if n.startswith("compact=")), reverse=True
+        )
+        for cid in compactions:
+            if top is not None and cid > top:
+                continue
+            done = complete_attempt(spark, f"{root.rstrip('/')}/compact={cid:012d}")
+            if done is not None:
+                paths.append(done)
+                floor = cid + 1
+                break
+    for name in names:
         if not name.startswith("batch="):
             continue
         bid = int(name.split("=", 1)[1])
-        if (upto is not None and bid > upto) or (below is not None and bid >= below) \
-                or (since is not None and bid < since):
+        if (top is not None and bid > top) or (floor is not None and bid < floor):
             continue
         done = complete_attempt(spark, f"{root.rstrip('/')}/{name}")
         if done is not None:
@@ -39,3 +61,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, upto: int) -> None:
+    """Store all rows of batches <= ``upto`` as one table, so later reads skip those batches."""
+    rows = read_batches(spark, root, schema, upto=upto)
+    store_once(spark, f"{root.rstrip('/')}/compact={upto:012d}", lambda: rows, schema)

@@ -26,7 +26,7 @@ from chainpulse.sources import index_feed as IF
 from chainpulse.sources import pages as PG
 from chainpulse.sources.schemas import TABLE_SCHEMAS
 from chainpulse.sources.snapshots import complete_attempt, list_children
-from chainpulse.streaming.batches import read_batches, store_batch
+from chainpulse.streaming.batches import compact, read_batches, store_batch
 from chainpulse.streaming.sources import landing_stream, merged_stream, rows_of
 
 
@@ -47,11 +47,13 @@ REPORT_TABLES = {
 
 def start_report_stream(spark: SparkSession, report: INC.Report, landing: dict[str, str],
                         out_root: str, checkpoint: str, prices: DataFrame | None = None,
-                        cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True) -> StreamingQuery:
+                        cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True,
+                        compact_every: int = 50) -> StreamingQuery:
     """Keep a daily report current as its source tables land.
 
     Every batch stores its raw rows per table (bronze) and then upserts the
-    report days those rows change, as one incremental refresh run.
+    report days those rows change, as one incremental refresh run. Every
+    ``compact_every`` batches the bronze history is compacted into one table.
     """
     tables = REPORT_TABLES[report.name]
     store = INC.UpsertStore(spark, f"{out_root}/table", report.schema)
@@ -80,6 +82,9 @@ def start_report_stream(spark: SparkSession, report: INC.Report, landing: dict[s
             first=last is None,
         )
         INC.apply_run(store, report, cfg, seen, batch_id + 1, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            for t in tables:
+                compact(spark, f"{out_root}/bronze/{t}", TABLE_SCHEMAS[t], batch_id)
 
     stream = merged_stream(spark, {t: landing[t] for t in tables})
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
