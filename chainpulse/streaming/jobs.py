@@ -97,7 +97,8 @@ def report_result(spark: SparkSession, report: INC.Report, out_root: str) -> Dat
 # ----------------------------------------------------------------- tracked logs
 
 def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root: str, checkpoint: str,
-                              cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True) -> StreamingQuery:
+                              cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True,
+                              compact_every: int = 50) -> StreamingQuery:
     """Emit logs of the application's contracts as they land.
 
     A batch emits its new logs of contracts known so far, plus the earlier
@@ -105,7 +106,8 @@ def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root:
     every log is emitted once, also when it landed before its contract was
     discovered. The known contracts are stored per batch, so a batch looks for
     role events only in its own rows and reads earlier batches only when it
-    discovers a contract.
+    discovers a contract. The raw rows are compacted every ``compact_every``
+    batches.
     """
     bronze = f"{out_root}/bronze/event_logs"
     known_root = f"{out_root}/contracts"
@@ -133,6 +135,8 @@ def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root:
             raffle_key(F.col("contract_address"), payload(F.col("decoded_log")).getField("raffleId")),
         )
         store_batch(spark, f"{out_root}/out", batch_id, out)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, bronze, schema, batch_id)
 
     stream = landing_stream(spark, landing_logs, "event_logs")
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
