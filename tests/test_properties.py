@@ -131,3 +131,24 @@ def test_explode_range_covers_each_position_once(spark, count):
     rows = explode_range(df, "n", "i", chunk=10).collect()
     got = sorted((r.k, r.i) for r in rows)
     assert got == sorted([("a", i) for i in range(count)] + [("b", i) for i in range(3)])
+
+
+def test_estimated_reports_meet_their_bounds(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    exact = {(r.tx_dt, r.contract_address, r.event_name): r for r in jobs.daily_gas_job(spark, folder).collect()}
+    approx = {(r.tx_dt, r.contract_address, r.event_name): r for r in jobs.approx_daily_gas_txs_job(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    for k, e in exact.items():
+        a = approx[k]
+        assert a.tot_eth_fee == e.tot_eth_fee
+        if e.tot_txs_count <= 100:
+            assert a.tot_txs_count == e.tot_txs_count
+        assert abs(a.tot_txs_count - e.tot_txs_count) <= 0.05 * e.tot_txs_count
+        assert a.running_avg_fee == pytest.approx(e.running_avg_fee, rel=0.05)
+    sales = jobs.tracked_sale_logs_job(spark, folder)
+    truth = {r.contract_address: (r.b, r.n) for r in sales.groupBy("contract_address").agg(
+        F.count_distinct("buyer").alias("b"), F.count("*").alias("n")).collect()}
+    for r in jobs.approx_buyers_per_contract_job(spark, folder).collect():
+        b, n = truth[r.contract_address]
+        assert r.sale_logs == n
+        assert r.buyers == b if b <= 100 else abs(r.buyers - b) <= 0.05 * b
