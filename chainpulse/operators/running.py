@@ -31,7 +31,7 @@ def daily_cumulative_mean(df: DataFrame, day_col: str, value_col: str, out_col:
 def with_running_mean(df: DataFrame, day_col: str, value_col: str, out_col: str) -> DataFrame:
     """``df`` with ``out_col``: the cumulative mean of ``value_col`` by ``day_col``.
 
-    ``df`` is computed once (checkpointed) since both the rows and the per-day
+    ``df`` is computed once (written to the working folder) since both the rows and the per-day
     sums read it.
     """
     df = materialize(df)
