@@ -152,3 +152,20 @@ def test_estimated_reports_meet_their_bounds(spark, data_root):
         b, n = truth[r.contract_address]
         assert r.sale_logs == n
         assert r.buyers == b if b <= 100 else abs(r.buyers - b) <= 0.05 * b
+
+
+def test_eth_times_count_is_exact_for_large_counts(spark):
+    from decimal import Decimal, localcontext
+
+    from chainpulse.functions.numeric import eth_times_count
+
+    rows = [(Decimal("0.001234567890123456"), 3), (Decimal("0"), 5),
+            (Decimal("0.000000000000000001"), 170_000_000_000),
+            (Decimal("0.5"), 10**12), (Decimal("99999999999.999999999999999999"), 1)]
+    df = spark.createDataFrame(rows, "a decimal(38,18), n long")
+    out = df.select("a", "n", eth_times_count(F.col("a"), F.col("n")).alias("x"))
+    assert out.schema["x"].dataType.simpleString() == "decimal(38,18)"
+    with localcontext() as ctx:
+        ctx.prec = 60
+        for r in out.collect():
+            assert r.x == (r.a * r.n).quantize(Decimal("1E-18"))
