@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAYLOAD_SCHEMA = "role string, sender string, raffleId string, buyer string"
+from chainpulse.functions.json_text import json_object
+
+PAYLOAD_FIELDS = "role: string, sender: string, raffleId: string, buyer: string"
 
 
 def payload(decoded_log: Column | str = "decoded_log") -> Column:
-    """The payload as a struct of text fields ``role, sender, raffleId, buyer``."""
-    return F.from_json(decoded_log, PAYLOAD_SCHEMA)
+    """The payload as a struct of text fields ``role, sender, raffleId, buyer``; null if unreadable."""
+    return json_object(F.col(decoded_log) if isinstance(decoded_log, str) else decoded_log, PAYLOAD_FIELDS)
 
 
 def with_payload(df: DataFrame, name: str = "p") -> DataFrame:
@@ -44,10 +46,11 @@ def payload_problem(decoded_log: Column | str = "decoded_log") -> Column:
     """Why a payload cannot be read: 'null_payload', 'invalid_json', or null when fine.
 
     A payload is readable when it is a JSON object; surrounding white space is
-    allowed, while truncated text, arrays and scalars are not.
+    allowed, while truncated text, text after the object, single quotes, arrays
+    and scalars are not.
     """
     c = F.col(decoded_log) if isinstance(decoded_log, str) else decoded_log
     return (
         F.when(c.isNull(), F.lit("null_payload"))
-        .when(F.json_object_keys(c).isNull(), F.lit("invalid_json"))
+        .when(payload(c).isNull(), F.lit("invalid_json"))
     )

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from chainpulse.config import AppConfig
 
 
+# Timestamps are microseconds in a 64-bit integer.
+_MAX_SECONDS = (2**63 - 1) // 1_000_000
+
+
 def utc_day(ts: Column | str) -> Column:
     """Calendar day of a timestamp (the session is pinned to UTC)."""
     return F.to_date(ts)
@@ -32,16 +36,16 @@ def after_start(ts: Column | str, cfg: AppConfig) -> Column:
 
 
 def epoch_text_to_timestamp(text: Column) -> Column:
-    """Epoch seconds given as integer text; null for anything else."""
+    """Epoch seconds given as integer text; null for anything else, and for times no timestamp can hold."""
     cleaned = F.trim(text)
-    is_int = cleaned.rlike(r"^[+-]?[0-9]{1,18}$")
-    return F.when(is_int, F.timestamp_seconds(cleaned.cast("long")))
+    seconds = F.when(cleaned.rlike(r"^[+-]?[0-9]+$"), cleaned.try_cast("long"))
+    return F.when(seconds.between(-_MAX_SECONDS, _MAX_SECONDS), F.timestamp_seconds(seconds))
 
 
 def integer_text(text: Column) -> Column:
     """An integer given as text (or as a JSON number's digits); null otherwise."""
     cleaned = F.trim(text)
-    return F.when(cleaned.rlike(r"^[+-]?[0-9]{1,10}$"), cleaned.try_cast("int"))
+    return F.when(cleaned.rlike(r"^[+-]?[0-9]+$"), cleaned.try_cast("int"))
 
 
 def as_date(value: dt.date | str) -> dt.date:

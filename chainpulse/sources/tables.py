@@ -70,7 +70,6 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 # Input bytes per initial shuffle partition: the reports shuffle pruned,
 # filtered and partially aggregated rows, a fraction of what they scan.
 INPUT_BYTES_PER_SHUFFLE_PARTITION = 512 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 16384
 
 
 def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -85,10 +84,10 @@ def table_fingerprint(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{summary.getLength()}-{summary.getFileCount()}-{stamp}"
 
 
-def input_bytes(spark: SparkSession, source_dir: str) -> int:
-    """Total size of the files under ``source_dir`` (file-system metadata only)."""
+def input_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files under ``folder`` (file-system metadata only)."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source_dir)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
 
@@ -97,7 +96,7 @@ def size_shuffles(spark: SparkSession, source_dir: str) -> None:
     """Turn on adaptive execution and size shuffles to the input.
 
     The initial number of shuffle partitions is raised (never lowered) to one
-    per 512 MiB of input, up to 16384, so a partition of the largest shuffle
+    per 512 MiB of the largest source table, so a partition of the largest shuffle
     fits an executor's memory without millions of shuffle blocks; adaptive
     execution then coalesces small partitions and splits skewed ones at run
     time. Scan splits are 256 MiB. Set ``chainpulse.sizeShuffles=false`` to keep
@@ -110,7 +109,8 @@ def size_shuffles(spark: SparkSession, source_dir: str) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(TARGET_PARTITION_BYTES))
-    wanted = min(MAX_SHUFFLE_PARTITIONS, input_bytes(spark, source_dir) // INPUT_BYTES_PER_SHUFFLE_PARTITION)
+    largest = max(input_bytes(spark, os.path.join(source_dir, f"{name}.parquet")) for name in TABLE_SCHEMAS)
+    wanted = largest // INPUT_BYTES_PER_SHUFFLE_PARTITION
     current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     if wanted > current:
         spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
