@@ -22,6 +22,7 @@ from chainpulse.functions.time import as_date
 from chainpulse.operators import contracts as C
 from chainpulse.operators.distinct import estimated_distinct
 from chainpulse.operators.quarantine import event_log_rejects
+from chainpulse.operators.sizing import materialize
 from chainpulse.plans import buyers as B
 from chainpulse.plans import gas as G
 from chainpulse.plans import prices as P
@@ -177,7 +178,7 @@ def daily_gas_fee_once_job(spark: SparkSession, source_dir: str, cfg: AppConfig
 
 def daily_unique_txs_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    return G.daily_unique_txs(_tracked(src, cfg), src.chain_transactions, cfg, daily_gas_report(src, cfg))
+    return G.daily_unique_txs(_tracked(src, cfg), src.chain_transactions, cfg)
 
 
 def contract_activity_summary_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -196,18 +197,14 @@ def sales_without_transaction_job(spark: SparkSession, source_dir: str, cfg: App
 
 
 def approx_daily_gas_txs_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Daily gas with estimated distinct transaction counts and exact fee sums."""
+    """Daily gas for readers that accept estimated transaction counts.
+
+    The fees need logs and transactions joined by hash. After that a group has
+    one row per transaction, so its exact count costs nothing more and an
+    estimate would only be worse.
+    """
     src = open_sources(spark, source_dir)
-    pairs = G.log_groups_with_fees(_tracked(src, cfg), src.chain_transactions, cfg)
-    keys = G.GROUP_KEYS
-    fees = pairs.groupBy(*keys).agg(F.sum("counted_fee").alias("tot_eth_fee"))
-    counts = estimated_distinct(pairs, keys, "tx_hash", "tot_txs_count")
-    groups = fees.alias("f").join(
-        counts.alias("c"),
-        [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys],
-    ).select(*[F.col(f"f.{k}").alias(k) for k in keys], "tot_txs_count", "tot_eth_fee")
-    groups = groups.withColumn(G.RATIO, F.col("tot_eth_fee").cast("double") / F.col("tot_txs_count"))
-    return G.with_running_fee(groups)
+    return G.daily_gas(_tracked(src, cfg), src.chain_transactions, cfg)
 
 
 # ----------------------------------------------------------------- buyers
@@ -224,14 +221,14 @@ def daily_buyer_pairs_job(spark: SparkSession, source_dir: str, cfg: AppConfig =
 
 def approx_daily_buyers_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    paid = B.paid_sales(_tracked(src, cfg), src.chain_transactions, cfg)
+    paid = materialize(B.paid_sales(_tracked(src, cfg), src.chain_transactions, cfg).select("tx_dt", "buyer"))
     per_day = estimated_distinct(paid, ["tx_dt"], "buyer", "num_active_users", count_null=True)
     return B.with_running_buyers(per_day)
 
 
 def approx_buyers_per_contract_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    sales = C.sale_logs(_tracked(src, cfg), cfg)
+    sales = materialize(C.sale_logs(_tracked(src, cfg), cfg).select("contract_address", "buyer"))
     logs = sales.groupBy("contract_address").agg(F.count(F.lit(1)).alias("sale_logs"))
     buyers = estimated_distinct(sales, ["contract_address"], "buyer", "buyers")
     return logs.join(buyers, "contract_address").select("contract_address", "buyers", "sale_logs")
@@ -303,9 +300,10 @@ def sentiment_daily_index_job(spark: SparkSession, source_dir: str) -> DataFrame
     return IF.settled_readings(open_sources(spark, source_dir).index_responses)
 
 
-def daily_gas_with_sentiment_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_gas_with_sentiment_job(spark: SparkSession, source_dir: str,
+        as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    per_day = daily_gas_report(src, cfg).groupBy("tx_dt").agg(
+    per_day = daily_gas_report(src, cfg, as_date(as_of)).groupBy("tx_dt").agg(
         F.sum("tot_txs_count").alias("total_txs"), F.sum("tot_eth_fee").alias("total_fee"),
     )
     # The daily index has one row per calendar day.
@@ -313,10 +311,11 @@ def daily_gas_with_sentiment_job(spark: SparkSession, source_dir: str, cfg: AppC
     return per_day.join(index, "tx_dt", "left").select("tx_dt", "total_txs", "total_fee", "index_value")
 
 
-def daily_tickets_with_sentiment_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_tickets_with_sentiment_job(spark: SparkSession, source_dir: str,
+        as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
     index = F.broadcast(IF.daily_index(src.index_responses))
-    return daily_tickets_report(src, cfg).join(index, "tx_dt", "left").select(
+    return daily_tickets_report(src, cfg, as_date(as_of)).join(index, "tx_dt", "left").select(
         "tx_dt", "daily_eth_volume_tickets_sold", "daily_usd_volume_tickets_sold", "index_value"
     )
 
@@ -348,60 +347,60 @@ def _period_args(label: str, as_of: dt.date | str) -> tuple[str, dt.date]:
 def gas_for_period_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                        as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    return R.gas_for_period(daily_gas_report(src, cfg), *_period_args(label, as_of))
+    return R.gas_for_period(daily_gas_report(src, cfg, as_date(as_of)), *_period_args(label, as_of))
 
 
 def tickets_for_period_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                            as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    return R.tickets_for_period(daily_tickets_report(src, cfg), *_period_args(label, as_of))
+    return R.tickets_for_period(daily_tickets_report(src, cfg, as_date(as_of)), *_period_args(label, as_of))
 
 
 def buyers_for_period_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                           as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
-    return R.buyers_for_period(daily_buyers_report(src, cfg), *_period_args(label, as_of))
+    return R.buyers_for_period(daily_buyers_report(src, cfg, as_date(as_of)), *_period_args(label, as_of))
 
 
 def txs_by_day_event_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                          as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    gas = daily_gas_report(open_sources(spark, source_dir), cfg)
+    gas = daily_gas_report(open_sources(spark, source_dir), cfg, as_date(as_of))
     return R.txs_by_day(gas, *_period_args(label, as_of), by="event_name")
 
 
 def txs_by_day_contract_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                             as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    gas = daily_gas_report(open_sources(spark, source_dir), cfg)
+    gas = daily_gas_report(open_sources(spark, source_dir), cfg, as_date(as_of))
     return R.txs_by_day(gas, *_period_args(label, as_of), by="contract_address")
 
 
 def fees_by_day_event_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                           as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    gas = daily_gas_report(open_sources(spark, source_dir), cfg)
+    gas = daily_gas_report(open_sources(spark, source_dir), cfg, as_date(as_of))
     return R.fees_by_day(gas, *_period_args(label, as_of), by="event_name")
 
 
 def fees_by_day_contract_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                              as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    gas = daily_gas_report(open_sources(spark, source_dir), cfg)
+    gas = daily_gas_report(open_sources(spark, source_dir), cfg, as_date(as_of))
     return R.fees_by_day(gas, *_period_args(label, as_of), by="contract_address")
 
 
 def fee_ratio_by_event_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                            as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    gas = daily_gas_report(open_sources(spark, source_dir), cfg)
+    gas = daily_gas_report(open_sources(spark, source_dir), cfg, as_date(as_of))
     return R.fee_ratio_by_event(gas, *_period_args(label, as_of))
 
 
 def sale_fee_daily_mean_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                             as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    gas = daily_gas_report(open_sources(spark, source_dir), cfg)
+    gas = daily_gas_report(open_sources(spark, source_dir), cfg, as_date(as_of))
     return R.sale_fee_daily_mean(gas, *_period_args(label, as_of), cfg.sale_event)
 
 
 def sale_fee_daily_mean_rows_job(spark: SparkSession, source_dir: str, label: str = DEFAULT_PERIOD,
                                  as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
-    gas = daily_gas_report(open_sources(spark, source_dir), cfg)
+    gas = daily_gas_report(open_sources(spark, source_dir), cfg, as_date(as_of))
     return R.sale_fee_daily_mean_rows(gas, *_period_args(label, as_of), cfg.sale_event)
 
 
@@ -410,7 +409,7 @@ def period_headlines_job(spark: SparkSession, source_dir: str, as_of: dt.date |
     src = open_sources(spark, source_dir)
     day = as_date(as_of)
     return R.period_headlines(
-        spark, daily_gas_report(src, cfg), daily_tickets_report(src, cfg), daily_buyers_report(src, cfg), day
+        spark, daily_gas_report(src, cfg, day), daily_tickets_report(src, cfg, day), daily_buyers_report(src, cfg, day), day
     )
 
 
@@ -435,13 +434,14 @@ def dashboard_refresh_job(spark: SparkSession, source_dir: str, as_of: dt.date |
 
 # ----------------------------------------------------------------- CSV
 
-def daily_gas_csv_export_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_gas_csv_export_job(spark: SparkSession, source_dir: str,
+        as_of: dt.date | str = DEFAULT_AS_OF, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     """Export the daily gas report as headered CSV and read the export back by header name."""
     import uuid
 
     src = open_sources(spark, source_dir)
     target = f"{work_dir(spark).rstrip('/')}/exports/txs_and_gas/{uuid.uuid4().hex}"
-    write_csv(daily_gas_report(src, cfg), target)
+    write_csv(daily_gas_report(src, cfg, as_date(as_of)), target)
     return read_csv_by_name(spark, target, DAILY_GAS)
 
 

@@ -4,7 +4,7 @@ A discovered contract list or an hourly price table is small in practice, but
 nothing in the data bounds it. ``materialize_small`` writes such a side once
 as a Parquet table in the shared working folder (so a lost executor does not
 force a rescan of the fact table, and the lineage is cut), counts it, and marks
-it for broadcast only when the count is under the limit. Beyond the limit the
+it for broadcast only when its rows and bytes are under their limits. Beyond them the
 join is left to a shuffle, with adaptive execution free to re-plan it at run
 time.
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chainpulse.sources.tables import work_dir
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 _LIMIT_KEY = "chainpulse.broadcast.maxRows"
 
 
@@ -52,4 +53,5 @@ def materialize_small(df: DataFrame, max_rows: int | None = None, store: bool =
     limit = broadcast_limit(df) if max_rows is None else max_rows
     stored = materialize(df) if store else df
     rows = stored.count()
-    return F.broadcast(stored) if rows <= limit else stored
+    size = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(stored) if rows <= limit and size <= MAX_BROADCAST_BYTES else stored

@@ -25,6 +25,7 @@ from chainpulse.functions.numeric import eth_times_count, fee_ratio
 from chainpulse.functions.time import after_start
 from chainpulse.operators.contracts import sale_logs
 from chainpulse.operators.running import with_running_mean
+from chainpulse.operators.sizing import materialize
 
 GROUP_KEYS = ["tx_dt", "contract_address", "event_name"]
 RATIO = "avg_gas_eth_gas_fee_paid_by_smart_contract"
@@ -100,25 +101,24 @@ def daily_gas_fee_once(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> Da
     ).withColumn("avg_fee_per_tx", fee_ratio(F.col("tot_eth_fee_once"), F.col("tot_txs_count")))
 
 
-def daily_unique_txs(tracked: DataFrame, txs: DataFrame, cfg: AppConfig, gas: DataFrame) -> DataFrame:
-    """Per day: distinct transactions and their fee once, next to the report's own sums."""
+def daily_unique_txs(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
+    """Per day: distinct transactions and their fee once, next to the report's own sums.
+
+    All four numbers come from one reading of the logs and transactions.
+    """
     per_tx = log_groups_with_fees(tracked, txs, cfg).groupBy("tx_dt", "tx_hash").agg(
-        F.max("fee_once").alias("fee_once")
+        F.max("fee_once").alias("fee_once"), F.count(F.lit(1)).alias("groups"), F.sum("counted_fee").alias("counted_fee"),
     )
-    unique = per_tx.groupBy("tx_dt").agg(
+    return per_tx.groupBy("tx_dt").agg(
         F.count(F.lit(1)).alias("unique_txs"), F.sum("fee_once").alias("fee_once"),
-    )
-    report = gas.groupBy("tx_dt").agg(
-        F.sum("tot_txs_count").alias("report_txs"), F.sum("tot_eth_fee").alias("report_fee"),
-    )
-    return unique.join(report, "tx_dt", "inner").select(
-        "tx_dt", "unique_txs", "fee_once", "report_txs", "report_fee"
+        F.sum("groups").alias("report_txs"), F.sum("counted_fee").alias("report_fee"),
     )
 
 
 def contract_activity_summary(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Lifetime pairs, distinct transactions, fees and active span of each tracked contract."""
-    groups = log_groups_with_fees(tracked, txs, cfg)
+    # Stored, as two groupings read it.
+    groups = materialize(log_groups_with_fees(tracked, txs, cfg))
     per_tx = groups.groupBy("contract_address", "tx_hash").agg(
         F.sum("pairs").alias("pairs"),
         F.sum("counted_fee").alias("fee_per_log"),
@@ -149,7 +149,7 @@ def fee_fanout_audit(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> Data
 
 def sales_without_transaction(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Sale logs with no landed transaction after the start: gas and buyer reports drop them."""
-    landed = transactions_after_start(txs, cfg).select("tx_hash").distinct()
+    landed = transactions_after_start(txs, cfg).select("tx_hash")
     return sale_logs(tracked, cfg).join(landed, "tx_hash", "left_anti").select(
         "tx_hash", "event_index", "block_timestamp", "contract_address"
     )

@@ -7,6 +7,7 @@ recomputes only those days from all rows seen so far:
 
 * days of newly landed logs of tracked contracts,
 * days of tracked logs whose transaction (or transfer) landed since,
+* for ticket volume, days with an hour whose price landed or changed since,
 * every day of a contract whose qualifying role event landed since, since
   its earlier logs now count.
 
@@ -18,8 +19,8 @@ and group, small next to the sources).
 The discovered contracts are kept with the table: a run looks for role
 events only among newly landed logs and adds their contracts to the stored
 set, so no run rescans the history for markers. Rebuilding a day reads the
-logs of that day only (a block-time range the Parquet reader can use to skip
-row groups, then an exact day filter).
+logs, transactions and transfers of that day only, as a block-time range that
+the Parquet reader can use to skip row groups.
 
 Each run writes a new version of the table and then records its cut-off in
 the run log; a run counts as completed only when its log entry carries Spark's
@@ -47,6 +48,7 @@ from chainpulse.operators.sizing import materialize, materialize_small
 from chainpulse.plans import buyers as B
 from chainpulse.plans import gas as G
 from chainpulse.plans import tickets as TK
+from chainpulse.plans.prices import hourly_prices
 from chainpulse.sources.schemas import DAILY_BUYERS, DAILY_GAS, DAILY_TICKETS
 from chainpulse.sources.snapshots import complete_attempt, list_children
 
@@ -56,6 +58,12 @@ RUN_LOG_SCHEMA = T.StructType([
     T.StructField("cutoff_us", T.LongType()),
     T.StructField("version", T.StringType()),
     T.StructField("contracts", T.StringType()),
+    T.StructField("prices", T.StringType()),
+])
+
+PRICES_SCHEMA = T.StructType([
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("prices", T.ArrayType(T.DoubleType())),
 ])
 
 CONTRACTS_SCHEMA = T.StructType([
@@ -119,6 +127,8 @@ class Report:
     # (seen rows, config, keys of contracts now, days or None for all) -> rebuilt rows
     rebuild_days: Callable[[Seen, AppConfig, DataFrame, DataFrame | None], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
+    # Whether the report also depends on token prices, which may land after their sales.
+    priced: bool = False
 
 
 class UpsertStore:
@@ -129,20 +139,16 @@ class UpsertStore:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def last_run(self) -> tuple[int, int, str, str] | None:
-        """(seq, cut-off, table version, contracts version) of the latest completed run."""
-        done = []
-        for name in list_children(self.spark, f"{self.root}/runs"):
-            if not name.startswith("seq="):
-                continue
+    def last_run(self) -> tuple[int, int, str, str, str | None] | None:
+        """(seq, cut-off, versions of table, contracts and prices) of the latest completed run."""
+        runs = [name for name in list_children(self.spark, f"{self.root}/runs") if name.startswith("seq=")]
+        # Numbers are padded, so names sort as runs do; only the newest may be incomplete.
+        for name in sorted(runs, reverse=True):
             attempt = complete_attempt(self.spark, f"{self.root}/runs/{name}")
             if attempt is not None:
-                done.append((int(name.split("=", 1)[1]), attempt))
-        if not done:
-            return None
-        _, latest = max(done)
-        row = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(latest).first()
-        return int(row.seq), int(row.cutoff_us), row.version, row.contracts
+                row = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(attempt).first()
+                return int(row.seq), int(row.cutoff_us), row.version, row.contracts, row.prices
+        return None
 
     def table(self) -> DataFrame:
         last = self.last_run()
@@ -156,8 +162,16 @@ class UpsertStore:
             return self.spark.createDataFrame([], CONTRACTS_SCHEMA)
         return self.spark.read.schema(CONTRACTS_SCHEMA).parquet(last[3])
 
-    def commit(self, seq: int, cutoff: int, rows: DataFrame, contracts: DataFrame) -> None:
-        """Write run ``seq``'s table and contracts, then its run-log entry.
+    def prices(self) -> DataFrame:
+        """The hourly prices that the table was built with."""
+        last = self.last_run()
+        if last is None or last[4] is None:
+            return self.spark.createDataFrame([], PRICES_SCHEMA)
+        return self.spark.read.schema(PRICES_SCHEMA).parquet(last[4])
+
+    def commit(self, seq: int, cutoff: int, rows: DataFrame, contracts: DataFrame,
+               prices: DataFrame | None = None) -> None:
+        """Write run ``seq``'s table, contracts and prices, then its run-log entry.
 
         Every attempt writes folders of its own, so a run that stopped part way
         leaves nothing a redo would collide with; only a log entry with its
@@ -168,7 +182,11 @@ class UpsertStore:
         known = f"{self.root}/contracts/v={seq:08d}/{attempt}"
         rows.select(*self.schema.fieldNames()).write.parquet(version)
         contracts.select(*CONTRACTS_SCHEMA.fieldNames()).write.parquet(known)
-        entry = self.spark.createDataFrame([(seq, cutoff, version, known)], RUN_LOG_SCHEMA)
+        quoted = None
+        if prices is not None:
+            quoted = f"{self.root}/prices/v={seq:08d}/{attempt}"
+            prices.write.parquet(quoted)
+        entry = self.spark.createDataFrame([(seq, cutoff, version, known, quoted)], RUN_LOG_SCHEMA)
         entry.coalesce(1).write.parquet(f"{self.root}/runs/seq={seq:08d}/{attempt}")
 
 
@@ -198,17 +216,33 @@ def apply_run(store: UpsertStore, report: Report, cfg: AppConfig, seen: Seen, se
     )
     now = known.where(F.col("role_set") == F.lit(report.role_set))
     keys = C.contract_keys(now)
+    prices = materialize(_prices_by_hour(seen.prices, cfg)) if report.priced else None
     if seen.first:
         rebuilt = report.rebuild_days(seen, cfg, keys, None)
         kept = old.limit(0)
     else:
         newly = now.join(before.where(F.col("role_set") == F.lit(report.role_set)),
                          "contract_address", "left_anti")
-        days = materialize_small(report.affected_days(seen, cfg, keys, newly).distinct())
+        changed = report.affected_days(seen, cfg, keys, newly)
+        if prices is not None:
+            changed = changed.unionByName(_repriced_days(store.prices(), prices))
+        days = materialize_small(changed.distinct())
         rebuilt = report.rebuild_days(seen, cfg, keys, days)
         kept = old.join(days, "tx_dt", "left_anti")
     merged = report.finish(kept.select(*_base_columns(report)).unionByName(rebuilt))
-    store.commit(seq, marker, merged, known)
+    store.commit(seq, marker, merged, known, prices)
+
+
+def _prices_by_hour(prices: DataFrame, cfg: AppConfig) -> DataFrame:
+    """All grouped prices of each hour, as one row that can be compared."""
+    return hourly_prices(prices, cfg).groupBy("hour").agg(
+        F.sort_array(F.collect_list("avg_token_price_usd")).alias("prices"))
+
+
+def _repriced_days(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Days with an hour whose prices came, went or changed since the last run."""
+    return before.join(now.withColumnsRenamed({"prices": "new_prices"}), "hour", "full").where(
+        ~F.col("prices").eqNullSafe(F.col("new_prices"))).select(F.to_date("hour").alias("tx_dt"))
 
 
 def _base_columns(report: Report) -> list[str]:
@@ -221,18 +255,23 @@ def _days_of(df: DataFrame) -> DataFrame:
 
 
 def _restrict(logs: DataFrame, days: DataFrame | None) -> DataFrame:
-    """Logs of the given days: a block-time range first (row-group pruning), then exact days."""
+    """Rows of the given days, as block-time ranges that let the reader skip row groups.
+
+    There are no more days than the calendar has, so they may come to the driver.
+    """
     if days is None:
         return logs
-    span = days.agg(F.min("tx_dt").alias("lo"), F.max("tx_dt").alias("hi")).first()
-    if span.lo is None:
-        return logs.limit(0)
-    lo = F.to_timestamp(F.lit(span.lo.isoformat()))
-    hi = F.to_timestamp(F.lit((span.hi + dt.timedelta(days=1)).isoformat()))
-    ranged = logs.where((F.col("block_timestamp") >= lo) & (F.col("block_timestamp") < hi))
-    return ranged.withColumn("_d", F.to_date("block_timestamp")).join(
-        days.withColumnRenamed("tx_dt", "_d"), "_d", "left_semi"
-    ).drop("_d")
+    ranges: list[list[dt.date]] = []
+    for day in sorted(row.tx_dt for row in days.select("tx_dt").distinct().collect() if row.tx_dt is not None):
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] = day + dt.timedelta(days=1)
+        else:
+            ranges.append([day, day + dt.timedelta(days=1)])
+    inside = F.lit(False)
+    for first, end in ranges:
+        inside = inside | ((F.col("block_timestamp") >= F.to_timestamp(F.lit(first.isoformat())))
+                           & (F.col("block_timestamp") < F.to_timestamp(F.lit(end.isoformat()))))
+    return logs.where(inside)
 
 
 def _tracked_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame,
@@ -243,10 +282,16 @@ def _tracked_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFra
 
     tracked = only_sales(C.logs_of_keys(seen.logs, now, cfg))
     by_logs = _days_of(only_sales(C.logs_of_keys(seen.new_logs, now, cfg)))
-    hashes = materialize_small(new_facts.select("tx_hash").distinct())
-    by_facts = _days_of(tracked.join(hashes, "tx_hash", "left_semi"))
-    by_contracts = _days_of(tracked.join(newly.select("contract_address"), "contract_address", "left_semi"))
-    return by_logs.unionByName(by_facts).unionByName(by_contracts)
+    # A transaction, its logs and its transfers share their block time, so only
+    # the new rows' own days can hold logs that they change.
+    arrived = materialize_small(new_facts.select("tx_hash", F.to_date("block_timestamp").alias("tx_dt")).distinct())
+    near = only_sales(C.logs_of_keys(_restrict(seen.logs, arrived), now, cfg))
+    changed = by_logs.unionByName(_days_of(near.join(arrived, "tx_hash", "left_semi")))
+    if newly.isEmpty():
+        return changed
+    # All earlier logs of a contract count from the run on that finds it.
+    earlier = tracked.join(newly.select("contract_address"), "contract_address", "left_semi")
+    return changed.unionByName(_days_of(earlier))
 
 
 def _tracked_days(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame | None) -> DataFrame:
@@ -264,7 +309,7 @@ def _facts_of(facts: DataFrame, logs: DataFrame, days: DataFrame | None) -> Data
     if days is None:
         return facts
     hashes = materialize_small(logs.select("tx_hash").distinct())
-    return facts.join(hashes, "tx_hash", "left_semi")
+    return _restrict(facts, days).join(hashes, "tx_hash", "left_semi")
 
 
 # ----------------------------------------------------------------- reports
@@ -293,7 +338,7 @@ def _tickets_rebuild(seen: Seen, cfg: AppConfig, now: DataFrame, days: DataFrame
 
 
 DAILY_TICKETS_REPORT = Report("tickets", DAILY_TICKETS, "sales", _tickets_affected, _tickets_rebuild,
-                              lambda t: t)
+                              lambda t: t, priced=True)
 
 
 def _buyers_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ WITH el AS (
 ),
 readings AS (
   SELECT response_id, fetched_at, pos,
-    CASE WHEN regexp_matches(trim(json_extract_string(e, '$.timestamp')), '^[+-]?[0-9]{1,18}$')
+    CASE WHEN regexp_matches(trim(json_extract_string(e, '$.timestamp')), '^[+-]?[0-9]+$')
+          AND TRY_CAST(trim(json_extract_string(e, '$.timestamp')) AS BIGINT) BETWEEN -9223372036854 AND 9223372036854
          THEN to_timestamp(CAST(trim(json_extract_string(e, '$.timestamp')) AS BIGINT)) END AS ts,
-    CASE WHEN regexp_matches(trim(json_extract_string(e, '$.value')), '^[+-]?[0-9]{1,10}$')
+    CASE WHEN regexp_matches(trim(json_extract_string(e, '$.value')), '^[+-]?[0-9]+$')
          THEN TRY_CAST(trim(json_extract_string(e, '$.value')) AS INTEGER) END AS value,
     json_extract_string(e, '$.value_classification') AS value_classification,
     json_extract_string(e, '$.timestamp') AS ts_text
