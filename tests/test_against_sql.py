@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import math
 
 import duckdb
 import pytest
@@ -14,17 +15,32 @@ TABLES = ["event_logs", "chain_transactions", "eth_transfers", "token_prices",
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+    """A value to sort by: sums of doubles may differ in their last digits."""
+    if isinstance(v, (float, decimal.Decimal)):
+        return float(f"{float(v):.6g}")
+    return _same_zone(v)
+
+
+def _same_zone(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
-def _rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+def _equal(a, b):
+    """Decimals to the last digit, doubles by relative error."""
+    if isinstance(a, float) or isinstance(b, float):
+        return a == b or None not in (a, b) and math.isclose(a, b, rel_tol=1e-9)
+    return _same_zone(a) == _same_zone(b)
+
+
+def _assert_same(got, expected):
+    def order(row):
+        return repr(tuple(_norm(x) for x in row))
+
+    assert len(got) == len(expected)
+    for a, b in zip(sorted(got, key=order), sorted(expected, key=order)):
+        assert all(map(_equal, a, b)), (a, b)
 
 
 def _duck(folder):
@@ -47,7 +63,7 @@ def folder(request, data_root):
 def test_report_equals_sql(spark, folder, name):
     expected = _duck(folder).execute(statement(name)).fetchall()
     got = getattr(jobs, f"{name}_job")(spark, folder).collect()
-    assert _rows(got) == _rows(expected)
+    _assert_same(got, expected)
 
 
 def test_period_views_keep_day_order(spark, data_root):
