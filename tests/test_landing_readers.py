@@ -80,7 +80,7 @@ def test_views_follow_the_run_day(spark, data_root, tmp_path):
     def totals(day):
         gas = jobs.daily_gas_job(spark, folder, day).agg(F.sum("tot_txs_count")).first()[0]
         headline = {r.period: r for r in jobs.period_headlines_job(spark, folder, day).collect()}["All time"]
-        return gas, headline.total_transactions, jobs.txs_by_day_event_job(spark, folder, as_of=day).agg(F.sum("tot_txs_count")).first()[0]
+        return gas, headline.total_transactions, jobs.txs_by_day_event_job(spark, folder, as_of=day).agg(F.sum("total_txs")).first()[0]
 
     first = totals("2024-06-29")
     spark.read.parquet(str(tmp_path / "late")).write.mode("append").parquet(str(tmp_path / "event_logs.parquet"))
