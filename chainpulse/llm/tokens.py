@@ -12,12 +12,11 @@ from __future__ import annotations
 import os
 import re
 import string
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
 
-import numpy as np
-
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _BLANK_INSIDE_WHITE_SPACE = re.compile(r"\s (?!\S)")
 _LONGEST_KEPT_WORD = 64
@@ -38,11 +37,11 @@ def count(ids: list[int]) -> int:
 
 
 def as_uint16(ids: list[int]) -> bytes:
-    return np.array(ids, "<u2").tobytes()
+    return struct.pack(f"<{len(ids)}H", *ids)
 
 
 def as_uint32(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder(dict):
@@ -53,7 +52,7 @@ class WordEncoder(dict):
     afresh, so a worker's memory does not grow with the corpus.
     """
 
-    def __init__(self, vocabulary: str, measure: Callable[[list[int]], Any], words: int = 1_000_000):
+    def __init__(self, vocabulary: str, measure: Callable[[list[int]], Any], words: int = 1_500_000):
         super().__init__()
         from tokenizers import Tokenizer
 
@@ -63,24 +62,32 @@ class WordEncoder(dict):
         self._tokenizer.no_padding()
         self._measure = measure
         self._words = words
-        self._endings: dict[str, Any] = {}
+        self._without_blank: dict[str, Any] = {}
 
     def whole(self, text: str) -> Any:
         return self._measure(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _ending(self, marks: str) -> Any:
-        if marks not in self._endings:
-            if len(self._endings) >= self._words:
-                self._endings.clear()
-            self._endings[marks] = self.whole(marks)
-        return self._endings[marks]
+    def _piece(self, text: str) -> Any:
+        """The measure of marks, or of a word that starts a line: no blank comes before them."""
+        if text not in self._without_blank:
+            if len(self._without_blank) >= self._words // 4:
+                self._without_blank.clear()
+            self._without_blank[text] = self.whole(text)
+        return self._without_blank[text]
 
     def __missing__(self, word: str) -> Any:
         if len(word) > _LONGEST_KEPT_WORD:
             return self.whole(" " + word)
+        # A line break between two words is a piece of its own, as are the marks
+        # after a word's letters.
+        before, line_break, after = word.partition("\n")
+        if before and after and not before[-1].isspace() and not after[0].isspace():
+            return self[before] + self._piece(line_break) + self._piece(after)
         letters = word.rstrip(string.punctuation)
-        # Letters and the marks after them are pieces of their own.
-        found = self[letters] + self._ending(word[len(letters):]) if letters != word and letters.isalpha() else self.whole(" " + word)
+        if letters != word and letters.isalpha():
+            found = self[letters] + self._piece(word[len(letters):])
+        else:
+            found = self.whole(" " + word)
         if len(self) >= self._words:
             self.clear()
         self[word] = found
