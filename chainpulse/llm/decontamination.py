@@ -42,10 +42,11 @@ def _text() -> Column:
 def _template() -> Column:
     """The text with placeholders, one word for each of its own, in small letters.
 
-    A name is a capitalised word inside a sentence.
+    A name is a capitalised word inside a sentence. The patterns start with the
+    character that is rarest, and look back from there.
     """
-    marked = F.regexp_replace(_text(), f"(?<=\\d\\s)(?:{'|'.join(UNITS)})(?=[\\s.,;:!?)]|$)", _UNIT)
-    marked = F.regexp_replace(marked, "(?<=[\\p{Ll}\\d,;] )\\p{Lu}\\p{Ll}+(?=[\\s.,;:!?)'’]|$)", _NAME)
+    marked = F.regexp_replace(_text(), f"(\\d\\s)(?:{'|'.join(UNITS)})(?=[\\s.,;:!?)]|$)", f"$1{_UNIT}")
+    marked = F.regexp_replace(marked, "\\p{Lu}(?<=[\\p{Ll}\\d,;] .)\\p{Ll}+(?=[\\s.,;:!?)'’]|$)", _NAME)
     return F.lower(F.regexp_replace(marked, "[+-]?\\d+(?:[.,:/-]\\d+)*", _NUMBER))
 
 
@@ -54,22 +55,26 @@ def _plain(word: Column) -> Column:
 
 
 def _windows(rows: DataFrame, id_column: str, size: int) -> DataFrame:
-    """One row per window of ``size`` template words: id, ``place`` and ``hash``.
-
-    A text of fewer words is one window. Windows that are placeholders for the
-    most part are left out, as they say too little about a text.
-    """
+    """One row per window of ``size`` template words: id, ``place``, ``hash``; a shorter text is one window."""
     templates = rows.select(id_column, _words(_template()).alias("raw")).select(
         id_column, F.transform("raw", _plain).alias("template"))
     following = ", ".join(f"get(template, i + {k})" for k in range(size))
-    slots = " + ".join(f"int(coalesce(startswith(get(template, i + {k}), '\x01'), false))" for k in range(size))
+    # A filter for texts with words would make Spark build each template twice.
     hashes = F.expr(f"""
-        transform(sequence(0, greatest(size(template) - {size}, 0)),
-                  i -> CASE WHEN 2 * ({slots}) <= {size} THEN xxhash64({following}) END)
+        CASE WHEN size(template) > 0 THEN
+            transform(sequence(0, greatest(size(template) - {size}, 0)), i -> xxhash64({following})) END
     """)
-    return (
-        templates.filter(F.size("template") > 0).select(id_column, F.posexplode(hashes).alias("place", "hash"))
-        .filter(F.col("hash").isNotNull()))
+    return templates.select(id_column, F.posexplode(hashes).alias("place", "hash"))
+
+
+def _telling_places(items: DataFrame, size: int) -> DataFrame:
+    """The places of items' windows that are not placeholders for the most part.
+
+    The others say too little about a text to look for them.
+    """
+    slots = F.transform(_words(_template()), lambda word: F.contains(word, F.lit("\x01")).cast("int"))
+    telling = F.transform("slots", lambda _, i: 2 * F.aggregate(F.slice("slots", i + 1, size), F.lit(0), lambda a, b: a + b) <= size)
+    return items.select("item_id", slots.alias("slots")).select("item_id", F.posexplode(telling).alias("place", "tells")).filter("tells")
 
 
 def find_benchmark_leaks(
@@ -88,7 +93,9 @@ def find_benchmark_leaks(
     Repeated rows are reported once; other columns are ignored.
     """
     items = materialize(items.filter("item_id IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text")))
-    wanted = materialize(_windows(items, "item_id", size).toDF("item_id", "item_place", "hash"))
+    wanted = materialize(
+        _windows(items, "item_id", size).join(_telling_places(items, size), ["item_id", "place"])
+        .select("item_id", F.col("place").alias("item_place"), "hash"))
     totals = wanted.groupBy("item_id").agg(F.count("*").alias("windows"))
     met = _windows(docs.filter("doc_id IS NOT NULL"), "doc_id", size).join(materialize_small(wanted, store=False), "hash")
     # Windows of one passage share the distance between the two places.
