@@ -84,7 +84,8 @@ def find_benchmark_leaks(
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``. An
     item is in a document if at least ``min_covered`` of its windows are there
-    in one place, and the values of its slots map to the document's one to one.
+    in one place, and the values of the slots in them map to the document's one to
+    one. So a document may also hold an item's beginning or end alone.
 
     Returns one row per document and item found: ``doc_id``, ``item_id``,
     ``covered`` (share of the item's windows) and ``changed`` (whether a value
@@ -101,20 +102,22 @@ def find_benchmark_leaks(
     # Windows of one passage share the distance between the two places.
     passages = materialize(
         met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.count_distinct("item_place").alias("met"))
-        .join(totals, "item_id").filter(F.col("met") >= min_covered * F.col("windows"))
-        .select("doc_id", "item_id", "shift", (F.col("met") / F.col("windows")).alias("covered")))
+        .agg(F.collect_set("item_place").alias("met"))
+        .join(totals, "item_id").filter(F.size("met") >= min_covered * F.col("windows"))
+        .select("doc_id", "item_id", "shift", "met", (F.size("met") / F.col("windows")).alias("covered")))
 
     def slots(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(f"{name}_id", F.transform(_words(_text()), _plain).alias(name), _words(_template()).alias(f"{name}_template"))
 
     found = materialize(docs.select("doc_id", "text").join(passages, "doc_id").join(
         slots(items, "item"), "item_id").select(
-        "doc_id", "item_id", "covered", "item", "item_template",
+        "doc_id", "item_id", "covered", "met", F.least("shift", F.lit(0)).alias("cut"), "item", "item_template",
         F.slice(F.transform(_words(_text()), _plain), F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item")).alias("here")))
-    pairs = found.select("doc_id", "item_id", "covered", F.expr("""
-        filter(transform(item, (w, i) -> struct(w AS theirs, get(here, i) AS ours, get(item_template, i) AS slot)),
-               x -> contains(x.slot, '\x01') AND x.ours IS NOT NULL)
+    # Slots outside the windows that were met may hold anything.
+    pairs = found.select("doc_id", "item_id", "covered", F.expr(f"""
+        filter(transform(item, (w, i) -> struct(w AS theirs, get(here, i + cut) AS ours, get(item_template, i) AS slot,
+                                                exists(met, p -> i BETWEEN p AND p + {size - 1}) AS inside)),
+               x -> x.inside AND contains(x.slot, '\x01') AND x.ours IS NOT NULL)
     """).alias("pairs"))
     distinct = [F.size(F.array_distinct(F.transform("pairs", part))) for part in (
         lambda x: F.struct(x["theirs"], x["ours"]), lambda x: x["theirs"], lambda x: x["ours"])]

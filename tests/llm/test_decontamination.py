@@ -20,6 +20,14 @@ def test_exact_and_changed_items(spark):
     assert len(rows) == 3
 
 
+def test_parts_of_changed_items(spark):
+    changed = QUESTION.replace("120", "77").replace("45", "9").replace("Martha", "Ingrid").split()
+    texts = [" ".join(changed[6:]) + " " + prose(1), prose(2) + " " + " ".join(changed[:24]) + " 3 of 4 people saw 5 or 6 more."]
+    rows = find_benchmark_leaks(documents(spark, texts), items(spark, [QUESTION])).collect()
+    assert {r["doc_id"]: r["changed"] for r in rows} == {0: True, 1: True}
+    assert all(0.5 <= r["covered"] < 1 for r in rows)
+
+
 def test_planted_items_are_found_and_nothing_else(spark):
     benchmark = [prose(500 + i, 15 + i) for i in range(20)]
     texts = [prose(i, 200) + (" " + benchmark[i % 20] + " " + prose(i + 300, 30) if i % 3 == 0 else "") for i in range(90)]
