@@ -15,15 +15,36 @@ compute it twice (once to count, once to write) unless it were cached first.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainpulse.sources.tables import work_dir
+from chainpulse.sources.tables import delete_folder, work_dir
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 _LIMIT_KEY = "chainpulse.broadcast.maxRows"
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes in this block when it ends.
+
+    For work that stores its result before the block ends; a DataFrame that
+    still reads one of the tables can't be used afterwards.
+    """
+    paths: list[str] = []
+    outer = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in paths:
+            delete_folder(spark, path)
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -40,6 +61,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark).rstrip('/')}/intermediate/{uuid.uuid4().hex}"
+    written = _written.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

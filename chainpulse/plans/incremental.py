@@ -44,7 +44,7 @@ from pyspark.sql import types as T
 from chainpulse.config import AppConfig
 from chainpulse.functions.time import after_start
 from chainpulse.operators import contracts as C
-from chainpulse.operators.sizing import materialize, materialize_small
+from chainpulse.operators.sizing import materialize, materialize_small, temporary_tables
 from chainpulse.plans import buyers as B
 from chainpulse.plans import gas as G
 from chainpulse.plans import tickets as TK
@@ -207,6 +207,11 @@ def refresh(spark: SparkSession, store: UpsertStore, report: Report, cfg: AppCon
 def apply_run(store: UpsertStore, report: Report, cfg: AppConfig, seen: Seen, seq: int,
               marker: int) -> None:
     """Upsert the days changed by ``seen``'s new rows and record run ``seq``."""
+    with temporary_tables(store.spark):
+        _upsert(store, report, cfg, seen, seq, marker)
+
+
+def _upsert(store: UpsertStore, report: Report, cfg: AppConfig, seen: Seen, seq: int, marker: int) -> None:
     old = store.table()
     before = store.contracts()
     found = C.tracked_contracts(seen.new_logs, cfg)

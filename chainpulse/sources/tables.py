@@ -92,6 +92,12 @@ def input_bytes(spark: SparkSession, folder: str) -> int:
     return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def size_shuffles(spark: SparkSession, source_dir: str) -> None:
     """Turn on adaptive execution and size shuffles to the input.
 

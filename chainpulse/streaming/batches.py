@@ -3,6 +3,11 @@
 Each micro-batch's rows of a table are stored under ``batch=<id>`` with the
 attempt scheme of the snapshots: a retried batch reuses a completed write
 instead of adding its rows again, and an interrupted write is ignored.
+
+A long history is read from few folders: every so many batches their rows are
+stored together under ``compact=<first>-<last>``, and every so many of those
+again. So a row is copied once per level, and levels grow with the logarithm of
+the number of batches.
 """
 
 from __future__ import annotations
@@ -21,49 +26,46 @@ def store_batch(spark: SparkSession, root: str, batch_id: int, rows: DataFrame)
     return store_once(spark, batch_folder(root, batch_id), lambda: rows, rows.schema)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 upto: int | None = None, below: int | None = None,
-                 since: int | None = None) -> DataFrame:
-    """Rows of the completed batches with ``since`` <= id, id <= ``upto`` and id < ``below``.
-
-    Reading from the first batch starts at the latest compaction inside the
-    bound (see ``compact``), so only the batches after it are looked up.
-    """
-    top = None
-    if upto is not None:
-        top = upto
-    if below is not None:
-        top = below - 1 if top is None else min(top, below - 1)
-    names = list_children(spark, root)
-    paths = []
-    floor = since
-    if since is None:
-        compactions = sorted(
-            (int(n.split("=", 1)[1]) for n in names if n.startswith("compact=")), reverse=True
-        )
-        for cid in compactions:
-            if top is not None and cid > top:
-                continue
-            done = complete_attempt(spark, f"{root.rstrip('/')}/compact={cid:012d}")
-            if done is not None:
-                paths.append(done)
-                floor = cid + 1
-                break
-    for name in names:
-        if not name.startswith("batch="):
-            continue
-        bid = int(name.split("=", 1)[1])
-        if (top is not None and bid > top) or (floor is not None and bid < floor):
+def _span(name: str) -> tuple[int, int] | None:
+    """First and last batch of a folder, or None if it holds no batches."""
+    kind, _, ids = name.partition("=")
+    if kind not in ("batch", "compact"):
+        return None
+    first, _, last = ids.partition("-")
+    return int(first), int(last or first)
+
+
+def batch_paths(spark: SparkSession, root: str, upto: int | None = None, since: int = 0) -> list[str]:
+    """The fewest folders that hold the completed batches with ``since`` <= id <= ``upto``."""
+    root = root.rstrip("/")
+    spans = [(span, name) for name in list_children(spark, root) if (span := _span(name)) is not None]
+    paths, following = [], since
+    for (first, last), name in sorted(spans, key=lambda found: (found[0][0], -found[0][1])):
+        if first < following or (upto is not None and last > upto):
             continue
-        done = complete_attempt(spark, f"{root.rstrip('/')}/{name}")
+        done = complete_attempt(spark, f"{root}/{name}")
         if done is not None:
             paths.append(done)
+            following = last + 1
+    return paths
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+                 upto: int | None = None, since: int = 0) -> DataFrame:
+    """Rows of the completed batches with ``since`` <= id <= ``upto``."""
+    paths = batch_paths(spark, root, upto, since)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def compact(spark: SparkSession, root: str, schema: T.StructType, upto: int) -> None:
-    """Store all rows of batches <= ``upto`` as one table, so later reads skip those batches."""
-    rows = read_batches(spark, root, schema, upto=upto)
-    store_once(spark, f"{root.rstrip('/')}/compact={upto:012d}", lambda: rows, schema)
+def compact(spark: SparkSession, root: str, schema: T.StructType, batch_id: int, every: int) -> None:
+    """Store the latest ``every`` batches together if ``batch_id`` completes them, and so on per level."""
+    if every < 2:
+        raise ValueError(f"a compaction takes 2 batches or more, not {every}")
+    span = every
+    while (batch_id + 1) % span == 0:
+        first = batch_id + 1 - span
+        rows = read_batches(spark, root, schema, batch_id, first)
+        store_once(spark, f"{root.rstrip('/')}/compact={first:012d}-{batch_id:012d}", lambda: rows, schema)
+        span *= every

@@ -5,8 +5,8 @@ processes what has landed and stops, otherwise the stream polls every 30
 seconds. ``*_result`` functions read the current result from the output
 folder. Daily reports and tracked logs are refreshed per batch with the
 incremental upsert of ``chainpulse.plans.incremental``; the sentiment series
-and result pages keep one row per key in Spark's state store; the quarantine
-is a stateless stream into a Parquet sink.
+keeps one row per day in Spark's state store; result pages and the quarantine
+are stateless streams into Parquet sinks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from chainpulse.functions.payload import payload, raffle_key
 from chainpulse.functions.time import epoch_text_to_timestamp, integer_text
 from chainpulse.operators import contracts as C
 from chainpulse.operators.quarantine import event_log_rejects
+from chainpulse.operators.sizing import temporary_tables
 from chainpulse.plans import incremental as INC
 from chainpulse.sources import index_feed as IF
 from chainpulse.sources import pages as PG
@@ -53,17 +54,16 @@ def start_report_stream(spark: SparkSession, report: INC.Report, landing: dict[s
 
     Every batch stores its raw rows per table (bronze) and then upserts the
     report days those rows change, as one incremental refresh run. Every
-    ``compact_every`` batches the bronze history is compacted into one table.
+    ``compact_every`` batches their rows are stored together.
     """
     tables = REPORT_TABLES[report.name]
     store = INC.UpsertStore(spark, f"{out_root}/table", report.schema)
     price_table = prices if prices is not None else spark.createDataFrame([], TABLE_SCHEMAS["token_prices"])
 
-    def rows(t: str, upto: int | None = None, below: int | None = None,
-             since: int | None = None) -> DataFrame:
+    def rows(t: str, upto: int, since: int = 0) -> DataFrame:
         if t not in tables:
             return spark.createDataFrame([], TABLE_SCHEMAS[t])
-        return read_batches(spark, f"{out_root}/bronze/{t}", TABLE_SCHEMAS[t], upto, below, since)
+        return read_batches(spark, f"{out_root}/bronze/{t}", TABLE_SCHEMAS[t], upto, since)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         last = store.last_run()
@@ -82,9 +82,8 @@ def start_report_stream(spark: SparkSession, report: INC.Report, landing: dict[s
             first=last is None,
         )
         INC.apply_run(store, report, cfg, seen, batch_id + 1, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            for t in tables:
-                compact(spark, f"{out_root}/bronze/{t}", TABLE_SCHEMAS[t], batch_id)
+        for t in tables:
+            compact(spark, f"{out_root}/bronze/{t}", TABLE_SCHEMAS[t], batch_id, compact_every)
 
     stream = merged_stream(spark, {t: landing[t] for t in tables})
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
@@ -96,6 +95,9 @@ def report_result(spark: SparkSession, report: INC.Report, out_root: str) -> Dat
 
 # ----------------------------------------------------------------- tracked logs
 
+TRACKED_LOGS_SCHEMA = T.StructType(TABLE_SCHEMAS["event_logs"].fields + [T.StructField("raffle_id", T.StringType())])
+
+
 def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root: str, checkpoint: str,
                               cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True,
                               compact_every: int = 50) -> StreamingQuery:
@@ -106,8 +108,8 @@ def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root:
     every log is emitted once, also when it landed before its contract was
     discovered. The known contracts are stored per batch, so a batch looks for
     role events only in its own rows and reads earlier batches only when it
-    discovers a contract. The raw rows are compacted every ``compact_every``
-    batches.
+    discovers a contract. Raw and emitted rows of every ``compact_every``
+    batches are stored together.
     """
     bronze = f"{out_root}/bronze/event_logs"
     known_root = f"{out_root}/contracts"
@@ -126,26 +128,25 @@ def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root:
         now = store_batch(spark, known_root, batch_id, before.unionByName(found).groupBy("contract_address").agg(
             F.min("first_marker_ts").alias("first_marker_ts")))
         newly = now.join(before, "contract_address", "left_anti")
-        emitted = C.logs_of_contracts(new, now, cfg)
-        if newly.limit(1).count() > 0:
-            old = read_batches(spark, bronze, schema, below=batch_id)
-            emitted = emitted.unionByName(C.logs_of_contracts(old, newly, cfg))
-        out = emitted.select(*C.LOG_COLUMNS).withColumn(
-            "raffle_id",
-            raffle_key(F.col("contract_address"), payload(F.col("decoded_log")).getField("raffleId")),
-        )
-        store_batch(spark, f"{out_root}/out", batch_id, out)
-        if (batch_id + 1) % compact_every == 0:
-            compact(spark, bronze, schema, batch_id)
+        with temporary_tables(spark):
+            emitted = C.logs_of_contracts(new, now, cfg)
+            if not newly.isEmpty():
+                old = read_batches(spark, bronze, schema, upto=batch_id - 1)
+                emitted = emitted.unionByName(C.logs_of_contracts(old, newly, cfg))
+            out = emitted.select(*C.LOG_COLUMNS).withColumn(
+                "raffle_id",
+                raffle_key(F.col("contract_address"), payload(F.col("decoded_log")).getField("raffleId")),
+            )
+            store_batch(spark, f"{out_root}/out", batch_id, out)
+        compact(spark, bronze, schema, batch_id, compact_every)
+        compact(spark, f"{out_root}/out", TRACKED_LOGS_SCHEMA, batch_id, compact_every)
 
     stream = landing_stream(spark, landing_logs, "event_logs")
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def tracked_logs_result(spark: SparkSession, out_root: str) -> DataFrame:
-    base = TABLE_SCHEMAS["event_logs"]
-    schema = T.StructType(base.fields + [T.StructField("raffle_id", T.StringType())])
-    return read_batches(spark, f"{out_root}/out", schema)
+    return read_batches(spark, f"{out_root}/out", TRACKED_LOGS_SCHEMA)
 
 
 # ----------------------------------------------------------------- quarantine
@@ -213,19 +214,15 @@ def sentiment_result(spark: SparkSession, out_root: str, n: int = 30) -> DataFra
     return settled.orderBy(F.col("timestamp").desc()).limit(n).select("timestamp", "value")
 
 
-PAGE_SCHEMA = "query_id string, page_number int, records string"
-
+# ----------------------------------------------------------------- result pages
 
 def start_pages_stream(spark: SparkSession, landing_pages: str, kind: str, out_root: str,
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the latest copy of every landed page of one kind in the state store."""
+    """Append every landed page of one kind; ``pages_result`` picks the latest copy of each."""
     pages = landing_stream(spark, landing_pages, "result_pages").where(F.col("query_kind") == F.lit(kind))
-    latest = pages.groupBy("query_id", "page_number").agg(
-        F.max_by("records", F.struct("fetched_at", "records")).alias("records")
-    )
-    writer = latest.writeStream.outputMode("complete").foreachBatch(_store_complete(spark, out_root))
+    writer = pages.writeStream.format("parquet").option("path", f"{out_root}/out").outputMode("append")
     return _start(writer, checkpoint, available_now)
 
 
 def pages_result(spark: SparkSession, out_root: str, kind: str) -> DataFrame:
-    return PG.parse_pages(_latest_batch(spark, f"{out_root}/out", PAGE_SCHEMA), kind)
+    return PG.ingest_pages(spark.read.schema(TABLE_SCHEMAS["result_pages"]).parquet(f"{out_root}/out"), kind)
