@@ -52,7 +52,7 @@ class WordEncoder(dict):
     afresh, so a worker's memory does not grow with the corpus.
     """
 
-    def __init__(self, vocabulary: str, measure: Callable[[list[int]], Any], words: int = 1_500_000):
+    def __init__(self, vocabulary: str, measure: Callable[[list[int]], Any], words: int = 300_000):
         super().__init__()
         from tokenizers import Tokenizer
 
