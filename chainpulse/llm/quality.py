@@ -2,9 +2,10 @@
 
 Each document is a vector of transformed statistics. For every language and
 source, the minimum covariance determinant estimates where ordinary documents
-lie: it looks for the share of documents with the tightest scatter, so junk
-cannot pull the estimate towards itself. Documents too far from it, by
-Mahalanobis distance, are rejected.
+lie: it looks for the half of the documents with the tightest scatter, so junk
+cannot pull the estimate towards itself as long as it is the smaller part. The
+search starts from several places, as from a single one it can end in the junk.
+Documents too far from the estimate, by Mahalanobis distance, are rejected.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from chainpulse.operators.sizing import materialize
 WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
+STARTS = 8
 REFINEMENTS = 3
 # Distances are squared. Four normal statistics would reach 40 once in ten million
 # documents; real ones have heavier tails, and a short text varies more than a long one.
@@ -31,6 +33,7 @@ FEATURES = ("word_length", "symbols", "repeats", "dup_lines")
 # documents all agree does not reject the first that differs slightly.
 _FLOOR = {"word_length": 0.05, "symbols": 0.05, "repeats": 0.12, "dup_lines": 0.12}
 _GROUP = ("lang", "source")
+_SEARCH = (*_GROUP, "start")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -87,11 +90,11 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Attach a group's row to each of its documents; a missing language or source is a value of its own."""
-    named = groups.withColumnsRenamed({name: f"of_{name}" for name in _GROUP})
-    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in _GROUP]
-    return rows.join(named, reduce(Column.__and__, same)).drop(*(f"of_{name}" for name in _GROUP))
+def _with_group(rows: DataFrame, groups: DataFrame, keys: tuple[str, ...] = _GROUP) -> DataFrame:
+    """Attach a group's rows to each of its documents; a missing language or source is a value of its own."""
+    named = groups.withColumnsRenamed({name: f"of_{name}" for name in keys})
+    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in keys]
+    return rows.join(named, reduce(Column.__and__, same)).drop(*(f"of_{name}" for name in keys))
 
 
 def _squared_distance() -> Column:
@@ -102,20 +105,23 @@ def _squared_distance() -> Column:
     return reduce(Column.__add__, [part * part for part in parts])
 
 
-def _start(rows: DataFrame) -> DataFrame:
-    """Medians and quartile ranges, as first centre and scatter of each group."""
-    quartiles = rows.groupBy(*_GROUP).agg(
-        *(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(x) for x in FEATURES))
+def _starts(rows: DataFrame) -> DataFrame:
+    """First centres of each group, with its quartile ranges as scatter: the medians, and documents drawn by a hash."""
+    found = rows.groupBy(*_GROUP).agg(
+        *(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(x) for x in FEATURES),
+        *(F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("drawn"), *FEATURES)).alias(f"start_{k}") for k in range(1, STARTS)))
+    centres = [F.struct(F.lit(0).alias("start"), *(F.col(x)[1].alias(f"mean_{x}") for x in FEATURES))] + [
+        F.struct(F.lit(k).alias("start"), *(F.col(f"start_{k}")[x].alias(f"mean_{x}") for x in FEATURES)) for k in range(1, STARTS)]
     weights = [
         (1 / F.greatest(F.lit(_FLOOR[x]), 0.7413 * (F.col(x)[2] - F.col(x)[0])) if i == j else F.lit(0.0)).alias(f"w_{i}_{j}")
         for i, x in enumerate(FEATURES) for j in range(i + 1)]
-    return quartiles.select(*_GROUP, *(F.col(x)[1].alias(f"mean_{x}") for x in FEATURES), *weights)
+    return found.select(*_GROUP, *weights, F.inline(F.array(*centres)))
 
 
 def _estimate(core: DataFrame) -> DataFrame:
-    """Mean and inverse Cholesky factor of the scatter of each group's core."""
+    """Mean, inverse Cholesky factor and log-determinant of the scatter of each core, one per group and start."""
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
-    found = core.groupBy(*_GROUP).agg(
+    found = core.groupBy(*_SEARCH).agg(
         *(F.avg(x).alias(f"mean_{x}") for x in FEATURES),
         *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}_{j}") for i, j in pairs))
     # Each step is a level of its own, as it uses the columns before it often.
@@ -130,7 +136,16 @@ def _estimate(core: DataFrame) -> DataFrame:
             rest = [F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}") for k in range(j, i)]
             value = reduce(Column.__sub__, rest, F.lit(1.0 if i == j else 0.0))
             found = found.withColumn(f"w_{i}_{j}", value / F.col(f"l_{i}_{i}"))
-    return found.select(*_GROUP, *(f"mean_{x}" for x in FEATURES), *(f"w_{i}_{j}" for i, j in pairs))
+    determinant = reduce(Column.__add__, [2 * F.log(f"l_{i}_{i}") for i in range(len(FEATURES))])
+    return found.select(
+        *_SEARCH, *(f"mean_{x}" for x in FEATURES), *(f"w_{i}_{j}" for i, j in pairs), determinant.alias("determinant"))
+
+
+def _tightest(estimates: DataFrame) -> DataFrame:
+    """Of each group's estimates, the one with the smallest determinant."""
+    values = [name for name in estimates.columns if name not in (*_SEARCH, "determinant")]
+    best = estimates.groupBy(*_GROUP).agg(F.min(F.struct("determinant", "start", *values)).alias("best"))
+    return best.select(*_GROUP, *(f"best.{name}" for name in values))
 
 
 def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -149,12 +164,13 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = materialize(text_statistics(docs).withColumn("base_failed", base_failed).withColumns(_features()))
-    passed = rows.filter(~F.col("base_failed")).select(*_GROUP, *FEATURES)
-    groups = materialize(_start(passed))
+    passed = rows.filter(~F.col("base_failed")).select("doc_id", *_GROUP, *FEATURES)
+    searches = materialize(_starts(passed))
     for _ in range(REFINEMENTS):
-        measured = _with_group(passed, groups).withColumn("distance", _squared_distance()).select(*_GROUP, *FEATURES, "distance")
-        cut = measured.groupBy(*_GROUP).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
-        groups = materialize(_estimate(_with_group(measured, materialize(cut)).filter("distance <= cut")))
+        measured = _with_group(passed, searches).withColumn("distance", _squared_distance()).select(*_SEARCH, *FEATURES, "distance")
+        cut = measured.groupBy(*_SEARCH).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
+        searches = materialize(_estimate(_with_group(measured, materialize(cut), _SEARCH).filter("distance <= cut")))
+    groups = materialize(_tightest(searches))
     typical = _with_group(passed, groups).groupBy(*_GROUP).agg(F.percentile_approx(_squared_distance(), 0.5, 1000).alias("typical"))
     scaled = materialize(_with_group(groups, typical))
     distance = _squared_distance() / F.greatest(F.lit(1.0), F.col("typical") / _CHI2_MEDIAN)

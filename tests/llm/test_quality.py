@@ -47,3 +47,11 @@ def test_verdicts(spark):
     assert not any(kept[i]["kept"] or kept[i]["base_failed"] for i in range(300, 360)), "a sixth of junk doesn't hide itself"
     assert all(kept[i]["base_failed"] and not kept[i]["kept"] for i in range(360, 363))
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_junk_of_two_fifths_is_rejected(spark):
+    clean = [prose(i, 60 + i) for i in range(180)]
+    # Made-up junk: every word is followed by symbols.
+    junk = [re.sub(r"(\w+)", r"\1$$$%%%", prose(1000 + i)) for i in range(120)]
+    kept = {row["doc_id"] for row in judge_quality(documents(spark, clean + junk)).filter("kept").collect()}
+    assert kept == set(range(180))
