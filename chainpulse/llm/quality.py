@@ -10,6 +10,7 @@ Documents too far from the estimate, by Mahalanobis distance, are rejected.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +24,27 @@ MAX_REPEATED_PERCENT = 50
 CORE_SHARE = 0.5
 STARTS = 8
 REFINEMENTS = 3
-# Distances are squared. Four normal statistics would reach 40 once in ten million
-# documents; real ones have heavier tails, and a short text varies more than a long one.
-MAX_DISTANCE = 60.0
+# How often four normal statistics would lie beyond the cut. It is that seldom because
+# real ones have heavier tails, and a short text varies more than a long one.
+TAIL = 1e-16
 _CHI2_MEDIAN = 3.357  # of four degrees of freedom
 
+
+def _chi2_cut(tail: float) -> float:
+    """The value that chi-squared with four degrees of freedom exceeds with probability ``tail``."""
+    half = -math.log(tail)
+    for _ in range(50):  # the tail is exp(-half) * (1 + half)
+        half = math.log((1 + half) / tail)
+    return 2 * half
+
+
+MAX_DISTANCE = _chi2_cut(TAIL)  # squared
+
 FEATURES = ("word_length", "symbols", "repeats", "dup_lines")
 # Scatter that a group is always granted, per statistic, so that a group whose
-# documents all agree does not reject the first that differs slightly.
-_FLOOR = {"word_length": 0.05, "symbols": 0.05, "repeats": 0.12, "dup_lines": 0.12}
+# documents all agree does not reject the first that differs slightly. For symbols,
+# ordinary texts have next to none: one in a hundred characters is still near, one in ten is far.
+_FLOOR = {"word_length": 0.05, "symbols": 0.02, "repeats": 0.12, "dup_lines": 0.12}
 _GROUP = ("lang", "source")
 _SEARCH = (*_GROUP, "start")
 

@@ -55,3 +55,14 @@ def test_junk_of_two_fifths_is_rejected(spark):
     junk = [re.sub(r"(\w+)", r"\1$$$%%%", prose(1000 + i)) for i in range(120)]
     kept = {row["doc_id"] for row in judge_quality(documents(spark, clean + junk)).filter("kept").collect()}
     assert kept == set(range(180))
+
+
+def test_fragments_go_and_clean_texts_stay(spark, data_root):
+    folder = data_root / "sf0.01"
+    labels = spark.read.parquet(str(folder / "labels.parquet")).select("doc_id", "quality")
+    judged = judge_quality(spark.read.parquet(str(folder / "documents.parquet"))).filter("NOT base_failed").join(labels, "doc_id")
+    rows = judged.select("quality", "kept", (judged["n_symbols"] > 0.05 * judged["word_chars"]).alias("symbols")).collect()
+    junk = [row["kept"] for row in rows if row["quality"] == 0 and row["symbols"]]
+    clean = [row["kept"] for row in rows if row["quality"] == 1]
+    assert len(junk) > 20 and not any(junk)
+    assert len(clean) > 300 and all(clean)
