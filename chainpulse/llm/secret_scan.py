@@ -33,10 +33,13 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 
 # Alphabets by size, smallest first: the first that holds a run is its encoding.
+# With each, how many of its characters are of each class.
 _ENCODINGS = (
-    ("hex", 16, re.compile(r"[0-9a-f]+|[0-9A-F]+")),
-    ("base32", 32, re.compile(r"[A-Z2-7]+=*")),
-    ("base64", 64, re.compile(r"[A-Za-z0-9+/_-]+=*")),
+    ((10, 6), re.compile(r"[0-9a-f]+|[0-9A-F]+")),
+    ((6, 26), re.compile(r"[A-Z2-7]+|[a-z2-7]+")),
+    ((10, 26), re.compile(r"[0-9a-z]+|[0-9A-Z]+")),
+    ((10, 26, 26), re.compile(r"[A-Za-z0-9]+")),
+    ((10, 26, 26, 2), re.compile(r"[A-Za-z0-9+/_-]+")),
 )
 # Of ordinary writing: the sum of squared and of cubed letter shares, and how
 # often neighbours differ in class. Languages in Latin script lie close together.
@@ -77,7 +80,8 @@ def _class(char: str) -> int:
 def looks_random(run: str) -> tuple[bool, float]:
     """Whether ``run`` passes the tests of chance, and how likely writing looks so random."""
     run = run.rstrip("=")
-    size = next(size for _, size, alphabet in _ENCODINGS if alphabet.fullmatch(run))
+    of_class = next(of_class for of_class, alphabet in _ENCODINGS if alphabet.fullmatch(run))
+    size = sum(of_class)
     n = len(run)
     squares = sum(count * count for count in Counter(run).values())
     uneven = size / n * squares - n
@@ -85,8 +89,7 @@ def looks_random(run: str) -> tuple[bool, float]:
 
     classes = [_class(char) for char in run]
     changes = sum(a != b for a, b in zip(classes, classes[1:]))
-    shares = (10 / 16, 6 / 16) if size == 16 else (6 / 32, 26 / 32) if size == 32 else (10 / 64, 26 / 64, 26 / 64, 2 / 64)
-    rate = 1 - sum(x * x for x in shares)
+    rate = 1 - sum((count / size) ** 2 for count in of_class)
     runs_p = 2 * _normal_tail(abs(changes - rate * (n - 1)) / math.sqrt((n - 1) * rate * (1 - rate)))
 
     codes = [ord(char) for char in run]

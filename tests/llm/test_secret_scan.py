@@ -2,8 +2,11 @@ import hashlib
 import random
 import re
 import string
+from collections import Counter
 
-from chainpulse.llm.secret_scan import base_spans, find_secrets, looks_random
+import pytest
+
+from chainpulse.llm.secret_scan import BANDS, base_spans, find_secrets, looks_random
 from tests.llm.rows import documents, odd_texts, prose
 
 # Made-up secrets, drawn at random for the tests.
@@ -11,6 +14,7 @@ DRAW = random.Random(7)
 MIXED = ["".join(DRAW.choices(string.ascii_letters + string.digits, k=32)) for _ in range(30)]
 HEXADECIMAL = ["".join(DRAW.choices("0123456789abcdef", k=40)) for _ in range(5)]
 KEY_ID = "AKIA" + "".join(DRAW.choices(string.ascii_uppercase + string.digits, k=16))
+KEY_ALPHABETS = [string.digits + letters for letters in (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters)]
 
 
 def slow_spans(text):
@@ -34,6 +38,22 @@ def test_randomness():
         assert not chance or p > 0.01
 
 
+@pytest.mark.parametrize("alphabet", [*KEY_ALPHABETS, "234567" + string.ascii_lowercase])
+@pytest.mark.parametrize("length", [*BANDS, 300])
+def test_random_keys_pass_the_tests_of_chance(alphabet, length):
+    draw = random.Random(length)
+    assert sum(looks_random("".join(draw.choices(alphabet, k=length)))[0] for _ in range(400)) >= 380
+
+
+def test_random_keys_of_every_length_reach_the_spans(spark):
+    draw = random.Random(11)
+    keys = [(a, n, "".join(draw.choices(a, k=n))) for a in KEY_ALPHABETS for n in BANDS for _ in range(20)]
+    texts = [f"{prose(i, 20)} {key} end" for i, (_, _, key) in enumerate(keys)]
+    found = {row["doc_id"] for row in find_secrets(documents(spark, texts)).filter("spans LIKE '%random%'").collect()}
+    counts = Counter(keys[i][:2] for i in found)
+    assert all(counts[a, n] >= 17 for a in KEY_ALPHABETS for n in BANDS)
+
+
 def test_spans(spark):
     texts = odd_texts() + [prose(i) for i in range(40)] + [f"{prose(i, 20)} {s} end" for i, s in enumerate(MIXED)]
     texts += [f"Wort{'verbindungs' * 3}teil", f"token: {MIXED[0]} and {HEXADECIMAL[3]}"]
