@@ -3,7 +3,8 @@
 Numbers, units and names become placeholders of their type. What is left of a
 text is its template, and documents are matched with items by windows of it. A
 match counts only if the slots agree: wherever the item repeats a value, the
-document repeats one as well.
+document repeats one as well. Neighbouring names are one value, and words may
+have been added or dropped between the windows.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from chainpulse.operators.sizing import materialize, materialize_small
 
 WINDOW_WORDS = 5
 MIN_COVERED = 0.5
+MAX_DRIFT = 8  # words added or dropped inside an item, at least so many are followed
 # Placeholders start with a character that no text keeps.
 _NUMBER, _UNIT, _NAME = "\x01number", "\x01unit", "\x01name"
+_JOINT = "\x02"  # between the words of a name
+_NAME_END = "(?=[\\s.,;:!?)'’]|$)"
 _BLANKS = " \t\n\x0b\f\r"
 _MARKS = ".,;:!?()[]{}\"'«»„“”’"
 
@@ -36,7 +40,9 @@ def _words(text: Column) -> Column:
 
 
 def _text() -> Column:
-    return F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit("\x01"), F.lit(" "))
+    """The text, with neighbouring names joined to one word."""
+    text = F.replace(F.coalesce(F.col("text"), F.lit("")), F.lit("\x01"), F.lit(" "))
+    return F.regexp_replace(text, f" (?=\\p{{Lu}}\\p{{Ll}}+{_NAME_END})(?<=[\\p{{Ll}}\\d,;] \\p{{Lu}}\\p{{Ll}}{{1,30}} )", _JOINT)
 
 
 def _template() -> Column:
@@ -46,7 +52,7 @@ def _template() -> Column:
     character that is rarest, and look back from there.
     """
     marked = F.regexp_replace(_text(), f"(\\d\\s)(?:{'|'.join(UNITS)})(?=[\\s.,;:!?)]|$)", f"$1{_UNIT}")
-    marked = F.regexp_replace(marked, "\\p{Lu}(?<=[\\p{Ll}\\d,;] .)\\p{Ll}+(?=[\\s.,;:!?)'’]|$)", _NAME)
+    marked = F.regexp_replace(marked, f"\\p{{Lu}}(?<=[\\p{{Ll}}\\d,;] .)\\p{{Ll}}+(?:{_JOINT}\\p{{Lu}}\\p{{Ll}}+)*{_NAME_END}", _NAME)
     return F.lower(F.regexp_replace(marked, "[+-]?\\d+(?:[.,:/-]\\d+)*", _NUMBER))
 
 
@@ -84,8 +90,9 @@ def find_benchmark_leaks(
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``. An
     item is in a document if at least ``min_covered`` of its windows are there
-    in one place, and the values of the slots in them map to the document's one to
-    one. So a document may also hold an item's beginning or end alone.
+    in one place, and equal values of the slots in them are equal in the document
+    too. So a document may also hold an item's beginning or end alone, or have
+    up to ``MAX_DRIFT`` words more or fewer inside it.
 
     Returns one row per document and item found: ``doc_id``, ``item_id``,
     ``covered`` (share of the item's windows) and ``changed`` (whether a value
@@ -99,27 +106,42 @@ def find_benchmark_leaks(
         .select("item_id", F.col("place").alias("item_place"), "hash"))
     totals = wanted.groupBy("item_id").agg(F.count("*").alias("windows"))
     met = _windows(docs.filter("doc_id IS NOT NULL"), "doc_id", size).join(materialize_small(wanted, store=False), "hash")
-    # Windows of one passage share the distance between the two places.
-    passages = materialize(
-        met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.collect_set("item_place").alias("met"))
-        .join(totals, "item_id").filter(F.size("met") >= min_covered * F.col("windows"))
-        .select("doc_id", "item_id", "shift", "met", (F.size("met") / F.col("windows")).alias("covered")))
+    # Windows of one passage share the distance between the two places, up to the words
+    # added or dropped between them. Ranges of distances overlap by half, so that one holds them all.
+    shift = F.col("place") - F.col("item_place")
+    band = F.floor(shift / MAX_DRIFT)
+    near = (
+        met.select("doc_id", "item_id", F.struct(shift.alias("shift"), "item_place").alias("window"), F.explode(F.array(band, band - 1)).alias("band"))
+        .groupBy("doc_id", "item_id", "band").agg(F.collect_set("window").alias("met"))
+        .join(totals, "item_id").filter(F.size(F.array_distinct("met.item_place")) >= min_covered * F.col("windows")))
+    # The distance that most windows share comes first, as a phrase can be there twice. Each
+    # distance that has enough windows is also tried alone.
+    ranked = near.select("doc_id", "item_id", "windows", F.expr("""
+        array_sort(transform(met, m -> struct(-size(filter(met, o -> o.shift = m.shift)) AS rank, m.shift AS shift, m.item_place AS item_place)))
+    """).alias("met"))
+    tried = ranked.select("doc_id", "item_id", "windows", F.explode(F.array_distinct(F.concat(F.array("met"), F.expr(f"""
+        filter(transform(array_distinct(met.shift), s -> filter(met, m -> m.shift = s)), alone -> size(alone) >= {min_covered} * windows)
+    """)))).alias("met"))
+    passages = materialize(tried.select(
+        "doc_id", "item_id", "met", (F.size(F.array_distinct("met.item_place")) / F.col("windows")).alias("covered"),
+        F.greatest(F.array_min("met.shift"), F.lit(0)).alias("first"), F.array_max("met.shift").alias("last")).distinct())
 
     def slots(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(f"{name}_id", F.transform(_words(_text()), _plain).alias(name), _words(_template()).alias(f"{name}_template"))
 
     found = materialize(docs.select("doc_id", "text").join(passages, "doc_id").join(
         slots(items, "item"), "item_id").select(
-        "doc_id", "item_id", "covered", "met", F.least("shift", F.lit(0)).alias("cut"), "item", "item_template",
-        F.slice(F.transform(_words(_text()), _plain), F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item")).alias("here")))
+        "doc_id", "item_id", "covered", "met", "first", "item", "item_template",
+        F.slice(F.transform(_words(_text()), _plain), F.col("first") + 1,
+                F.size("item") + F.greatest(F.col("last") - F.col("first"), F.lit(0))).alias("here")))
     # Slots outside the windows that were met may hold anything.
     pairs = found.select("doc_id", "item_id", "covered", F.expr(f"""
-        filter(transform(item, (w, i) -> struct(w AS theirs, get(here, i + cut) AS ours, get(item_template, i) AS slot,
-                                                exists(met, p -> i BETWEEN p AND p + {size - 1}) AS inside)),
-               x -> x.inside AND contains(x.slot, '\x01') AND x.ours IS NOT NULL)
+        filter(transform(item, (w, i) -> struct(
+                   w AS theirs, get(item_template, i) AS slot,
+                   get(here, i - first + get(filter(met, m -> i BETWEEN m.item_place AND m.item_place + {size - 1}), 0).shift) AS ours)),
+               x -> contains(x.slot, '\x01') AND x.ours IS NOT NULL)
     """).alias("pairs"))
     distinct = [F.size(F.array_distinct(F.transform("pairs", part))) for part in (
-        lambda x: F.struct(x["theirs"], x["ours"]), lambda x: x["theirs"], lambda x: x["ours"])]
-    return pairs.filter((distinct[0] == distinct[1]) & (distinct[0] == distinct[2])).groupBy("doc_id", "item_id").agg(
+        lambda x: F.struct(x["theirs"], x["ours"]), lambda x: x["theirs"])]
+    return pairs.filter(distinct[0] == distinct[1]).groupBy("doc_id", "item_id").agg(
         F.max("covered").alias("covered"), F.min(F.exists("pairs", lambda x: x["theirs"] != x["ours"])).alias("changed"))

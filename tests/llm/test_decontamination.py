@@ -28,6 +28,16 @@ def test_parts_of_changed_items(spark):
     assert all(0.5 <= r["covered"] < 1 for r in rows)
 
 
+def test_longer_names_moved_words_and_equal_values(spark):
+    item = ("every morning the baker counts 3 trays of bread and 5 trays of cake before his neighbour Bob "
+            "carries all of them over the old bridge to the market on the other side")
+    texts = [item.replace("Bob", "Mary Ann"), item.replace("his neighbour", "his very kind neighbour"), item.replace("before his", "before"),
+             item.replace("3", "4").replace("5", "4")]
+    texts = [f"{prose(i, 30)} {text} {prose(i + 50, 30)}" for i, text in enumerate(texts)]
+    rows = find_benchmark_leaks(documents(spark, texts), items(spark, [item])).collect()
+    assert {r["doc_id"]: r["changed"] for r in rows} == {0: True, 1: False, 2: False, 3: True}
+
+
 def test_planted_items_are_found_and_nothing_else(spark):
     benchmark = [prose(500 + i, 15 + i) for i in range(20)]
     texts = [prose(i, 200) + (" " + benchmark[i % 20] + " " + prose(i + 300, 30) if i % 3 == 0 else "") for i in range(90)]
