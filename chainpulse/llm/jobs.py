@@ -6,10 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainpulse.llm.alignment import align_tokens
 from chainpulse.llm.decontamination import find_benchmark_leaks
 from chainpulse.llm.extraction import extract_main_text
 from chainpulse.llm.mixing import mix_sources
+from chainpulse.llm.pieces import default_model_path, piece_digests
 from chainpulse.llm.quality import judge_quality
+from chainpulse.llm.ranking import rank_documents
 from chainpulse.llm.scoring import score_documents
 from chainpulse.llm.secret_scan import find_secrets
 from chainpulse.llm.sequences import read_documents, write_sequences
@@ -87,3 +90,21 @@ def document_sequences(
         _table(spark, source_dir, "documents"), vocabulary_path or default_vocabulary_path(),
         out_dir or f"{_new_dir(spark)}/sequences")
     return read_documents(files)
+
+
+def document_alignment(
+    spark: SparkSession, source_dir: str, vocabulary_path: str | None = None, model_path: str | None = None,
+) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return align_tokens(
+        _table(spark, source_dir, "documents"), vocabulary_path or default_vocabulary_path(), model_path or default_model_path())
+
+
+def document_pieces(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return piece_digests(_table(spark, source_dir, "documents"), model_path or default_model_path())
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their words."""
+    return rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

@@ -44,15 +44,30 @@ def as_uint32(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def byte_characters() -> dict[int, str]:
+    """The character that a byte-level vocabulary writes for each byte.
+
+    Printable bytes are written as themselves, the others as the characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+_BYTE_CHARACTERS = byte_characters()
+
+
 class WordEncoder(dict):
     """Maps a word to ``measure(ids)`` of the word with a blank before it.
 
     ``measure`` gives a number or bytes, which add up over the pieces of a text.
     ``words`` bounds how many words are remembered; beyond it the memory starts
-    afresh, so a worker's memory does not grow with the corpus.
+    afresh, so a worker's memory does not grow with the corpus. With
+    ``plain_text`` the names of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, vocabulary: str, measure: Callable[[list[int]], Any], words: int = 300_000):
+    def __init__(self, vocabulary: str, measure: Callable[[list[int]], Any], words: int = 300_000,
+                 plain_text: bool = False):
         super().__init__()
         from tokenizers import Tokenizer
 
@@ -60,6 +75,8 @@ class WordEncoder(dict):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_text
+        self._model = self._tokenizer.model
         self._measure = measure
         self._words = words
         self._without_blank: dict[str, Any] = {}
@@ -67,6 +84,11 @@ class WordEncoder(dict):
     def whole(self, text: str) -> Any:
         return self._measure(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _letters(self, word: str) -> Any:
+        """The measure of a blank and letters, which no vocabulary of this kind splits before merging."""
+        written = (" " + word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return self._measure([token.id for token in self._model.tokenize(written)])
+
     def _piece(self, text: str) -> Any:
         """The measure of marks, or of a word that starts a line: no blank comes before them."""
         if text not in self._without_blank:
@@ -87,7 +109,7 @@ class WordEncoder(dict):
         if letters != word and letters.isalpha():
             found = self[letters] + self._piece(word[len(letters):])
         else:
-            found = self.whole(" " + word)
+            found = self._letters(word) if word.isalpha() else self.whole(" " + word)
         if len(self) >= self._words:
             self.clear()
         self[word] = found
@@ -102,6 +124,8 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(vocabulary: str, measure: Callable[[list[int]], Any]) -> WordEncoder:
+def shared_encoder(
+    vocabulary: str, measure: Callable[[list[int]], Any], plain_text: bool = False, words: int = 300_000,
+) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
-    return WordEncoder(vocabulary, measure)
+    return WordEncoder(vocabulary, measure, words, plain_text)
