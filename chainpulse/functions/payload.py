@@ -13,12 +13,21 @@ from pyspark.sql import functions as F
 
 from chainpulse.functions.json_text import json_object
 
+# A field whose number has a fraction or an exponent, which parsing would spell anew.
+_SPELLED_NUMBER = r'"\s*:\s*-?\d+(?:\.\d|[eE])'
+# Everything up to such a field's colon, text by text, and the number. A match starts where
+# the last one ended, so quotes inside texts are never taken for the ends of others.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_NUMBER_FIELD = rf'\G((?:[^"]++|{_STRING})*?{_STRING}\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])'
+
 PAYLOAD_FIELDS = "role: string, sender: string, raffleId: string, buyer: string"
 
 
 def payload(decoded_log: Column | str = "decoded_log") -> Column:
     """The payload as a struct of text fields ``role, sender, raffleId, buyer``; null if unreadable."""
-    return json_object(F.col(decoded_log) if isinstance(decoded_log, str) else decoded_log, PAYLOAD_FIELDS)
+    text = F.col(decoded_log) if isinstance(decoded_log, str) else decoded_log
+    as_written = F.when(text.rlike(_SPELLED_NUMBER), F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"')).otherwise(text)
+    return json_object(as_written, PAYLOAD_FIELDS)
 
 
 def with_payload(df: DataFrame, name: str = "p") -> DataFrame:

@@ -24,10 +24,12 @@ from chainpulse.operators.distinct import estimated_distinct
 from chainpulse.operators.quarantine import event_log_rejects
 from chainpulse.operators.sizing import materialize
 from chainpulse.plans import buyers as B
+from chainpulse.plans import cash, downloads
 from chainpulse.plans import gas as G
 from chainpulse.plans import prices as P
 from chainpulse.plans import reports as R
 from chainpulse.plans import tickets as TK
+from chainpulse.plans.recorded import recorded_query_answers
 from chainpulse.sources import index_feed as IF
 from chainpulse.sources import pages as PG
 from chainpulse.sources.csv_io import read_csv_by_name, write_csv
@@ -176,6 +178,11 @@ def daily_gas_fee_once_job(spark: SparkSession, source_dir: str, cfg: AppConfig
     return G.daily_gas_fee_once(_tracked(src, cfg), src.chain_transactions, cfg)
 
 
+def daily_failed_gas_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    src = open_sources(spark, source_dir)
+    return G.daily_failed_gas(_tracked(src, cfg), src.chain_transactions, cfg)
+
+
 def daily_unique_txs_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
     src = open_sources(spark, source_dir)
     return G.daily_unique_txs(_tracked(src, cfg), src.chain_transactions, cfg)
@@ -234,6 +241,25 @@ def approx_buyers_per_contract_job(spark: SparkSession, source_dir: str, cfg: Ap
     return logs.join(buyers, "contract_address").select("contract_address", "buyers", "sale_logs")
 
 
+def buyer_retention_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    return B.buyer_retention(daily_buyer_pairs_job(spark, source_dir, cfg))
+
+
+def linked_buyers_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    src = open_sources(spark, source_dir)
+    return B.linked_buyers(_tracked(src, cfg), src.chain_transactions, cfg)
+
+
+def distinct_buyers_by_period_job(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                                  cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Different buyers per period, from daily summaries stored once for these sources."""
+    src = open_sources(spark, source_dir)
+    stamps = [table_fingerprint(spark, source_dir, name) for name in ("event_logs", "chain_transactions")]
+    folder = f"{work_dir(spark).rstrip('/')}/buyer_sketches/key={_key(src, cfg, *stamps)}"
+    sketches = _store_once(spark, folder, lambda: B.daily_buyer_sketches(_tracked(src, cfg), src.chain_transactions, cfg))
+    return B.distinct_buyers_by_period(sketches, as_date(as_of))
+
+
 # ----------------------------------------------------------------- prices and tickets
 
 def hourly_prices_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -278,6 +304,20 @@ def unpriced_sales_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DE
     return TK.unpriced_sales(_sales_tracked(src, cfg), src.token_prices, cfg)
 
 
+def _sales_keys(src: Sources, cfg: AppConfig) -> DataFrame:
+    return C.contract_keys(_contracts(src, cfg).where(F.col("role_set") == "sales"), stored=True)
+
+
+def daily_contract_cash_flow_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    src = open_sources(spark, source_dir)
+    return cash.contract_cash_flow(_sales_keys(src, cfg), src.eth_transfers, src.token_prices, cfg)
+
+
+def sale_payments_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    src = open_sources(spark, source_dir)
+    return cash.sale_payments(src.event_logs, _sales_keys(src, cfg), src.eth_transfers, src.token_prices, cfg)
+
+
 # ----------------------------------------------------------------- sentiment feed
 
 def ingest_index_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,6 +378,35 @@ def result_page_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return PG.result_page_gaps(open_sources(spark, source_dir).result_pages)
 
 
+def dashboard_from_result_pages_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    src = open_sources(spark, source_dir)
+    return downloads.downloaded_totals(src.result_pages, src.result_queries, cfg)[0]
+
+
+def _daily_totals(src: Sources, cfg: AppConfig, as_of: dt.date) -> DataFrame:
+    return R.daily_totals(daily_gas_report(src, cfg, as_of), daily_tickets_report(src, cfg, as_of), daily_buyers_report(src, cfg, as_of))
+
+
+def report_reconciliation_job(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                              cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Downloaded against own figures; our own are the snapshots of run day ``as_of``."""
+    src = open_sources(spark, source_dir)
+    return downloads.report_reconciliation(
+        src.result_pages, src.result_queries, _daily_totals(src, cfg, as_date(as_of)),
+        src.event_logs, src.chain_transactions, src.eth_transfers, src.token_prices, cfg)
+
+
+def recorded_query_answers_job(spark: SparkSession, source_dir: str, cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    src = open_sources(spark, source_dir)
+    return recorded_query_answers(
+        src.result_queries, src.event_logs, src.chain_transactions, src.eth_transfers, src.token_prices, cfg)
+
+
+def weekly_moving_means_job(spark: SparkSession, source_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                            cfg: AppConfig = DEFAULT_CONFIG) -> DataFrame:
+    return R.weekly_moving_means(_daily_totals(open_sources(spark, source_dir), cfg, as_date(as_of)))
+
+
 # ----------------------------------------------------------------- period views
 
 def _period_args(label: str, as_of: dt.date | str) -> tuple[str, dt.date]:

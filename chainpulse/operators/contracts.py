@@ -23,9 +23,7 @@ LOG_COLUMNS = (
 )
 
 
-def role_markers(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...] | None = None) -> DataFrame:
-    """Admin role logs after the start: one row per qualifying log, repeats kept."""
-    roles = cfg.activity_roles if roles is None else roles
+def _marker_rows(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...]) -> DataFrame:
     p = payload(F.col("decoded_log"))
     # Cheap text test before JSON parsing: a qualifying payload names the
     # admin sender, unless it spells it with JSON escapes (kept, to stay exact).
@@ -34,16 +32,26 @@ def role_markers(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...] | None
         logs.where(after_start("block_timestamp", cfg) & mentions_admin)
         .select(
             "tx_hash", "event_index", "block_timestamp", "contract_address", "event_name",
-            p.getField("role").alias("role"), p.getField("sender").alias("sender"),
+            p.getField("role").alias("role"), p.getField("sender").alias("sender"), "_inserted_timestamp",
         )
         .where(F.col("role").isin(*roles) & (F.col("sender") == F.lit(cfg.admin_sender)))
-        .select(
-            "tx_hash", "event_index", "block_timestamp", "contract_address", "event_name", "role",
-            (F.col("role") == F.lit(cfg.operator_role)).alias("in_sales_set"),
-        )
     )
 
 
+def role_markers(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...] | None = None) -> DataFrame:
+    """Admin role logs after the start: one row per qualifying log, repeats kept."""
+    return _marker_rows(logs, cfg, cfg.activity_roles if roles is None else roles).select(
+        "tx_hash", "event_index", "block_timestamp", "contract_address", "event_name", "role",
+        (F.col("role") == F.lit(cfg.operator_role)).alias("in_sales_set"),
+    )
+
+
+def marked_contracts(logs: DataFrame, cfg: AppConfig) -> DataFrame:
+    """Activity-set contracts and when the first role event that qualifies them landed."""
+    return _marker_rows(logs, cfg, cfg.activity_roles).groupBy("contract_address").agg(
+        F.min("_inserted_timestamp").alias("marker_landed"))
+
+
 def discovered_contracts(logs: DataFrame, cfg: AppConfig, roles: tuple[str, ...]) -> DataFrame:
     """Distinct contracts with a qualifying marker, and the time of their first one."""
     return (

@@ -40,3 +40,9 @@ def filter_period(df: DataFrame, label: str, as_of: dt.date, day_col: str = "tx_
     """Rows of ``df`` inside the period ``label`` for run day ``as_of``."""
     cutoff = period_cutoff(label, as_of)
     return df if cutoff is None else df.where(F.col(day_col) > F.lit(cutoff))
+
+
+def each_period(df: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each row once for every period that keeps it (at most six), named in ``period``."""
+    tagged = F.array(*[F.when(period_predicate(label, as_of), F.lit(label)) for label in PERIOD_LABELS])
+    return df.withColumn("period", F.explode(F.array_compact(tagged)))

@@ -101,6 +101,20 @@ def daily_gas_fee_once(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> Da
     ).withColumn("avg_fee_per_tx", fee_ratio(F.col("tot_eth_fee_once"), F.col("tot_txs_count")))
 
 
+def daily_failed_gas(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
+    """Failed transactions per day and contract, and the fees they burned.
+
+    ``failed_eth_fee`` counts a fee once; ``reported_eth_fee`` is what the gas report
+    adds for the same transactions, once per log and landed copy.
+    """
+    failed = txs.where(F.col("status") == F.lit("FAIL"))
+    per_tx = log_groups_with_fees(tracked, failed, cfg).groupBy("tx_dt", "contract_address", "tx_hash").agg(
+        F.max("fee_once").alias("fee_once"), F.sum("counted_fee").alias("counted_fee"))
+    return per_tx.groupBy("tx_dt", "contract_address").agg(
+        F.count(F.lit(1)).alias("failed_txs_count"), F.sum("fee_once").alias("failed_eth_fee"),
+        F.sum("counted_fee").alias("reported_eth_fee"))
+
+
 def daily_unique_txs(tracked: DataFrame, txs: DataFrame, cfg: AppConfig) -> DataFrame:
     """Per day: distinct transactions and their fee once, next to the report's own sums.
 

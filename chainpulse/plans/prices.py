@@ -9,7 +9,7 @@ values keeps two rows, and each of them values a sale again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainpulse.config import AppConfig
@@ -48,6 +48,23 @@ def multi_priced_hours(prices: DataFrame, cfg: AppConfig) -> DataFrame:
     )
 
 
+def latest_prices(hours: DataFrame, prices: DataFrame, cfg: AppConfig) -> DataFrame:
+    """The payment token's mean price in the latest quoted hour up to each of ``hours``.
+
+    ``hours`` has a column ``hour``. Returns ``price_hour`` and ``price``, one row per
+    different hour; the price is null before the first quote. Quotes and hours
+    are brought to one row an hour first, so the ordered pass over them is
+    bounded by the calendar.
+    """
+    quotes = prices.where(F.col("symbol") == F.lit(cfg.price_symbol)).groupBy("hour").agg(F.avg("price").alias("price"))
+    wanted = hours.select("hour").distinct().select("hour", F.lit(None).cast("double").alias("price"), F.lit(True).alias("wanted"))
+    known = quotes.withColumn("wanted", F.lit(False)).unionByName(wanted).groupBy("hour").agg(
+        F.max("price").alias("price"), F.max("wanted").alias("wanted"))
+    upto = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return known.withColumn("price", F.last("price", ignorenulls=True).over(upto)).where("wanted").select(
+        F.col("hour").alias("price_hour"), "price")
+
+
 def quoted_hours(prices: DataFrame, cfg: AppConfig) -> DataFrame:
     """Distinct hours after the start with a payment-token quote."""
     return payment_quotes(prices, cfg).select("hour").distinct()

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainpulse.operators.periods import PERIOD_LABELS, filter_period, period_predicate
+from chainpulse.operators.periods import PERIOD_LABELS, each_period, filter_period
 from chainpulse.plans.gas import RATIO
 
 
@@ -72,27 +72,19 @@ def sale_fee_daily_mean_rows(gas: DataFrame, label: str, as_of: dt.date, sale_ev
     )
 
 
-def _with_periods(df: DataFrame, as_of: dt.date) -> DataFrame:
-    """Each row once for every period that keeps it (at most six)."""
-    tagged = F.array(*[
-        F.when(period_predicate(label, as_of), F.lit(label)) for label in PERIOD_LABELS
-    ])
-    return df.withColumn("period", F.explode(F.array_compact(tagged)))
-
-
 def period_headlines(spark: SparkSession, gas: DataFrame, tickets: DataFrame, buyers: DataFrame,
                      as_of: dt.date) -> DataFrame:
     """The five headline numbers for each of the six periods on run day ``as_of``."""
     labels = spark.createDataFrame([(p,) for p in PERIOD_LABELS], "period string")
-    g = _with_periods(gas, as_of).groupBy("period").agg(
+    g = each_period(gas, as_of).groupBy("period").agg(
         F.sum("tot_txs_count").alias("total_transactions"),
         F.sum("tot_eth_fee").alias("total_gas_fee"),
     )
-    t = _with_periods(tickets, as_of).groupBy("period").agg(
+    t = each_period(tickets, as_of).groupBy("period").agg(
         F.sum("daily_eth_volume_tickets_sold").alias("total_ticket_eth"),
         F.sum("daily_usd_volume_tickets_sold").alias("total_ticket_usd"),
     )
-    b = _with_periods(buyers, as_of).groupBy("period").agg(
+    b = each_period(buyers, as_of).groupBy("period").agg(
         F.avg("num_active_users").alias("avg_daily_buyers")
     )
     zero_eth = F.lit(0).cast("decimal(38,18)")
@@ -107,3 +99,26 @@ def period_headlines(spark: SparkSession, gas: DataFrame, tickets: DataFrame, bu
             "avg_daily_buyers",
         )
     )
+
+
+MEASURES = ("tot_txs_count", "tot_eth_fee", "daily_eth_volume_tickets_sold", "daily_usd_volume_tickets_sold", "num_active_users")
+
+
+def daily_totals(gas: DataFrame, tickets: DataFrame, buyers: DataFrame) -> DataFrame:
+    """One row per day with the dashboard's five figures, null where a report lacks the day."""
+    per_day = gas.groupBy("tx_dt").agg(F.sum("tot_txs_count").alias("tot_txs_count"), F.sum("tot_eth_fee").alias("tot_eth_fee"))
+    return per_day.join(tickets, "tx_dt", "full").join(buyers, "tx_dt", "full").select("tx_dt", *MEASURES)
+
+
+def weekly_moving_means(totals: DataFrame) -> DataFrame:
+    """Means of the daily figures over the seven calendar days up to each day.
+
+    Days without activity count as zero; the first six rows average the days there are.
+    """
+    days = totals.agg(F.min("tx_dt").alias("first"), F.max("tx_dt").alias("last")).where(F.col("first").isNotNull())
+    calendar = days.select(F.explode(F.sequence("first", "last")).alias("tx_dt"))
+    filled = calendar.join(totals, "tx_dt", "left").select(
+        "tx_dt", *(F.coalesce(F.col(x).cast("double"), F.lit(0.0)).alias(x) for x in MEASURES))
+    week = Window.orderBy("tx_dt").rowsBetween(-6, Window.currentRow)
+    names = ("mean_txs", "mean_eth_fee", "mean_ticket_eth", "mean_ticket_usd", "mean_buyers")
+    return filled.select("tx_dt", *(F.avg(x).over(week).alias(name) for x, name in zip(MEASURES, names)))

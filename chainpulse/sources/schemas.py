@@ -72,6 +72,14 @@ RESULT_PAGES = T.StructType([
     T.StructField("records", T.StringType()),
 ])
 
+RESULT_QUERIES = T.StructType([
+    T.StructField("query_id", T.StringType()),
+    T.StructField("submitted_at", T.TimestampType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("roles", T.ArrayType(T.StringType())),
+    T.StructField("sender", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "event_logs": EVENT_LOGS,
     "chain_transactions": CHAIN_TRANSACTIONS,
@@ -79,6 +87,7 @@ TABLE_SCHEMAS = {
     "token_prices": TOKEN_PRICES,
     "index_responses": INDEX_RESPONSES,
     "result_pages": RESULT_PAGES,
+    "result_queries": RESULT_QUERIES,
 }
 
 # Output schemas of the three daily reports; used for typed empty results,

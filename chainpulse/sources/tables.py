@@ -53,6 +53,10 @@ class Sources:
     def result_pages(self) -> DataFrame:
         return self.table("result_pages")
 
+    @property
+    def result_queries(self) -> DataFrame:
+        return self.table("result_queries")
+
 
 def open_sources(spark: SparkSession, source_dir: str) -> Sources:
     """Prepare a session for the reports and return its source tables.

@@ -34,5 +34,10 @@ def statement(name: str) -> str:
     return "\n".join(parts) + "\n" + body
 
 
+def on_shared_steps(body: str) -> str:
+    """A statement that builds on ``_tracked.sql`` but isn't a file of its own."""
+    return f"{(_HERE / '_tracked.sql').read_text()}\n{body}"
+
+
 def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

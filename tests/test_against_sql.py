@@ -11,7 +11,7 @@ from chainpulse import jobs
 from chainpulse.sql import names, statement
 
 TABLES = ["event_logs", "chain_transactions", "eth_transfers", "token_prices",
-          "index_responses", "result_pages"]
+          "index_responses", "result_pages", "result_queries"]
 
 
 def _norm(v):

@@ -2,7 +2,6 @@
 and a run that stopped before logging its cut-off is redone."""
 
 import datetime as dt
-import decimal
 
 import pytest
 
@@ -16,8 +15,6 @@ def _rows(df):
     def norm(v):
         if isinstance(v, float):
             return round(v, 9)
-        if isinstance(v, decimal.Decimal):
-            return round(float(v), 12)
         return v
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
 

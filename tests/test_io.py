@@ -156,3 +156,24 @@ def test_page_gaps_of_a_large_result_set(spark):
     stats = gaps.agg(F.count("*").alias("n"), F.min("page_number").alias("lo"),
                      F.max("page_number").alias("hi")).first()
     assert (stats.n, stats.lo, stats.hi) == (249_999, 2, 250_000)
+
+
+def test_numbers_keep_their_spelling(spark):
+    from chainpulse.functions.payload import payload
+
+    texts = ['{"raffleId": 1.50, "buyer": 1E3}', '{"raffleId": -0.10,"role":"a: 2.50, \\" \\"x\\": 3.50,"}', '{"x":{"y":1.50},"raffleId":12345678901234567890123}',
+             '{"raffleId": 01.50}', '{"raffleId": 1.5x}', '{"buyer":": 1.50,","raffleId":2.0}', '{"raffleId": 1.50']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, decoded_log string").select("i", payload().alias("p")).orderBy("i").collect()
+    assert [r.p and (r.p.raffleId, r.p.buyer, r.p.role) for r in rows] == [
+        ("1.50", "1E3", None), ("-0.10", None, 'a: 2.50, " "x": 3.50,'), ("12345678901234567890123", None, None),
+        None, None, ("2.0", ": 1.50,", None), None]
+
+
+def test_csv_without_a_schema_keeps_nulls_and_texts(spark, tmp_path):
+    from chainpulse.sources.csv_io import read_csv
+
+    rows = [(1, "a\nb", None), (None, None, 2.5), (3, " x ", 1.0)]
+    write_csv(spark.createDataFrame(rows, "n int, t string, d double"), f"{tmp_path}/out")
+    back = read_csv(spark, f"{tmp_path}/out")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    assert [kind for _, kind in back.dtypes] == ["int", "string", "double"]

@@ -4,8 +4,9 @@ import datetime as dt
 from decimal import Decimal
 
 from chainpulse.operators.sizing import materialize, temporary_tables
-from chainpulse.sources.schemas import ETH_TRANSFERS, EVENT_LOGS, TOKEN_PRICES
+from chainpulse.sources.schemas import CHAIN_TRANSACTIONS, ETH_TRANSFERS, EVENT_LOGS, TOKEN_PRICES
 from chainpulse.sources.snapshots import list_children, path_exists
+from chainpulse.streaming import held
 from chainpulse.streaming import watermarked as WM
 from chainpulse.streaming.batches import batch_paths, compact, read_batches, store_batch
 from tests.fixture import CFG, ts
@@ -63,3 +64,30 @@ def test_temporary_tables_go_and_others_stay(spark):
         path = gone.inputFiles()[0]
     assert kept.count() == 3 and not path_exists(spark, path)
     assert list_children(spark, path) == []
+
+
+def test_groups_wait_for_the_role_event_across_stops(spark, tmp_path):
+    landing = {t: f"{tmp_path}/{t}" for t in held.TABLES}
+
+    def land(batch, logs, txs):
+        """Rows of (transaction, block time, landing time); a log with a role marks the contract."""
+        spark.createDataFrame([
+            (tx, 1, ts(f"2022-{at}"), i, "cA", "RoleGranted" if role else "EntrySold", f'{{"role":"{role}","sender":"admin"}}', ts(f"2022-{landed}"))
+            for i, (tx, at, landed, role) in enumerate(logs)], EVENT_LOGS).coalesce(1).write.parquet(f"{landing['event_logs']}/{batch}")
+        spark.createDataFrame([
+            (tx, 1, ts(f"2022-{at}"), "u", "cA", Decimal(1), Decimal("0.1"), 1, 1.0, "SUCCESS", "", ts(f"2022-{landed}"))
+            for tx, at, landed in txs], CHAIN_TRANSACTIONS).coalesce(1).write.parquet(f"{landing['chain_transactions']}/{batch}")
+        # Each call is a stream of its own that goes on from the saved progress.
+        held.start_held_gas_stream(spark, landing, f"{tmp_path}/out", f"{tmp_path}/checkpoint", CFG, compact_every=2).awaitTermination()
+        return {(r.tx_dt.day, r.event_name): (r.tot_txs_count, r.tot_eth_fee, r.waiting_since.day) for r in held.held_gas_result(spark, f"{tmp_path}/out").collect()}
+
+    early = [("t1", "01-02 10:00:00", "01-03 00:00:00", ""), ("t1", "01-02 10:00:00", "01-03 00:00:00", ""),
+             ("t2", "01-02 11:00:00", "01-03 00:00:00", "")]
+    assert land(0, early, [("t1", "01-02 10:00:00", "01-04 00:00:00")]) == {}
+    # The role event lands on the 9th. Transaction t3 lands with it, so it didn't wait.
+    marker = [("t4", "01-05 10:00:00", "01-09 00:00:00", "A"), ("t3", "01-05 10:00:00", "01-06 00:00:00", "")]
+    assert land(1, marker, [("t3", "01-05 10:00:00", "01-09 00:00:00")]) == {(2, "EntrySold"): (1, Decimal("0.2"), 4)}
+    # A transaction from before the role event arrives behind the logs, and one from after it changes nothing.
+    more = [("t5", "01-02 12:00:00", "01-10 00:00:00", "")]
+    assert land(2, more, [("t2", "01-02 11:00:00", "01-08 00:00:00"), ("t5", "01-02 12:00:00", "01-10 00:00:00")]) == {
+        (2, "EntrySold"): (2, Decimal("0.3"), 4)}
