@@ -83,6 +83,38 @@ def _telling_places(items: DataFrame, size: int) -> DataFrame:
     return items.select("item_id", slots.alias("slots")).select("item_id", F.posexplode(telling).alias("place", "tells")).filter("tells")
 
 
+def _exact_words(text: Column) -> Column:
+    """The words of a text in small letters, without marks."""
+    return F.filter(F.transform(_words(F.lower(text)), _plain), lambda word: word != "")
+
+
+def _verbatim(docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """The documents that hold all words of an item in order: ``doc_id`` and ``item_id``.
+
+    Windows of the item's own length, or of ``size`` words of a longer one, find
+    the places, and there all of its words are compared.
+    """
+    wanted = materialize(
+        items.select("item_id", _exact_words(F.coalesce("text", F.lit(""))).alias("item")).filter("size(item) > 0")
+        .withColumn("length", F.least(F.size("item"), F.lit(size)))
+        .withColumn("hash", F.xxhash64(F.slice("item", F.lit(1), F.col("length")))))
+    found = None
+    # At most ``size`` different lengths.
+    for length in sorted(row["length"] for row in wanted.select("length").distinct().collect()):
+        words = docs.filter("doc_id IS NOT NULL").select("doc_id", _exact_words(F.coalesce("text", F.lit(""))).alias("words"))
+        places = words.select("doc_id", F.posexplode(F.expr(
+            f"CASE WHEN size(words) >= {length} THEN transform(sequence(1, size(words) - {length - 1}), i -> xxhash64(slice(words, i, {length}))) END"
+        )).alias("place", "hash"))
+        keys = materialize_small(wanted.filter(F.col("length") == length).select("item_id", "hash"))
+        met = places.join(keys, "hash").select("doc_id", "item_id", "place").distinct()
+        found = met if found is None else found.union(met)
+    if found is None:
+        return docs.select("doc_id").limit(0).join(items.select("item_id").limit(0))
+    texts = docs.select("doc_id", _exact_words(F.coalesce("text", F.lit(""))).alias("words"))
+    return materialize(found).join(texts, "doc_id").join(wanted.select("item_id", "item"), "item_id").filter(
+        F.slice("words", F.col("place") + 1, F.size("item")) == F.col("item")).select("doc_id", "item_id").distinct()
+
+
 def find_benchmark_leaks(
     docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, min_covered: float = MIN_COVERED,
 ) -> DataFrame:
@@ -92,7 +124,9 @@ def find_benchmark_leaks(
     item is in a document if at least ``min_covered`` of its windows are there
     in one place, and equal values of the slots in them are equal in the document
     too. So a document may also hold an item's beginning or end alone, or have
-    up to ``MAX_DRIFT`` words more or fewer inside it.
+    up to ``MAX_DRIFT`` words more or fewer inside it. Items that are short or mostly
+    numbers and names say too little for that: they are in a document if all their
+    words are there in order, letter case and marks aside.
 
     Returns one row per document and item found: ``doc_id``, ``item_id``,
     ``covered`` (share of the item's windows) and ``changed`` (whether a value
@@ -101,9 +135,11 @@ def find_benchmark_leaks(
     Repeated rows are reported once; other columns are ignored.
     """
     items = materialize(items.filter("item_id IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text")))
+    long_enough = items.filter(F.size(_words(_text())) >= size)
     wanted = materialize(
-        _windows(items, "item_id", size).join(_telling_places(items, size), ["item_id", "place"])
+        _windows(long_enough, "item_id", size).join(_telling_places(items, size), ["item_id", "place"])
         .select("item_id", F.col("place").alias("item_place"), "hash"))
+    vague = materialize(items.join(wanted.select("item_id").distinct(), "item_id", "left_anti"))
     totals = wanted.groupBy("item_id").agg(F.count("*").alias("windows"))
     met = _windows(docs.filter("doc_id IS NOT NULL"), "doc_id", size).join(materialize_small(wanted, store=False), "hash")
     # Windows of one passage share the distance between the two places, up to the words
@@ -143,5 +179,8 @@ def find_benchmark_leaks(
     """).alias("pairs"))
     distinct = [F.size(F.array_distinct(F.transform("pairs", part))) for part in (
         lambda x: F.struct(x["theirs"], x["ours"]), lambda x: x["theirs"])]
-    return pairs.filter(distinct[0] == distinct[1]).groupBy("doc_id", "item_id").agg(
+    leaks = pairs.filter(distinct[0] == distinct[1]).groupBy("doc_id", "item_id").agg(
         F.max("covered").alias("covered"), F.min(F.exists("pairs", lambda x: x["theirs"] != x["ours"])).alias("changed"))
+    if vague.isEmpty():
+        return leaks
+    return leaks.union(_verbatim(docs, vague, size).select("doc_id", "item_id", F.lit(1.0), F.lit(False)))

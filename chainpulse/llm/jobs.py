@@ -86,10 +86,9 @@ def document_sequences(
     spark: SparkSession, source_dir: str, vocabulary_path: str | None = None, out_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as Arrow files of token sequences and read each one back."""
-    files = write_sequences(
-        _table(spark, source_dir, "documents"), vocabulary_path or default_vocabulary_path(),
-        out_dir or f"{_new_dir(spark)}/sequences")
-    return read_documents(files)
+    docs = _table(spark, source_dir, "documents")
+    files = write_sequences(docs, vocabulary_path or default_vocabulary_path(), out_dir or f"{_new_dir(spark)}/sequences")
+    return read_documents(files, docs.schema["doc_id"].dataType.simpleString())
 
 
 def document_alignment(

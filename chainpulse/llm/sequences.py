@@ -147,6 +147,8 @@ def write_sequences(
 def read_documents(files: DataFrame, id_type: str = "long") -> DataFrame:
     """Read every document of ``write_sequences`` back from its files.
 
+    ``id_type`` is the type of the documents' ``doc_id``.
+
     Returns per document ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` (with the end id) and ``ids_crc32``, the CRC-32 of its ids as
     little-endian unsigned 32-bit integers. Each file is one unit of work.
@@ -169,5 +171,6 @@ def read_documents(files: DataFrame, id_type: str = "long") -> DataFrame:
                         [found.column("doc_id"), starts, found.column("n_tokens"), pa.array(sums, pa.int64())],
                         ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("path", "docs_path", "start").repartition("path")
+    # With a number of its own the shuffle isn't merged, however small the list of files is.
+    spread = files.select("path", "docs_path", "start").repartitionByRange(max(1, files.count()), "path")
     return spread.mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainpulse.operators.sizing import materialize
+from chainpulse.operators.sizing import materialize, materialize_small
 
 SHARDS = 40
 BITS = 4
@@ -65,11 +65,31 @@ def hilbert_index(dims: list[Column], bits: int = BITS) -> Column:
     return F.aggregate(levels, start, step, lambda done: done["index"])
 
 
-def _as_number(docs: DataFrame, name: str) -> Column:
-    """A column's value as a number in the same order; of a text, its first seven bytes count."""
-    if isinstance(docs.schema[name].dataType, T.StringType):
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(name, "utf-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _ranks(docs: DataFrame, name: str) -> DataFrame:
+    """Each different text of a column and how many rows have a smaller one.
+
+    The texts are dealt out in order; each part counts its own, and a table of
+    the parts' sums gives what comes before.
+    """
+    counts = docs.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("text")).agg(F.count("*").alias("n"))
+    dealt = materialize(counts.repartitionByRange("text").withColumn("part", F.spark_partition_id()))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("part").agg(F.sum("n").alias("in_part")).select(
+        "part", F.coalesce(F.sum("in_part").over(earlier), F.lit(0)).alias("first"))
+    smaller = Window.partitionBy("part").orderBy("text").rowsBetween(Window.unboundedPreceding, -1)
+    return dealt.join(F.broadcast(parts), "part").select(
+        "text", (F.col("first") + F.coalesce(F.sum("n").over(smaller), F.lit(0))).cast("double").alias("rank"))
+
+
+def _with_numbers(docs: DataFrame, dims: tuple[str, ...]) -> DataFrame:
+    """Every dimension as a number in the same order, in ``dim_0`` and so on; of a text, its rank among all."""
+    for i, name in enumerate(dims):
+        if isinstance(docs.schema[name].dataType, T.StringType):
+            ranks = materialize_small(_ranks(docs, name)).toDF(f"text_{i}", f"dim_{i}")
+            docs = docs.join(ranks, docs[name] == ranks[f"text_{i}"], "left").drop(f"text_{i}")
+        else:
+            docs = docs.withColumn(f"dim_{i}", F.col(name).cast("double"))
+    return docs
 
 
 def shard_by_curve(
@@ -90,8 +110,8 @@ def shard_by_curve(
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = docs.withColumn("size", (F.octet_length(text) + 16).cast("long"))
-    numbers = [_as_number(sized, name).alias(f"dim_{i}") for i, name in enumerate(dims)]
-    rows = materialize(sized.select("doc_id", "size", F.crc32(text).alias("text_crc32"), *numbers))
+    own = sized.select("doc_id", "size", F.crc32(text).alias("text_crc32"), *(x for x in dims if x != "size"))
+    rows = materialize(_with_numbers(own, dims).select("doc_id", "size", "text_crc32", *(f"dim_{i}" for i in range(len(dims)))))
     cuts = [i / 2**bits for i in range(1, 2**bits)]
     # One row: the number of documents and the limits between the ranges.
     found = rows.agg(F.count("*").alias("n"), *(

@@ -49,3 +49,23 @@ def test_empty_tables(spark):
     docs, benchmark = documents(spark, [QUESTION]), items(spark, [QUESTION])
     assert find_benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_and_arithmetic_items_equal_brute_force(spark):
+    benchmark = ["12 + 30 = 42", "Who wrote Hamlet?", "yes", "7 8 9 10 11 12 13 14", "3 km in 5 min", "...", QUESTION]
+    texts = ["12 + 30 = 42", "who wrote hamlet", f"{prose(1)} who wrote Hamlet? {prose(2)}", "We know that 12 + 30 = 42.", "12 + 31 = 43",
+             "6 7 8 9 10 11 12 13 14 15", "7 8 9 10 11 12 13 15", "Yes, 3 km in 5 min!", "who wrote it, hamlet", *odd_texts()]
+
+    def words(text):
+        found = [word.strip(".,;:!?()[]{}\"'«»„“”’") for word in (text or "").lower().split()]
+        return [word for word in found if word]
+
+    def holds(text, item):
+        own, sought = words(text), words(item)
+        return bool(sought) and any(own[i : i + len(sought)] == sought for i in range(len(own)))
+
+    docs = documents(spark, texts)
+    rows = find_benchmark_leaks(docs.union(docs), items(spark, benchmark)).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in rows) == [
+        (i, j) for i, text in enumerate(texts) for j, item in enumerate(benchmark) if holds(text, item)]
+    assert not any(r["changed"] for r in rows)

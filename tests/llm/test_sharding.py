@@ -45,3 +45,16 @@ def test_few_and_no_rows(spark):
     docs = documents(spark, ["a", "b", None])
     assert sorted(row["slot"] for row in shard_by_curve(docs).collect()) == [0, 0, 0]
     assert shard_by_curve(docs.limit(0)).count() == 0
+
+
+def test_sources_that_begin_alike_stay_apart(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(160)]).withColumn(
+        "source", F.concat(F.lit("common_crawl_"), F.col("doc_id") % 8)).withColumn("lang", F.lit("en"))
+    sources = defaultdict(set)
+    for row in shard_by_curve(docs, dims=("source",), shards=8).collect():
+        sources[row["shard"]].add(row["doc_id"] % 8)
+    assert sorted(map(sorted, sources.values())) == [[i] for i in range(8)]
+    mixed = defaultdict(set)
+    for row in shard_by_curve(docs, shards=16).collect():
+        mixed[row["shard"]].add(row["doc_id"] % 8)
+    assert sum(map(len, mixed.values())) <= 48, "a shard holds about three of eight sources, as it is cut by size as well"

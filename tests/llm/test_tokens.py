@@ -54,7 +54,11 @@ def test_counts_and_cache(spark, tmp_path):
 def test_sequences_come_back(spark, tmp_path):
     texts = odd_texts() + [prose(i) for i in range(20)]
     docs = documents(spark, texts).repartition(4)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
     files = write_sequences(docs, PATH, str(tmp_path), length=64)
+    spark.conf.unset(merging)
+    assert read_documents(files).rdd.getNumPartitions() == files.count() > 1, "files are read back side by side"
     rows = read_documents(files).orderBy("doc_id").collect()
     start = 0
     assert [row["doc_id"] for row in rows] == list(range(len(texts)))
