@@ -47,7 +47,7 @@ def mix_by_temperature(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def write_token_files(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Write all documents as Arrow files of token sequences and read each one back."""
     folder = f"{work_dir(spark).rstrip('/')}/runs/{uuid.uuid4().hex}/sequences"
-    return read_documents(write_sequences(docs, default_vocabulary_path(), folder))
+    return read_documents(write_sequences(docs, default_vocabulary_path(), folder), docs.schema["doc_id"].dataType.simpleString())
 
 
 STAGES = [
