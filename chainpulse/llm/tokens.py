@@ -55,6 +55,7 @@ def byte_characters() -> dict[int, str]:
 
 
 _BYTE_CHARACTERS = byte_characters()
+_BLANK = _BYTE_CHARACTERS[32]
 
 
 class WordEncoder(dict):
@@ -86,8 +87,8 @@ class WordEncoder(dict):
 
     def _letters(self, word: str) -> Any:
         """The measure of a blank and letters, which no vocabulary of this kind splits before merging."""
-        written = (" " + word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return self._measure([token.id for token in self._model.tokenize(written)])
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return self._measure([token.id for token in self._model.tokenize(_BLANK + written)])
 
     def _piece(self, text: str) -> Any:
         """The measure of marks, or of a word that starts a line: no blank comes before them."""
@@ -100,16 +101,16 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> Any:
         if len(word) > _LONGEST_KEPT_WORD:
             return self.whole(" " + word)
-        # A line break between two words is a piece of its own, as are the marks
-        # after a word's letters.
-        before, line_break, after = word.partition("\n")
-        if before and after and not before[-1].isspace() and not after[0].isspace():
-            return self[before] + self._piece(line_break) + self._piece(after)
-        letters = word.rstrip(string.punctuation)
-        if letters != word and letters.isalpha():
-            found = self[letters] + self._piece(word[len(letters):])
+        if word.isalpha():
+            found = self._letters(word)
         else:
-            found = self._letters(word) if word.isalpha() else self.whole(" " + word)
+            # A line break between two words is a piece of its own, as are the marks
+            # after a word's letters.
+            before, line_break, after = word.partition("\n")
+            if before and after and not before[-1].isspace() and not after[0].isspace():
+                return self[before] + self._piece(line_break) + self._piece(after)
+            letters = word.rstrip(string.punctuation)
+            found = self[letters] + self._piece(word[len(letters):]) if letters.isalpha() else self.whole(" " + word)
         if len(self) >= self._words:
             self.clear()
         self[word] = found
