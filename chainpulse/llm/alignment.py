@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from chainpulse.llm.pieces import MARKER, read_model, shared_table
 from chainpulse.llm.tokens import as_uint32, byte_characters, read_vocabulary, shared_encoder
 from chainpulse.operators.sizing import broadcast_limit, materialize
 
-ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 1 << 19  # of text, or one document
+WORDS_KEPT = 150_000
 LANE_TOKENS = 256
 LOOK_AHEAD = 16
 LARGE_GROUP = 1 << 12  # links
@@ -60,7 +62,7 @@ def byte_level_side(vocabulary: str) -> Side:
 @lru_cache(maxsize=1)
 def piece_side(model: bytes) -> Side:
     """The bytes of each id of a SentencePiece model."""
-    library = shared_table(model).library
+    library = shared_table(model, WORDS_KEPT).library
     pieces = [library.id_to_piece(i) for i in range(library.vocab_size())]
     return Side.of([
         bytes([int(piece[3:5], 16)]) if library.is_byte(i) else piece.replace(MARKER, " ").encode()
@@ -145,16 +147,26 @@ def _marked_numbers(size: int) -> list[str]:
     return [f"{i}{mark}" for i in range(size) for mark in ",|;"]
 
 
+def _portions(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``size`` bytes of text each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 64)
+    first = 0
+    while first < len(batch):
+        end = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size)))
+        yield batch.slice(first, end - first)
+        first = end
+
+
 def align_batch(texts: list[str | None], vocabulary: str, model: bytes) -> list[dict]:
     """Per text: its numbers of tokens, groups and links, the groups in writing, and its linked id pairs."""
-    encoder, table = shared_encoder(vocabulary, as_uint32, True), shared_table(model)
+    encoder, table = shared_encoder(vocabulary, as_uint32, True, WORDS_KEPT), shared_table(model, WORDS_KEPT)
     a_side, b_side = byte_level_side(vocabulary), piece_side(model)
     found = []
     for text, b in zip(texts, table.ids([text or "" for text in texts])):
         a = b"".join(encoder.parts(" " + text)) if text else b""
         a, b = np.frombuffer(a, np.uint32).astype(np.int64), np.frombuffer(b, np.uint32).astype(np.int64)
-        spelled = (" " + text).encode() if text else b""
-        if any(b"".join(map(side.spelled.__getitem__, ids.tolist())) != spelled for side, ids in ((a_side, a), (b_side, b))):
+        # A byte-level vocabulary always gives a text back.
+        if b"".join(map(b_side.spelled.__getitem__, b.tolist())) != ((" " + text).encode() if text else b""):
             a = b = a[:0]
         found.append((a, b))
     counts = np.array([[len(a), len(b)] for a, b in found], np.int64).reshape(-1, 2)
@@ -212,8 +224,7 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, with_gr
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for first in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.slice(first, ROWS_AT_ONCE)
+            for part in _portions(batch):
                 found = align_batch(part.column("text").to_pylist(), vocabulary, model)
                 ends = np.cumsum([0, *(len(x["pairs"]) for x in found)], dtype=np.int32)
                 lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([x[name] for x in found]).astype(np.int64)).cast(kind))

@@ -95,9 +95,9 @@ class WordTable(dict):
 
 
 @lru_cache(maxsize=1)
-def shared_table(model: bytes) -> WordTable:
+def shared_table(model: bytes, words: int = 300_000) -> WordTable:
     """The table of this Python worker, which keeps its words from task to task."""
-    return WordTable(model)
+    return WordTable(model, words)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
