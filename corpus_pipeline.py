@@ -2,8 +2,14 @@
 
 Each stage takes the documents that the one before kept and returns them with
 their own columns; the last one returns where each document lies in the
-written token files. Rows without a ``doc_id`` can't be named in a verdict, so the
-first three stages let them pass.
+written token files.
+
+All stages treat odd rows alike. Rows without a ``doc_id`` can't be named in a
+verdict, so the first three stages let them pass. Rows that share a ``doc_id`` are
+judged together: if one is dropped, all are. A missing or empty text has no
+words, which the quality rules reject; later stages keep it, the last one as an
+end mark alone. An empty table gives an empty result, and other columns of the
+documents come through the first four stages as they are.
 """
 
 from __future__ import annotations
