@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +120,17 @@ def size_shuffles(spark: SparkSession, source_dir: str) -> None:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TARGET_PARTITION_BYTES))
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(TARGET_PARTITION_BYTES))
-    largest = max(input_bytes(spark, os.path.join(source_dir, f"{name}.parquet")) for name in TABLE_SCHEMAS)
+    raise_shuffle_partitions(spark, source_dir, TABLE_SCHEMAS)
+
+
+def raise_shuffle_partitions(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> None:
+    """Have one initial shuffle partition per 512 MiB of the largest of ``tables``, or more if the session does.
+
+    ``chainpulse.sizeShuffles=false`` keeps the session's number.
+    """
+    if spark.conf.get("chainpulse.sizeShuffles", "true").lower() == "false":
+        return
+    largest = max(input_bytes(spark, os.path.join(source_dir, f"{name}.parquet")) for name in tables)
     wanted = largest // INPUT_BYTES_PER_SHUFFLE_PARTITION
     current = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     if wanted > current:

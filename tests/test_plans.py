@@ -82,3 +82,19 @@ def test_shuffles_are_sized_to_the_input(spark, data_root):
     # Small inputs never lower the session's own setting.
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert input_bytes(spark, str(data_root / "sf0.001")) > 0
+
+
+def test_shuffle_partitions_grow_with_the_input_and_never_shrink(spark, data_root, monkeypatch):
+    from chainpulse.sources import tables
+
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    source = str(data_root / "sf0.001")
+    size = tables.input_bytes(spark, f"{source}/event_logs.parquet")
+    try:
+        tables.raise_shuffle_partitions(spark, source, ["event_logs"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == own
+        monkeypatch.setattr(tables, "INPUT_BYTES_PER_SHUFFLE_PARTITION", size // 50)
+        tables.raise_shuffle_partitions(spark, source, ["event_logs", "missing"])
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 50
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", own)
