@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ _GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 _LENGTH, _CHECK_BITS = 23, 11
 # First bit and width of the three segments of a fingerprint.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
+_HALF = (1 << 10) - 1  # the lower half of the third
+_PAIRS = tuple(permutations(range(3), 2))
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -73,36 +75,39 @@ def nearest_codeword(words: np.ndarray) -> np.ndarray:
 def _join_keys(fingerprints: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Per fingerprint, the keys it is stored under and the keys it looks up.
 
-    Of at most three differing bits, two in one segment leave at most one for
-    the other two together, and otherwise no segment has more than one. So one
-    of these holds: the first two segments differ by at most one bit each, or
-    the third and one of the first two differ by at most one bit in all.
+    Of at most three differing bits, either each segment has one or some segment
+    has none. With one in each, the first two segments are near and one half of
+    the third is equal. With none in a segment, one of the other two has at most
+    one. So a key has 33 bits or more, and a fingerprint meets about five of a
+    billion unrelated ones.
     """
     segments = [(fingerprints >> first & (1 << width) - 1).astype(np.int64) for first, width in _SEGMENTS]
     own = [nearest_codeword(x) for x in segments]
-    near = []
-    for x in segments:
-        around = nearest_codeword(x[:, None] ^ np.concatenate(([0], 1 << np.arange(_LENGTH))))
-        near.append([np.unique(row) for row in around])
+    near = [
+        nearest_codeword(x[:, None] ^ np.concatenate(([0], 1 << np.arange(width))))
+        for x, (_, width) in zip(segments, _SEGMENTS)]
 
-    def key(table: int, left, right):
-        return (table << 24) | (left << 12) | right
+    def key(table: int, equal, codewords):
+        return table << 48 | equal << 24 | codewords
 
-    stored = list(np.stack([key(0, own[0], own[1]), key(1, own[0], own[2]), key(2, own[1], own[2])], axis=1))
+    halves = (segments[2] & _HALF, segments[2] & ~_HALF)
+    stored = [key(table, half, own[0] << 12 | own[1]) for table, half in enumerate(halves)]
+    stored += [key(table, segments[i], own[j]) for table, (i, j) in enumerate(_PAIRS, 2)]
     looked_up = []
-    for i in range(len(fingerprints)):
-        keys = [key(0, near[0][i][:, None], near[1][i][None, :]).ravel()]
-        for table, left, right in ((1, 0, 2), (2, 1, 2)):
-            keys += [key(table, near[left][i], own[right][i]), key(table, own[left][i], near[right][i])]
-        looked_up.append(np.unique(np.concatenate(keys)))
-    return stored, looked_up
+    for row in range(len(fingerprints)):
+        around = [np.unique(x[row]) for x in near]
+        both = (around[0][:, None] << 12 | around[1]).ravel()
+        keys = [key(table, half[row], both) for table, half in enumerate(halves)]
+        keys += [key(table, segments[i][row], around[j]) for table, (i, j) in enumerate(_PAIRS, 2)]
+        looked_up.append(np.concatenate(keys))
+    return list(np.stack(stored, axis=1)), looked_up
 
 
 def _with_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = batch.column("fp").to_numpy(zero_copy_only=False)
         stored, looked_up = _join_keys(values.view(np.uint64))
-        keys = pa.list_(pa.int32())
+        keys = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("fp"), pa.array(stored, keys), pa.array(looked_up, keys)], ["fp", "stored", "looked_up"])
 
@@ -135,7 +140,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = materialize(docs.select("doc_id", "text").mapInArrow(prints, f"doc_id {id_type}, fp long"))
     classes = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    keyed = materialize(classes.select("fp").mapInArrow(_with_keys, "fp long, stored array<int>, looked_up array<int>"))
+    keyed = materialize(classes.select("fp").mapInArrow(_with_keys, "fp long, stored array<long>, looked_up array<long>"))
     stored = keyed.select(F.col("fp").alias("a"), F.explode("stored").alias("key"))
     looked_up = keyed.select(F.col("fp").alias("b"), F.explode("looked_up").alias("key"))
     links = stored.join(

@@ -50,6 +50,10 @@ def test_fingerprints_within_three_bits_share_a_key():
     stored, _ = _join_keys(left)
     _, looked_up = _join_keys(right)
     assert all(set(a) & set(b) for a, b in zip(stored, looked_up))
+    # Unrelated fingerprints hardly ever meet: 9 million pairs here.
+    held = np.unique(np.concatenate(stored))
+    others = rng.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    assert np.isin(np.concatenate(_join_keys(others)[1]), held).sum() < 5
 
 
 @pytest.mark.parametrize("bits", [0, 3])
