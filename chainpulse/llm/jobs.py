@@ -20,10 +20,11 @@ from chainpulse.llm.sharding import shard_by_curve
 from chainpulse.llm.simhash import near_duplicates
 from chainpulse.llm.token_counts import count_tokens
 from chainpulse.llm.tokens import default_vocabulary_path
-from chainpulse.sources.tables import work_dir
+from chainpulse.sources.tables import raise_shuffle_partitions, work_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    raise_shuffle_partitions(spark, source_dir, [name])
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 

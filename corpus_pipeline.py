@@ -24,7 +24,7 @@ from chainpulse.llm.quality import judge_quality
 from chainpulse.llm.sequences import read_documents, write_sequences
 from chainpulse.llm.simhash import MAX_BITS, SHINGLE_WORDS, near_duplicates
 from chainpulse.llm.tokens import default_vocabulary_path
-from chainpulse.sources.tables import work_dir
+from chainpulse.sources.tables import raise_shuffle_partitions, work_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -67,6 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``; each result is stored before the next stage reads it."""
+    raise_shuffle_partitions(spark, source_dir, ["documents"])
     folder = f"{work_dir(spark).rstrip('/')}/runs/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{source_dir.rstrip('/')}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
