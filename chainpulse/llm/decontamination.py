@@ -132,9 +132,12 @@ def find_benchmark_leaks(
     ``covered`` (share of the item's windows) and ``changed`` (whether a value
     differs). Null, empty and blank texts contain nothing and are contained in
     nothing. A null ``doc_id`` or ``item_id`` can't be reported and is left out.
-    Repeated rows are reported once; other columns are ignored.
+    Repeated rows are reported once, and an ``item_id`` with several texts if any of
+    them is found; other columns are ignored.
     """
-    items = materialize(items.filter("item_id IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text")))
+    # Each text of an item is looked for on its own.
+    version = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
+    items = materialize(items.filter("item_id IS NOT NULL").select(version.alias("item_id"), "text").distinct())
     long_enough = items.filter(F.size(_words(_text())) >= size)
     wanted = materialize(
         _windows(long_enough, "item_id", size).join(_telling_places(items, size), ["item_id", "place"])
@@ -179,8 +182,9 @@ def find_benchmark_leaks(
     """).alias("pairs"))
     distinct = [F.size(F.array_distinct(F.transform("pairs", part))) for part in (
         lambda x: F.struct(x["theirs"], x["ours"]), lambda x: x["theirs"])]
-    leaks = pairs.filter(distinct[0] == distinct[1]).groupBy("doc_id", "item_id").agg(
-        F.max("covered").alias("covered"), F.min(F.exists("pairs", lambda x: x["theirs"] != x["ours"])).alias("changed"))
-    if vague.isEmpty():
-        return leaks
-    return leaks.union(_verbatim(docs, vague, size).select("doc_id", "item_id", F.lit(1.0), F.lit(False)))
+    leaks = pairs.filter(distinct[0] == distinct[1]).select(
+        "doc_id", "item_id", "covered", F.exists("pairs", lambda x: x["theirs"] != x["ours"]).alias("changed"))
+    if not vague.isEmpty():
+        leaks = leaks.union(_verbatim(docs, vague, size).select("doc_id", "item_id", F.lit(1.0), F.lit(False)))
+    return leaks.groupBy("doc_id", F.col("item_id.item_id").alias("item_id")).agg(
+        F.max("covered").alias("covered"), F.min("changed").alias("changed"))

@@ -45,6 +45,14 @@ def test_planted_items_are_found_and_nothing_else(spark):
     assert found == {(i, i % 20) for i in range(0, 90, 3)}
 
 
+def test_all_texts_of_a_repeated_item_are_found(spark):
+    benchmark = [prose(500, 20), prose(501, 20), "who wrote hamlet"]
+    repeated = items(spark, benchmark).selectExpr("1L AS item_id", "text")
+    texts = [f"{prose(i, 40)} {text} {prose(i + 50, 40)}" for i, text in enumerate(benchmark)]
+    rows = find_benchmark_leaks(documents(spark, [*texts, " ".join(texts), prose(9)]), repeated.union(repeated)).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in rows) == [(i, 1, False) for i in range(4)]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [QUESTION]), items(spark, [QUESTION])
     assert find_benchmark_leaks(docs.limit(0), benchmark).count() == 0
