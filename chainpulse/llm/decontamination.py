@@ -49,11 +49,13 @@ def _template() -> Column:
     """The text with placeholders, one word for each of its own, in small letters.
 
     A name is a capitalised word inside a sentence. The patterns start with the
-    character that is rarest, and look back from there.
+    character that is rarest, and look back from there. Repeated groups give nothing
+    back (``*+``): otherwise each repetition takes stack, and a list of thousands of
+    numbers or names would end the executor.
     """
     marked = F.regexp_replace(_text(), f"(\\d\\s)(?:{'|'.join(UNITS)})(?=[\\s.,;:!?)]|$)", f"$1{_UNIT}")
-    marked = F.regexp_replace(marked, f"\\p{{Lu}}(?<=[\\p{{Ll}}\\d,;] .)\\p{{Ll}}+(?:{_JOINT}\\p{{Lu}}\\p{{Ll}}+)*{_NAME_END}", _NAME)
-    return F.lower(F.regexp_replace(marked, "[+-]?\\d+(?:[.,:/-]\\d+)*", _NUMBER))
+    marked = F.regexp_replace(marked, f"\\p{{Lu}}(?<=[\\p{{Ll}}\\d,;] .)\\p{{Ll}}+(?:{_JOINT}\\p{{Lu}}\\p{{Ll}}+)*+{_NAME_END}", _NAME)
+    return F.lower(F.regexp_replace(marked, "[+-]?\\d+(?:[.,:/-]\\d+)*+", _NUMBER))
 
 
 def _plain(word: Column) -> Column:
@@ -168,7 +170,10 @@ def find_benchmark_leaks(
     def slots(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(f"{name}_id", F.transform(_words(_text()), _plain).alias(name), _words(_template()).alias(f"{name}_template"))
 
-    found = materialize(docs.select("doc_id", "text").join(passages, "doc_id").join(
+    # A passage is wide in memory however small its file is, so only the ids go to every executor.
+    leaky = materialize_small(passages.select("doc_id").distinct())
+    texts = docs.select("doc_id", "text").join(leaky, "doc_id", "left_semi")
+    found = materialize(texts.join(passages.hint("merge"), "doc_id").join(
         slots(items, "item"), "item_id").select(
         "doc_id", "item_id", "covered", "met", "first", "item", "item_template",
         F.slice(F.transform(_words(_text()), _plain), F.col("first") + 1,

@@ -38,6 +38,14 @@ def test_longer_names_moved_words_and_equal_values(spark):
     assert {r["doc_id"]: r["changed"] for r in rows} == {0: True, 1: False, 2: False, 3: True}
 
 
+def test_long_lists_of_numbers_and_names(spark):
+    # Made-up lists.
+    numbers, names = ",".join(str(i * 7919) for i in range(30_000)), " ".join("Anna" if i % 3 else "Ottokar" for i in range(30_000))
+    texts = [f"{QUESTION} We count {numbers} in all.", f"{QUESTION} We met {names} today."]
+    rows = find_benchmark_leaks(documents(spark, texts), items(spark, [QUESTION])).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in rows) == [(0, 0, False), (1, 0, False)]
+
+
 def test_planted_items_are_found_and_nothing_else(spark):
     benchmark = [prose(500 + i, 15 + i) for i in range(20)]
     texts = [prose(i, 200) + (" " + benchmark[i % 20] + " " + prose(i + 300, 30) if i % 3 == 0 else "") for i in range(90)]
