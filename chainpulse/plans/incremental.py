@@ -308,12 +308,12 @@ def _facts_of(facts: DataFrame, logs: DataFrame, days: DataFrame | None) -> Data
     """Fact rows (transactions or transfers) of the rebuilt logs' hashes.
 
     A full rebuild uses every fact row; a partial one keeps only the hashes of
-    the rebuilt days' logs (a size-checked broadcast semi-join), so a run never
-    aggregates the whole history of the fact tables.
+    the rebuilt days' logs, so a run never aggregates the whole history of the fact
+    tables. The hashes grow with the logs and stay on the executors.
     """
     if days is None:
         return facts
-    hashes = materialize_small(logs.select("tx_hash").distinct())
+    hashes = materialize(logs.select("tx_hash").distinct())
     return _restrict(facts, days).join(hashes, "tx_hash", "left_semi")
 
 

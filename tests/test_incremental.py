@@ -4,6 +4,7 @@ and a run that stopped before logging its cut-off is redone."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainpulse import jobs
 from chainpulse.config import DEFAULT_CONFIG as CFG
@@ -67,3 +68,17 @@ def test_cutoffs_end_past_every_row(spark, small):
     latest = src.event_logs.agg({"_inserted_timestamp": "max"}).first()[0]
     assert len(cuts) == 4 and cuts == sorted(cuts)
     assert cuts[-1] > latest.astimezone(dt.timezone.utc) if latest.tzinfo else cuts[-1].replace(tzinfo=None) > latest
+
+
+@pytest.fixture
+def broadcasts(spark):
+    """Whether a plan sends a side to every executor though no table is small enough for it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield lambda df: "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hashes_of_rebuilt_days_are_joined_by_a_shuffle(spark, small, broadcasts):
+    src = open_sources(spark, small)
+    days = src.event_logs.select(F.to_date("block_timestamp").alias("tx_dt")).distinct()
+    assert not broadcasts(INC._facts_of(src.chain_transactions, src.event_logs, days))
