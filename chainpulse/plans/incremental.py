@@ -289,7 +289,8 @@ def _tracked_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFra
     by_logs = _days_of(only_sales(C.logs_of_keys(seen.new_logs, now, cfg)))
     # A transaction, its logs and its transfers share their block time, so only
     # the new rows' own days can hold logs that they change.
-    arrived = materialize_small(new_facts.select("tx_hash", F.to_date("block_timestamp").alias("tx_dt")).distinct())
+    # There are as many hashes as rows, so they are joined by a shuffle and not sent to every executor.
+    arrived = materialize(new_facts.select("tx_hash", F.to_date("block_timestamp").alias("tx_dt")).distinct())
     near = only_sales(C.logs_of_keys(_restrict(seen.logs, arrived), now, cfg))
     changed = by_logs.unionByName(_days_of(near.join(arrived, "tx_hash", "left_semi")))
     if newly.isEmpty():

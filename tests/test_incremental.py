@@ -82,3 +82,12 @@ def test_hashes_of_rebuilt_days_are_joined_by_a_shuffle(spark, small, broadcasts
     src = open_sources(spark, small)
     days = src.event_logs.select(F.to_date("block_timestamp").alias("tx_dt")).distinct()
     assert not broadcasts(INC._facts_of(src.chain_transactions, src.event_logs, days))
+
+
+@pytest.mark.parametrize("report", [INC.DAILY_BUYERS_REPORT])
+def test_hashes_of_landed_rows_are_joined_by_a_shuffle(spark, small, broadcasts, report):
+    src = open_sources(spark, small)
+    logs, txs, transfers = src.event_logs, src.chain_transactions, src.eth_transfers
+    seen = INC.Seen(logs, txs, transfers, src.token_prices, logs, txs, transfers, False)
+    contracts = logs.select("contract_address").distinct()
+    assert not broadcasts(report.affected_days(seen, CFG, contracts, contracts.limit(0)))
