@@ -84,7 +84,7 @@ def test_hashes_of_rebuilt_days_are_joined_by_a_shuffle(spark, small, broadcasts
     assert not broadcasts(INC._facts_of(src.chain_transactions, src.event_logs, days))
 
 
-@pytest.mark.parametrize("report", [INC.DAILY_BUYERS_REPORT])
+@pytest.mark.parametrize("report", [INC.DAILY_GAS_REPORT, INC.DAILY_TICKETS_REPORT, INC.DAILY_BUYERS_REPORT])
 def test_hashes_of_landed_rows_are_joined_by_a_shuffle(spark, small, broadcasts, report):
     src = open_sources(spark, small)
     logs, txs, transfers = src.event_logs, src.chain_transactions, src.eth_transfers
