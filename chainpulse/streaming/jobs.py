@@ -49,11 +49,12 @@ REPORT_TABLES = {
 def start_report_stream(spark: SparkSession, report: INC.Report, landing: dict[str, str],
                         out_root: str, checkpoint: str, prices: DataFrame | None = None,
                         cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True,
-                        compact_every: int = 50) -> StreamingQuery:
+                        compact_every: int = 50, files_per_batch: int = 1) -> StreamingQuery:
     """Keep a daily report current as its source tables land.
 
     Every batch stores its raw rows per table (bronze) and then upserts the
-    report days those rows change, as one incremental refresh run. Every
+    report days those rows change, as one incremental refresh run. It takes up to
+    ``files_per_batch`` files of each table, which are read side by side. Every
     ``compact_every`` batches their rows are stored together.
     """
     tables = REPORT_TABLES[report.name]
@@ -85,7 +86,7 @@ def start_report_stream(spark: SparkSession, report: INC.Report, landing: dict[s
         for t in tables:
             compact(spark, f"{out_root}/bronze/{t}", TABLE_SCHEMAS[t], batch_id, compact_every)
 
-    stream = merged_stream(spark, {t: landing[t] for t in tables})
+    stream = merged_stream(spark, {t: landing[t] for t in tables}, files_per_batch)
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
@@ -100,7 +101,7 @@ TRACKED_LOGS_SCHEMA = T.StructType(TABLE_SCHEMAS["event_logs"].fields + [T.Struc
 
 def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root: str, checkpoint: str,
                               cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True,
-                              compact_every: int = 50) -> StreamingQuery:
+                              compact_every: int = 50, files_per_batch: int = 1) -> StreamingQuery:
     """Emit logs of the application's contracts as they land.
 
     A batch emits its new logs of contracts known so far, plus the earlier
@@ -141,7 +142,7 @@ def start_tracked_logs_stream(spark: SparkSession, landing_logs: str, out_root:
         compact(spark, bronze, schema, batch_id, compact_every)
         compact(spark, f"{out_root}/out", TRACKED_LOGS_SCHEMA, batch_id, compact_every)
 
-    stream = landing_stream(spark, landing_logs, "event_logs")
+    stream = landing_stream(spark, landing_logs, "event_logs", files_per_batch)
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
@@ -152,9 +153,9 @@ def tracked_logs_result(spark: SparkSession, out_root: str) -> DataFrame:
 # ----------------------------------------------------------------- quarantine
 
 def start_quarantine_stream(spark: SparkSession, landing_logs: str, out_path: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Divert unreadable logs to a Parquet quarantine table (exactly once via the sink's log)."""
-    rejects = event_log_rejects(landing_stream(spark, landing_logs, "event_logs"))
+    rejects = event_log_rejects(landing_stream(spark, landing_logs, "event_logs", files_per_batch))
     writer = rejects.writeStream.format("parquet").option("path", out_path).outputMode("append")
     return _start(writer, checkpoint, available_now)
 
@@ -188,13 +189,13 @@ SETTLED_SCHEMA = "timestamp timestamp, value int, value_classification string"
 
 
 def start_sentiment_stream(spark: SparkSession, landing_responses: str, out_root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep one settled reading per day in the state store as feed responses land.
 
     The state holds one row per reading timestamp (a calendar-bounded key);
     a later-fetched response replaces a reading however late it lands.
     """
-    elements = IF.feed_elements(landing_stream(spark, landing_responses, "index_responses")).select(
+    elements = IF.feed_elements(landing_stream(spark, landing_responses, "index_responses", files_per_batch)).select(
         "response_id", "fetched_at", "pos",
         epoch_text_to_timestamp(F.col("timestamp_text")).alias("timestamp"),
         integer_text(F.col("value_text")).alias("value"),
@@ -217,9 +218,9 @@ def sentiment_result(spark: SparkSession, out_root: str, n: int = 30) -> DataFra
 # ----------------------------------------------------------------- result pages
 
 def start_pages_stream(spark: SparkSession, landing_pages: str, kind: str, out_root: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                       checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Append every landed page of one kind; ``pages_result`` picks the latest copy of each."""
-    pages = landing_stream(spark, landing_pages, "result_pages").where(F.col("query_kind") == F.lit(kind))
+    pages = landing_stream(spark, landing_pages, "result_pages", files_per_batch).where(F.col("query_kind") == F.lit(kind))
     writer = pages.writeStream.format("parquet").option("path", f"{out_root}/out").outputMode("append")
     return _start(writer, checkpoint, available_now)
 

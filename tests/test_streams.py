@@ -3,10 +3,14 @@
 import datetime as dt
 from decimal import Decimal
 
+from chainpulse import jobs
 from chainpulse.operators.sizing import materialize, temporary_tables
+from chainpulse.plans import incremental as INC
 from chainpulse.sources.schemas import CHAIN_TRANSACTIONS, ETH_TRANSFERS, EVENT_LOGS, TOKEN_PRICES
 from chainpulse.sources.snapshots import list_children, path_exists
+from chainpulse.sources.tables import read_table
 from chainpulse.streaming import held
+from chainpulse.streaming import jobs as SJ
 from chainpulse.streaming import watermarked as WM
 from chainpulse.streaming.batches import batch_paths, compact, read_batches, store_batch
 from tests.fixture import CFG, ts
@@ -91,3 +95,19 @@ def test_groups_wait_for_the_role_event_across_stops(spark, tmp_path):
     more = [("t5", "01-02 12:00:00", "01-10 00:00:00", "")]
     assert land(2, more, [("t2", "01-02 11:00:00", "01-08 00:00:00"), ("t5", "01-02 12:00:00", "01-10 00:00:00")]) == {
         (2, "EntrySold"): (2, Decimal("0.3"), 4)}
+
+
+def _land_in_parts(spark, small, tmp_path, tables):
+    """Each table in three files."""
+    for t in tables:
+        read_table(spark, small, t).repartition(3).write.parquet(f"{tmp_path}/{t}")
+    return {t: f"{tmp_path}/{t}" for t in tables}
+
+
+def test_a_report_batch_takes_several_files(spark, data_root, tmp_path):
+    small, report = str(data_root / "sf0.001"), INC.DAILY_BUYERS_REPORT
+    landing = _land_in_parts(spark, small, tmp_path, SJ.REPORT_TABLES[report.name])
+    SJ.start_report_stream(spark, report, landing, f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_batch=3).awaitTermination()
+    assert INC.UpsertStore(spark, f"{tmp_path}/out/table", report.schema).last_run()[0] == 1
+    found, expected = SJ.report_result(spark, report, f"{tmp_path}/out"), jobs.daily_buyers_job(spark, small)
+    assert sorted((r.tx_dt, r.num_active_users) for r in found.collect()) == sorted((r.tx_dt, r.num_active_users) for r in expected.collect())
