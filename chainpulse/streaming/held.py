@@ -62,7 +62,7 @@ def waiting_gas(logs: DataFrame, txs: DataFrame, contracts: DataFrame, cfg: AppC
 
 def start_held_gas_stream(spark: SparkSession, landing: dict[str, str], out_root: str, checkpoint: str,
                           cfg: AppConfig = DEFAULT_CONFIG, available_now: bool = True,
-                          compact_every: int = 50) -> StreamingQuery:
+                          compact_every: int = 50, files_per_batch: int = 1) -> StreamingQuery:
     """Emit a contract's waiting groups when its role event lands.
 
     ``landing`` names the folders of ``event_logs`` and ``chain_transactions``. A batch
@@ -94,7 +94,7 @@ def start_held_gas_stream(spark: SparkSession, landing: dict[str, str], out_root
         compact(spark, f"{out_root}/contracts", _CONTRACTS, batch_id, compact_every)
         compact(spark, f"{out_root}/out", _VERSIONED, batch_id, compact_every)
 
-    stream = merged_stream(spark, {t: landing[t] for t in TABLES}).writeStream.foreachBatch(process)
+    stream = merged_stream(spark, {t: landing[t] for t in TABLES}, files_per_batch).writeStream.foreachBatch(process)
     stream = stream.option("checkpointLocation", checkpoint)
     return (stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="30 seconds")).start()
 

@@ -111,3 +111,10 @@ def test_a_report_batch_takes_several_files(spark, data_root, tmp_path):
     assert INC.UpsertStore(spark, f"{tmp_path}/out/table", report.schema).last_run()[0] == 1
     found, expected = SJ.report_result(spark, report, f"{tmp_path}/out"), jobs.daily_buyers_job(spark, small)
     assert sorted((r.tx_dt, r.num_active_users) for r in found.collect()) == sorted((r.tx_dt, r.num_active_users) for r in expected.collect())
+
+
+def test_a_batch_of_waiting_gas_takes_several_files(spark, data_root, tmp_path):
+    landing = _land_in_parts(spark, str(data_root / "sf0.001"), tmp_path, held.TABLES)
+    held.start_held_gas_stream(spark, landing, f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_batch=3).awaitTermination()
+    assert list_children(spark, f"{tmp_path}/out/out") == ["batch=000000000000"]
+    assert held.held_gas_result(spark, f"{tmp_path}/out").count() > 0
