@@ -72,7 +72,7 @@ def watermarked_tickets(logs: DataFrame, transfers: DataFrame, contracts: DataFr
 def start_watermarked_tickets(spark: SparkSession, landing_logs: str, landing_transfers: str,
                               source_dir: str, out_path: str, checkpoint: str,
                               allowance: str = "7 days", cfg: AppConfig = DEFAULT_CONFIG,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Start the stream; closed days are appended to the Parquet table at ``out_path``."""
     landed = spark.read.schema(read_table(spark, source_dir, "event_logs").schema) \
         .option("recursiveFileLookup", "true").parquet(landing_logs)
@@ -80,8 +80,8 @@ def start_watermarked_tickets(spark: SparkSession, landing_logs: str, landing_tr
         C.discovered_contracts(landed, cfg, cfg.sales_roles).select("contract_address")
     )
     plan = watermarked_tickets(
-        landing_stream(spark, landing_logs, "event_logs"),
-        landing_stream(spark, landing_transfers, "eth_transfers"),
+        landing_stream(spark, landing_logs, "event_logs", files_per_batch),
+        landing_stream(spark, landing_transfers, "eth_transfers", files_per_batch),
         contracts, read_table(spark, source_dir, "token_prices"), cfg, allowance,
     )
     writer = (
