@@ -5,9 +5,9 @@ one per ending, within which all are equally likely. From the two words before
 and the two words after it, the network gives every number a probability. The
 sum of the logarithms over a document is its pseudo-likelihood.
 
-A softmax over all words would cost too much, so its sum is taken exactly over the
-most frequent words and estimated from a weighted sample of the others. With few
-words the sample is all of them.
+A softmax over all words at once would cost too much. So the numbers lie in groups
+of similar frequency: the network predicts the group, and the number within it. Both
+softmax sums are taken whole, and the probabilities of all numbers add up to one.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ MAX_WORDS = 1 << 13  # so many fit the network; beyond them the least count rise
 ENDINGS = 32
 WINDOW = (-2, -1, 1, 2)
 WIDTH = 16
-HEAD, SAMPLE = 32, 32
 ROUNDS = 3
 MINIBATCH = 8192
 WORDS_PER_COPY = 2_500_000  # a copy of the network learns from about so many in all rounds
@@ -116,48 +115,32 @@ class Network:
     """Predicts a word's number from those around it.
 
     Each number has a vector for where it comes before a word, one for after and
-    one for being the word itself. ``reach`` weighs the places around a word.
+    one for being the word itself, and so has each group of numbers for holding
+    the word. ``reach`` weighs the places around a word.
     """
 
     def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None):
         n = len(counts)
-        shapes = ((n, WIDTH), (n, WIDTH), (n, WIDTH), (n,), (len(WINDOW), WIDTH), (WIDTH,))
-        sizes = [int(np.prod(shape)) for shape in shapes]
         share = np.maximum(counts, 1) / max(counts.sum(), 1)
+        # Frequent numbers lie in small groups, so that a word has few others to be compared with: this
+        # is the cut with the least work. Number 0 is never predicted and in no group.
+        group = np.cumsum(np.sqrt(share[1:])).astype(np.int64)
+        starts = 1 + np.flatnonzero(np.diff(group, prepend=-1))
+        self._bounds = [*starts.tolist(), n]
+        self._group = np.repeat(np.arange(len(starts), dtype=np.uint16), np.diff(self._bounds))
+        shapes = ((n, WIDTH), (n, WIDTH), (n, WIDTH), (n,), (len(starts), WIDTH), (len(starts),), (len(WINDOW), WIDTH), (WIDTH,))
+        self._shapes, self._sizes = shapes, [int(np.prod(shape)) for shape in shapes]
         if weights is None:
-            weights = np.random.default_rng(0).normal(0, 0.1, sum(sizes))
-            weights[sum(sizes[:3]) : sum(sizes[:4])] = np.log(share)
-            weights[sum(sizes[:4]) :] = 1
-            weights[-WIDTH:] = 0
+            weights = np.random.default_rng(0).normal(0, 0.1, sum(self._sizes))
+            _, _, _, level, _, group_level, reach, bias = self._parts(weights)
+            level[:], group_level[:] = np.log(share), np.log(np.add.reduceat(share, starts))
+            reach[:], bias[:] = 1, 0
         self.weights = np.array(weights, np.float32)
-        self._shapes, self._sizes = shapes, sizes
-        self.before, self.after, self.out, self.level, self.reach, self.bias = self._parts(self.weights)
-        # The most frequent numbers, and how the others are drawn.
-        order = 1 + np.argsort(-counts[1:], kind="stable")
-        self._head, self._others = order[:HEAD], order[HEAD:]
-        self._upto = np.cumsum(counts[self._others])
-        self._standing = self.candidates()
-        # A word that isn't a candidate is part of the sum it is compared with.
-        self._missing = np.ones(n, np.float32)
-        self._missing[self._standing[0]] = 0
+        self.before, self.after, self.out, self.level, self.groups, self.group_level, self.reach, self.bias = self._parts(self.weights)
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
         return [x.reshape(shape) for x, shape in zip(np.split(flat, np.cumsum(self._sizes)[:-1]), self._shapes)]
 
-    def candidates(self, start: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers that stand for all, and the logarithm of how many each stands for.
-
-        The others are drawn at even steps of their summed counts, from ``start`` on.
-        """
-        if len(self._others) <= SAMPLE:
-            found = np.concatenate([self._head, self._others])
-            return found, np.zeros(len(found), np.float32)
-        drawn, times = np.unique(
-            np.searchsorted(self._upto, (np.arange(SAMPLE) + start) / SAMPLE * self._upto[-1], "right"), return_counts=True)
-        share = np.diff(self._upto, prepend=0)[drawn] / self._upto[-1]
-        return (np.concatenate([self._head, self._others[drawn]]),
-                np.concatenate([np.zeros(len(self._head)), np.log(times / (SAMPLE * share))]).astype(np.float32))
-
     def hidden(self, around: np.ndarray) -> np.ndarray:
         found = np.tile(self.bias, (around.shape[1], 1))
         for place, by in enumerate(WINDOW):
@@ -166,35 +149,43 @@ class Network:
             found += near
         return np.tanh(found, out=found)
 
-    def _weigh(self, hidden: np.ndarray, numbers: np.ndarray, found: np.ndarray, stand_for: np.ndarray):
-        """Scores of the words that are there, and the candidates' weights with their sum."""
-        own = np.einsum("ij,ij->i", hidden, self.out[numbers]) + self.level[numbers]
-        scores = hidden @ self.out[found].T
-        scores += self.level[found] + stand_for
-        highest = scores.max(axis=1)
-        scores -= highest[:, None]
-        np.exp(scores, out=scores)
-        return own - highest, scores, scores.sum(axis=1)
+    def _by_group(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """An order of the words by group, their groups in it, and each group's words and numbers."""
+        group = self._group[numbers - 1]
+        order = np.argsort(group, kind="stable")
+        group = group[order]
+        starts = np.flatnonzero(np.diff(group.astype(np.int64), prepend=-1))
+        ends = np.append(starts[1:], len(group))
+        return order, group, [(slice(start, end), slice(self._bounds[at], self._bounds[at + 1]))
+                              for start, end, at in zip(starts.tolist(), ends.tolist(), group[starts].tolist())]
 
     def log_probabilities(self, around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The logarithm of each number's probability, given the four around it."""
-        own, _, total = self._weigh(self.hidden(around), numbers, *self._standing)
-        return own - np.log(total + self._missing[numbers] * np.exp(np.minimum(own, 80)))
-
-    def gradient(self, around: np.ndarray, numbers: np.ndarray, start: float = 0.5) -> np.ndarray:
-        """The gradient of the mean negative logarithm, for the candidates drawn from ``start`` on."""
+        order, group, groups = self._by_group(numbers)
+        hidden, numbers = self.hidden(around[:, order]), numbers[order]
+        found = _log_share(self.groups, self.group_level, hidden, group)
+        for words, members in groups:
+            found[words] += _log_share(self.out[members], self.level[members], hidden[words], numbers[words] - members.start)
+        back = np.empty_like(found)
+        back[order] = found
+        return back
+
+    def gradient(self, around: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The gradient of the mean negative logarithm."""
         n = np.float32(len(numbers))
         flat = np.zeros_like(self.weights)
-        before, after, out, level, reach, bias = self._parts(flat)
-        found, stand_for = self.candidates(start)
+        before, after, out, level, in_groups, group_level, reach, bias = self._parts(flat)
+        order, group, groups = self._by_group(numbers)
+        around, numbers = around[:, order], numbers[order]
         hidden = self.hidden(around)
-        _, wrong, total = self._weigh(hidden, numbers, found, stand_for)
-        wrong /= (total * n)[:, None]
-        out[found] += wrong.T @ hidden
-        level[found] += wrong.sum(axis=0)
-        _add_rows(out, numbers, hidden / -n)
-        level -= np.bincount(numbers, minlength=len(level)).astype(np.float32) / n
-        back = (wrong @ self.out[found] - self.out[numbers] / n) * (1 - hidden * hidden)
+        wrong = _excess(self.groups, self.group_level, hidden, group, n)
+        in_groups[:], group_level[:] = wrong @ hidden, wrong.sum(axis=1)
+        back = wrong.T @ self.groups
+        for words, members in groups:
+            wrong = _excess(self.out[members], self.level[members], hidden[words], numbers[words] - members.start, n)
+            out[members], level[members] = wrong @ hidden[words], wrong.sum(axis=1)
+            back[words] += wrong.T @ self.out[members]
+        back *= 1 - hidden * hidden
         for place, by in enumerate(WINDOW):
             table, slope = (self.before, before) if by < 0 else (self.after, after)
             reach[place] = np.einsum("ij,ij->j", back, table[around[place]])
@@ -203,6 +194,30 @@ class Network:
         return flat
 
 
+def _scores(vectors: np.ndarray, level: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """One row per vector and one column per word, at most 0."""
+    scores = vectors @ hidden.T
+    scores += level[:, None]
+    scores -= scores.max(axis=0)
+    return scores
+
+
+def _log_share(vectors: np.ndarray, level: np.ndarray, hidden: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of each word's softmax over all ``vectors`` at the chosen one."""
+    scores = _scores(vectors, level, hidden)
+    own = scores[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _excess(vectors: np.ndarray, level: np.ndarray, hidden: np.ndarray, chosen: np.ndarray, n: np.float32) -> np.ndarray:
+    """Each word's softmax over all ``vectors``, less one at the chosen one, over ``n``."""
+    scores = _scores(vectors, level, hidden)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0) * n
+    scores[chosen, np.arange(len(chosen))] -= 1 / n
+    return scores
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each of ``values`` to its row; rows may repeat."""
     order = np.argsort(rows, kind="stable")
@@ -253,11 +268,11 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Netw
         start = network.weights
 
         def fit(batches: Iterable[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
-            own, seen, draw = Network(vocabulary.counts, start), 0, np.random.default_rng(0)
+            own, seen = Network(vocabulary.counts, start), 0
             squares, step = np.full(len(start), 1e-6, np.float32), np.empty(len(start), np.float32)
             texts = (text.as_py() for batch in batches for text in batch.column("text"))
             for words, around in _minibatches(texts, _Numbers(vocabulary.words)):
-                gradient = own.gradient(around, words, draw.random())
+                gradient = own.gradient(around, words)
                 squares += np.multiply(gradient, gradient, out=step)
                 gradient /= np.sqrt(squares, out=step)
                 gradient *= np.float32(RATE)

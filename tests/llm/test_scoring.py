@@ -39,8 +39,8 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     held_out = [chained(1000 + i) for i in range(20)]
     right = words = 0
     for numbers, around in _numbered_texts(held_out, _Numbers(vocabulary.words)):
-        scores = network.hidden(around) @ network.out.T + network.level
-        right, words = right + int((scores[:, 1:].argmax(axis=1) + 1 == numbers).sum()), words + len(numbers)
+        scores = np.stack([network.log_probabilities(around, np.full(len(numbers), i, np.uint16)) for i in range(1, len(vocabulary.counts))])
+        right, words = right + int((scores.argmax(axis=0) + 1 == numbers).sum()), words + len(numbers)
     assert right / words > 0.6, "one of 29 words by chance"
     shuffled = [" ".join(np.random.default_rng(i).permutation(text.split())) for i, text in enumerate(held_out)]
     rows = score(documents(spark, held_out + shuffled), vocabulary, network).orderBy("doc_id").collect()
@@ -63,11 +63,11 @@ def test_probabilities_add_up():
     network = Network(draw.integers(1, 50, 60).astype(float))
     total = sum(np.exp(network.log_probabilities(around, np.full(20, number, np.uint16))) for number in range(1, 60))
     assert total == pytest.approx(np.ones(20), abs=1e-4)
-    # With more words than candidates the sum is an estimate.
+    # So do those of thousands of words.
     counts = np.sort(draw.zipf(1.3, 3000).clip(1, 10**6))[::-1].astype(float)
     around = draw.integers(0, 3000, (len(WINDOW), 20)).astype(np.uint16)
     total = sum(np.exp(Network(counts).log_probabilities(around, np.full(20, number, np.uint16))) for number in range(1, 3000))
-    assert total == pytest.approx(np.ones(20), abs=0.2)
+    assert total == pytest.approx(np.ones(20), abs=1e-4)
 
 
 def test_the_vocabulary_grows_with_the_corpus(spark):
