@@ -6,7 +6,7 @@ The words of a host's pages are put one after another and sorted by what
 follows each of them; neighbours in that order that agree for long and come
 from different pages are boilerplate, and what is left is the page's own text.
 Hosts too large for one sort are sorted in parts, and what two parts share is
-found by the hashes of all runs of 16 words.
+found by the hashes of runs of 16 words, so the result is that of a single sort.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainpulse.operators.sizing import materialize
+from chainpulse.operators.sizing import materialize, materialize_small
 
 RUN_WORDS = 16  # a power of two
+ANCHOR_WORDS = 4
 PAGES_PER_PART = 1000
 BYTES_PER_PART = 64 << 20
 
@@ -200,40 +201,62 @@ def _main_text(blocks: list[dict], shared: np.ndarray) -> tuple[str, int]:
     return " ".join(texts), repeated
 
 
-def _page_key() -> list[F.Column]:
-    """128 bits that stand for a page's markup."""
-    return [F.xxhash64("html").alias("key"), F.xxhash64("html", F.lit(1)).alias("key2")]
+def anchors(words: list[str]) -> np.ndarray:
+    """For each run the least hash of ``ANCHOR_WORDS`` words in it.
 
+    Equal runs have equal anchors, and neighbouring runs mostly share theirs.
+    """
+    hashes = run_hashes(words, ANCHOR_WORDS)
+    width = RUN_WORDS - ANCHOR_WORDS + 1
+    return np.lib.stride_tricks.sliding_window_view(hashes, width).min(axis=1) if len(hashes) >= width else hashes[:0]
+
+
+def _page_words(html: str | None) -> list[str]:
+    return [word for text, _ in page_blocks(html or "") for word in text.split(" ")]
 
-def _runs_across_parts(pages: DataFrame) -> DataFrame | None:
-    """The runs of 16 words that pages without an article share with any other page of their host.
 
-    ``pages`` are those of hosts that are compared in parts. Returns ``host``, the
-    page's key and ``known``, the hashes of its shared runs; or None if the markup
-    of all these pages names their article, as then nothing depends on it.
+def _runs_across_parts(pages: DataFrame) -> DataFrame:
+    """The runs of 16 words that stand in several parts of a host: ``host``, ``part`` and ``run``.
+
+    Most runs stand on one page alone. Their anchors, a seventh as many, are compared
+    first, and only runs whose anchor is in several parts are compared themselves.
     """
-    def articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_article_kind(kind for _, kind in page_blocks(html.as_py() or "")) is None for html in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("host", "key", "key2")), pa.array(found)], ["host", "key", "key2", "open"])
+            found = [np.unique(anchors(_page_words(html.as_py()))) for html in batch.column("html")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host"), batch.column("part"), pa.array(found, pa.list_(pa.int64()))], ["host", "part", "anchors"])
 
-    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(run_hashes([word for text, _ in page_blocks(html.as_py() or "") for word in text.split(" ")]))
-                     for html in batch.column("html")]
+            of_page, keys, sizes, runs = [], [], [], []
+            for page, html in enumerate(batch.column("html")):
+                words = _page_words(html.as_py())
+                by = anchors(words)
+                found, counts = np.unique(by, return_counts=True)
+                of_page.append(np.full(len(found), page))
+                keys.append(found)
+                sizes.append(counts)
+                runs.append(run_hashes(words)[np.argsort(by, kind="stable")])
+            of_page, keys, sizes, runs = map(np.concatenate, (of_page, keys, sizes, runs))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in ("host", "key", "key2")), pa.array(found, pa.list_(pa.int64()))], ["host", "key", "key2", "runs"])
-
-    keyed = pages.select("host", "html", *_page_key())
-    unmarked = materialize(keyed.mapInArrow(articles, "host string, key long, key2 long, open boolean").filter("open").drop("open").distinct())
-    if unmarked.isEmpty():
-        return None
-    runs_of = keyed.join(unmarked.select("host").distinct(), "host", "left_semi").mapInArrow(
-        runs, "host string, key long, key2 long, runs array<long>").select("host", "key", "key2", F.explode("runs").alias("run"))
-    shared = materialize(runs_of.groupBy("host", "run").agg(F.count("*").alias("pages")).filter("pages > 1"))
-    return materialize(
-        runs_of.join(unmarked, ["host", "key", "key2"], "left_semi").distinct().join(shared, ["host", "run"])
-        .groupBy("host", "key", "key2").agg(F.collect_list("run").alias("known")))
+                [*(batch.column(x).take(pa.array(of_page)) for x in ("host", "part")), pa.array(keys, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(runs, pa.int64()))],
+                ["host", "part", "anchor", "runs"])
+
+    several = F.min("part") < F.max("part")
+    # The host is part of the key. If two keys meet by chance, a few more runs are compared.
+    key = F.xxhash64("host", "anchor").alias("key")
+    met = materialize_small(
+        pages.mapInArrow(find_anchors, "host string, part long, anchors array<long>")
+        .select("host", "part", F.explode("anchors").alias("anchor")).select(key, "part")
+        .groupBy("key").agg(several.alias("several")).filter("several").select("key"))
+    runs = materialize(
+        pages.mapInArrow(find_runs, "host string, part long, anchor long, runs array<long>")
+        .select("host", "part", key, "runs").join(met, "key", "left_semi")
+        .select("host", "part", F.explode("runs").alias("run")).distinct())
+    shared = runs.groupBy("host", "run").agg(several.alias("several")).filter("several")
+    return materialize(runs.join(shared, ["host", "run"], "left_semi").select("host", "part", "run"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -246,8 +269,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns one row per input row: ``page_id``, ``url``, ``text`` (blocks joined by
     one space; white space inside a block is one space), ``n_chars`` and
-    ``n_shared_words``, the words of a marked article that stand on other pages as
-    well, of about a thousand that are compared at a time.
+    ``n_shared_words``, the words of a marked article that lie in a run of 16 words
+    which any other page of the host has as well.
     A null or empty page has an empty text; a null url is a host of its own;
     repeated rows come back as often as they occur; other columns are ignored.
     """
@@ -256,18 +279,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found = [[{"text": text, "kind": kind} for text, kind in page_blocks(html.as_py() or "")] for html in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in ("page_id", "url", "host", "part", "known")), pa.array(found, kind)],
-                ["page_id", "url", "host", "part", "known", "blocks"])
+                [*(batch.column(x) for x in ("page_id", "url", "host", "part")), pa.array(found, kind)],
+                ["page_id", "url", "host", "part", "blocks"])
 
-    def choose(group: pa.Table) -> pa.Table:
+    def choose(group: pa.Table, across: pa.Table) -> pa.Table:
         blocks = group.column("blocks").to_pylist()
         words = list(map(_words_of, blocks))
         shared = shared_words(words)
-        for page, known in enumerate(group.column("known").to_pylist()):
-            if known:
-                for first in np.flatnonzero(np.isin(run_hashes(words[page]), known)):
-                    shared[page][first : first + RUN_WORDS] = True
-        texts, repeated = zip(*map(_main_text, blocks, shared))
+        if len(across):
+            known = np.sort(across.column("run").to_numpy())
+            for page, here in enumerate(shared):
+                runs = run_hashes(words[page])
+                at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+                for first in np.flatnonzero(known[at] == runs):
+                    here[first : first + RUN_WORDS] = True
+        texts, repeated = zip(*map(_main_text, blocks, shared)) if blocks else ((), ())
         return pa.table({
             "page_id": group.column("page_id"), "url": group.column("url"), "text": pa.array(texts, pa.string()),
             "n_chars": pa.array(map(len, texts), pa.int64()), "n_shared_words": pa.array(repeated, pa.int64())})
@@ -278,12 +304,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     size = F.greatest(F.count("*") / PAGES_PER_PART, F.sum(F.octet_length("html")) / BYTES_PER_PART)
     large = materialize(hosted.groupBy("host").agg(F.ceil(size).alias("parts")).filter("parts > 1"))
     part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).alias("part")
-    dealt = hosted.join(large, "host", "left").select("page_id", "url", "html", "host", part, *_page_key())
-    known = _runs_across_parts(hosted.join(large, "host", "left_semi"))
-    dealt = dealt.withColumn("known", F.lit(None).cast("array<long>")) if known is None else dealt.join(known, ["host", "key", "key2"], "left")
-    return (
-        dealt.select("page_id", "url", "html", "host", "part", "known")
-        .mapInArrow(parse, f"page_id {id_type}, url string, host string, part long, known array<long>, "
-                           "blocks array<struct<text: string, kind: int>>")
-        .groupBy("host", "part")
-        .applyInArrow(choose, f"page_id {id_type}, url string, text string, n_chars long, n_shared_words long"))
+    dealt = hosted.join(large, "host", "left").select("page_id", "url", "html", "host", part)
+    across = _runs_across_parts(hosted.join(large, "host").select("page_id", "url", "html", "host", part))
+    parsed = dealt.mapInArrow(
+        parse, f"page_id {id_type}, url string, host string, part long, blocks array<struct<text: string, kind: int>>")
+    return parsed.groupBy("host", "part").cogroup(across.groupBy("host", "part")).applyInArrow(
+        choose, f"page_id {id_type}, url string, text string, n_chars long, n_shared_words long")

@@ -75,3 +75,14 @@ def test_notices_on_two_pages_of_a_large_host_are_removed(spark, monkeypatch):
     rows += [("http://a.example/marked", f"<article>{notices[0]}</article>"), ("http://b.example/", f"<p>{notices[0]}</p>")]
     found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
     assert [r["text"] for r in found] == [*own, notices[0], notices[0]]
+
+
+def test_the_size_of_a_host_changes_nothing(spark, monkeypatch):
+    notices = [" ".join(prose(900 + i, 20).split()) for i in range(10)]
+    rows = [(f"http://a.example/{i}", f"<{tag}><p>{prose(i, 25)}</p><p>{notices[i % 10]}</p></{tag}>")
+            for i in range(40) for tag in ("article" if i % 3 else "div",)] + [(None, None), ("http://a.example/", "")]
+    docs = pages(spark, rows).union(pages(spark, rows[:1]))
+    whole = sorted(map(tuple, extract_main_text(docs).collect()), key=repr)
+    assert sum(row[-1] for row in whole) >= 26 * 20
+    monkeypatch.setattr(extraction, "PAGES_PER_PART", 3)
+    assert sorted(map(tuple, extract_main_text(docs).collect()), key=repr) == whole
