@@ -1,19 +1,21 @@
 """Which tokens of two tokenizers cover the same bytes of a text.
 
 Both tokenizers cut a text's bytes; where both cut, a group of tokens on either
-side ends, and all pairs of a group are linked. The groups of a whole batch are
-found in lockstep: one NumPy state holds a pointer into either token sequence
-for every document, each step moves the pointer that is behind, and documents
-that are through leave the state.
+side ends, and all pairs of a group are linked. The groups of all different words
+of a batch are found in lockstep: one NumPy state holds a pointer into either
+token sequence for every word, each step moves the pointer that is behind, and
+words that are through leave the state. A text's groups are those of its words.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +24,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainpulse.llm.pieces import MARKER, read_model, shared_table
+from chainpulse.llm.pieces import MARKER, read_model, shared_table, words_stand_alone
 from chainpulse.llm.tokens import as_uint32, byte_characters, read_vocabulary, shared_encoder
 from chainpulse.operators.sizing import broadcast_limit, materialize
 
-BYTES_AT_ONCE = 1 << 19  # of text, or one document
+BYTES_AT_ONCE = 1 << 20  # of text, or one document
 WORDS_KEPT = 150_000
+TOKENS_KEPT = 3_000_000
 LANE_TOKENS = 256
 LOOK_AHEAD = 16
 LARGE_GROUP = 1 << 12  # links
 COMMON_PAIRS = 1_000_000  # at most so many are broadcast
+_BETWEEN_WORDS = re.compile(r" (?=\S)(?<=\S )")
 
 
 @dataclass(frozen=True)
@@ -62,13 +66,18 @@ def byte_level_side(vocabulary: str) -> Side:
 @lru_cache(maxsize=1)
 def piece_side(model: bytes) -> Side:
     """The bytes of each id of a SentencePiece model."""
-    library = shared_table(model, WORDS_KEPT).library
+    library = shared_table(model).library
     pieces = [library.id_to_piece(i) for i in range(library.vocab_size())]
     return Side.of([
         bytes([int(piece[3:5], 16)]) if library.is_byte(i) else piece.replace(MARKER, " ").encode()
         for i, piece in enumerate(pieces)])
 
 
+@lru_cache(maxsize=1)
+def _cut_at_blanks(model: bytes) -> bool:
+    return words_stand_alone(model)
+
+
 def lockstep_groups(a_ends: np.ndarray, b_ends: np.ndarray, a_from: np.ndarray, b_from: np.ndarray, a_to: np.ndarray) -> np.ndarray:
     """The groups of many token sequences at once.
 
@@ -157,46 +166,126 @@ def _portions(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.R
         first = end
 
 
-def align_batch(texts: list[str | None], vocabulary: str, model: bytes) -> list[dict]:
-    """Per text: its numbers of tokens, groups and links, the groups in writing, and its linked id pairs."""
-    encoder, table = shared_encoder(vocabulary, as_uint32, True, WORDS_KEPT), shared_table(model, WORDS_KEPT)
+@dataclass(frozen=True)
+class Words:
+    """The alignments of different words: what a text adds up from those of its own words.
+
+    ``counts`` has a row per word: A tokens, B tokens, groups, links. The linked id pairs of
+    word ``i`` and how often it links them are at ``ends[i]`` to ``ends[i + 1]``.
+    """
+
+    known: np.ndarray
+    counts: np.ndarray
+    groups: list[str]
+    ends: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+    def __add__(self, other: Words) -> Words:
+        return Words(
+            np.append(self.known, other.known), np.concatenate([self.counts, other.counts]), self.groups + other.groups,
+            np.append(self.ends, other.ends[1:] + self.ends[-1]), np.append(self.pairs, other.pairs), np.append(self.times, other.times))
+
+
+class WordAlignments:
+    """The alignments of the words that a Python worker has met, up to about ``tokens`` tokens.
+
+    A batch that comes after that starts afresh, so a worker's memory does not grow with the corpus.
+    """
+
+    def __init__(self, vocabulary: str, model: bytes, tokens: int = TOKENS_KEPT):
+        self._tokenizers, self._tokens = (vocabulary, model), tokens
+        self._clear()
+
+    def _clear(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self.words = align_words([], *self._tokenizers)
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """Where each of these words is in ``self.words``; new ones are aligned together."""
+        if self.words.counts[:, :2].sum() > self._tokens:
+            self._clear()
+        new = [word for word in words if word not in self._numbers]
+        self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new))))
+        self.words += align_words(new, *self._tokenizers)
+        return np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=1)
+def shared_alignments(vocabulary: str, model: bytes) -> WordAlignments:
+    """The alignments of this Python worker, which keeps them from task to task."""
+    return WordAlignments(vocabulary, model)
+
+
+def _summed(owners: np.ndarray, pairs: np.ndarray, times: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Each owner's different pairs, in order, with how often they come in all."""
+    keys = owners * width + pairs
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return *np.divmod(keys[first], width), np.add.reduceat(times[order], first) if len(first) else times
+
+
+def align_words(words: list[str], vocabulary: str, model: bytes) -> Words:
+    """Align the tokens of each word, with a blank before it. ``known`` tells which ones both tokenizers give back."""
+    encoder, library = shared_encoder(vocabulary, as_uint32, True, WORDS_KEPT), shared_table(model).library
     a_side, b_side = byte_level_side(vocabulary), piece_side(model)
-    found = []
-    for text, b in zip(texts, table.ids([text or "" for text in texts])):
-        a = b"".join(encoder.parts(" " + text)) if text else b""
-        a, b = np.frombuffer(a, np.uint32).astype(np.int64), np.frombuffer(b, np.uint32).astype(np.int64)
-        # A byte-level vocabulary always gives a text back.
-        if b"".join(map(b_side.spelled.__getitem__, b.tolist())) != ((" " + text).encode() if text else b""):
-            a = b = a[:0]
-        found.append((a, b))
-    counts = np.array([[len(a), len(b)] for a, b in found], np.int64).reshape(-1, 2)
-    out = [{"n_a": n_a, "n_b": n_b, "n_groups": 0, "n_links": 0, "groups": "", "pairs": [], "times": []} for n_a, n_b in counts.tolist()]
-    filled = np.flatnonzero(counts[:, 0])
-    if not len(filled):
-        return out
-    a_ids, b_ids = (np.concatenate(x) for x in zip(*found))
+    b_found = library.encode(words, num_threads=1)
+    # A byte-level vocabulary always gives a text back.
+    known = np.array([b"".join(map(b_side.spelled.__getitem__, b)) == (" " + word).encode() for word, b in zip(words, b_found)], bool)
+    a_found = [encoder[word] if good else b"" for word, good in zip(words, known)]
+    b_found = [b if good else [] for b, good in zip(b_found, known)]
+    n_a, n_b = np.array(list(map(len, a_found)), np.int64) // 4, np.array(list(map(len, b_found)), np.int64)
+    a_ids = np.frombuffer(b"".join(a_found), np.uint32).astype(np.int64)
+    b_ids = np.fromiter(chain.from_iterable(b_found), np.int64, n_b.sum())
     a_ends, b_ends = np.cumsum(a_side.lengths[a_ids]), np.cumsum(b_side.lengths[b_ids])
-    a_starts = (np.cumsum(counts[:, 0]) - counts[:, 0])[filled]
-    groups = lockstep_groups(a_ends, b_ends, *_lanes(a_ends, b_ends, a_starts))
-    owner = np.searchsorted(a_starts, groups[:, 0], "right") - 1
+    filled = np.flatnonzero(n_a)
+    a_starts = (np.cumsum(n_a) - n_a)[filled]
+    groups = lockstep_groups(a_ends, b_ends, *_lanes(a_ends, b_ends, a_starts)) if len(filled) else np.empty((0, 4), np.int64)
+    owner = filled[np.searchsorted(a_starts, groups[:, 0], "right") - 1]
     of, a, b, times = _group_pairs(groups, a_ids, b_ids)
     width = len(b_side.lengths)
-    links = owner[of] * (len(a_side.lengths) * width) + a * width + b
-    order = np.argsort(links, kind="stable")
-    first = np.flatnonzero(np.diff(links[order], prepend=-1))
-    times = np.add.reduceat(times[order], first)
-    document, pairs = np.divmod(links[order][first], len(a_side.lengths) * width)
+    linked, pairs, times = _summed(owner[of], a * width + b, times, len(a_side.lengths) * width)
     writing = _written(groups, a_ids, b_ids)
-    token_ends = np.searchsorted(owner, np.arange(len(filled)), "right")
-    tokens = np.append(0, np.cumsum(groups[:, 1] + groups[:, 3]))[np.append(0, token_ends)]
-    pair_ends = np.append(0, np.searchsorted(document, np.arange(len(filled)), "right"))
-    n_groups = np.bincount(owner, minlength=len(filled))
-    for i, row in enumerate(filled):
-        here = slice(pair_ends[i], pair_ends[i + 1])
-        out[row] |= {
-            "n_groups": int(n_groups[i]), "n_links": int(times[here].sum()),
-            "groups": "".join(writing[tokens[i] : tokens[i + 1]])[:-1], "pairs": pairs[here], "times": times[here]}
-    return out
+    tokens = np.append(0, np.cumsum(n_a + n_b)).tolist()
+    n_links = np.bincount(owner, groups[:, 1] * groups[:, 3], len(words)).astype(np.int64)
+    return Words(
+        known, np.stack([n_a, n_b, np.bincount(owner, minlength=len(words)), n_links], axis=1),
+        ["".join(writing[first:end]) for first, end in pairwise(tokens)],
+        np.searchsorted(linked, np.arange(len(words) + 1)), pairs, times)
+
+
+def align_batch(texts: list[str | None], vocabulary: str, model: bytes) -> list[dict]:
+    """Per text: its numbers of tokens, groups and links, the groups in writing, and its linked id pairs.
+
+    Both tokenizers cut before a blank between two words, so no group reaches from one
+    word into the next, and each different word is aligned once.
+    """
+    split = _BETWEEN_WORDS.split if _cut_at_blanks(model) else lambda text: [text]
+    found = [split(text) if text else [] for text in texts]
+    text_of = np.repeat(np.arange(len(texts)), list(map(len, found)))
+    coded = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+    met = shared_alignments(vocabulary, model)
+    word_of = met.numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    words = met.words
+    # One word that can't be given back leaves the whole text without tokens.
+    lost = np.bincount(text_of, ~words.known[word_of], len(texts)) > 0
+    text_of, word_of = text_of[~lost[text_of]], word_of[~lost[text_of]]
+    ends = np.searchsorted(text_of, np.arange(len(texts) + 1))
+    counts = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(words.counts[word_of], axis=0)])[ends], axis=0)
+
+    different, repeats = np.unique(text_of * len(words.known) + word_of, return_counts=True)
+    owner, word = np.divmod(different, max(len(words.known), 1))
+    sizes = np.diff(words.ends)[word]
+    at = np.arange(sizes.sum()) + np.repeat(words.ends[word] - np.cumsum(sizes) + sizes, sizes)
+    width = len(byte_level_side(vocabulary).lengths) * len(piece_side(model).lengths)
+    linked, pairs, times = _summed(np.repeat(owner, sizes), words.pairs[at], words.times[at] * np.repeat(repeats, sizes), width)
+    pair_ends = np.searchsorted(linked, np.arange(len(texts) + 1))
+    word_of = word_of.tolist()
+    return [
+        dict(zip(("n_a", "n_b", "n_groups", "n_links"), numbers))
+        | {"groups": "".join(map(words.groups.__getitem__, word_of[first:end]))[:-1], "pairs": pairs[low:high], "times": times[low:high]}
+        for numbers, (first, end), (low, high) in zip(counts.tolist(), pairwise(ends.tolist()), pairwise(pair_ends.tolist()))]
 
 
 def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, with_groups: bool = False) -> DataFrame:

@@ -8,9 +8,9 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from chainpulse.llm import alignment
-from chainpulse.llm.alignment import align_tokens, lockstep_groups
-from chainpulse.llm.pieces import default_model_path
-from chainpulse.llm.tokens import default_vocabulary_path
+from chainpulse.llm.alignment import align_batch, align_tokens, lockstep_groups
+from chainpulse.llm.pieces import default_model_path, read_model
+from chainpulse.llm.tokens import default_vocabulary_path, read_vocabulary
 from tests.llm.rows import documents, odd_texts, prose
 
 PATHS = default_vocabulary_path(), default_model_path()
@@ -76,6 +76,20 @@ def test_no_rows_and_null_ids(spark):
     assert sorted(row["n_a"] for row in align_tokens(nameless, *PATHS).collect()) == [0, 2, 2]
 
 
+def test_a_repeated_word_is_aligned_once(monkeypatch):
+    aligned = []
+
+    def groups(a_ends, *others):
+        aligned.append(len(a_ends))
+        return lockstep_groups(a_ends, *others)
+
+    monkeypatch.setattr(alignment, "lockstep_groups", groups)
+    found = align_batch(["red blue green"] * 50 + ["a▁b red"], read_vocabulary(PATHS[0]), read_model(PATHS[1]))
+    assert sum(aligned) < 50
+    assert all(row["n_groups"] == 3 and sum(row["times"]) == row["n_links"] for row in found[:50])
+    assert found[50]["n_a"] == found[50]["n_b"] == found[50]["n_links"] == 0
+
+
 def test_lockstep_with_sequences_of_unequal_length():
     a_ends, b_ends = np.array([2, 3, 5, 6, 9]), np.array([3, 4, 5, 6, 7, 8, 9])
     found = lockstep_groups(a_ends, b_ends, np.array([0, 3]), np.array([0, 3]), np.array([3, 5]))
