@@ -12,12 +12,13 @@ found by the hashes of runs of 16 words, so the result is that of a single sort.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from html import unescape
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,8 +167,7 @@ def run_hashes(words: list[str], run: int = RUN_WORDS) -> np.ndarray:
     """One hash for each ``run`` words in a row."""
     if len(words) < run:
         return np.empty(0, np.int64)
-    numbers = {word: xxhash.xxh3_64_intdigest(word.encode()) for word in set(words)}
-    values = np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
+    values = hash_array(np.array(words, object), categorize=False)
     found = np.zeros(len(words) - run + 1, np.uint64)
     for i in range(run):
         found = found * np.uint64(0x9E3779B97F4A7C15) + values[i : i + len(found)]
@@ -175,8 +175,18 @@ def run_hashes(words: list[str], run: int = RUN_WORDS) -> np.ndarray:
     return found.view(np.int64)
 
 
-def _words_of(blocks: list[dict]) -> list[str]:
-    return [word for block in blocks for word in block["text"].split(" ")]
+def pack_blocks(blocks: list[tuple[str, int]]) -> bytes:
+    """A page's blocks in compressed form. No text has a line break, so each block is a line that starts with its kind."""
+    return zlib.compress("\n".join(f"{kind}{text}" for text, kind in blocks).encode(), 1)
+
+
+def unpack_blocks(packed: bytes) -> list[tuple[str, int]]:
+    lines = zlib.decompress(packed).decode()
+    return [(line[1:], int(line[0])) for line in lines.split("\n")] if lines else []
+
+
+def _words_of(blocks: list[tuple[str, int]]) -> list[str]:
+    return [word for text, _ in blocks for word in text.split(" ")]
 
 
 def _article_kind(kinds: Iterable[int]) -> int | None:
@@ -185,18 +195,18 @@ def _article_kind(kinds: Iterable[int]) -> int | None:
     return next((kind for kind in (ARTICLE, SHADED) if kind in found), None)
 
 
-def _main_text(blocks: list[dict], shared: np.ndarray) -> tuple[str, int]:
+def _main_text(blocks: list[tuple[str, int]], shared: np.ndarray) -> tuple[str, int]:
     """The text of a page and how many of its words other pages share."""
-    article = _article_kind(block["kind"] for block in blocks)
+    article = _article_kind(kind for _, kind in blocks)
     texts, repeated, at = [], 0, 0
-    for block in blocks:
-        words = block["text"].split(" ")
+    for text, kind in blocks:
+        words = text.split(" ")
         here = shared[at : at + len(words)]
         at += len(words)
-        if article is not None and block["kind"] == article:
-            texts.append(block["text"])
+        if article is not None and kind == article:
+            texts.append(text)
             repeated += int(here.sum())
-        elif block["kind"] == UNMARKED and article is None and not here.all():
+        elif kind == UNMARKED and article is None and not here.all():
             texts.append(" ".join(word for word, known in zip(words, here) if not known))
     return " ".join(texts), repeated
 
@@ -212,7 +222,7 @@ def anchors(words: list[str]) -> np.ndarray:
 
 
 def _page_words(html: str | None) -> list[str]:
-    return [word for text, _ in page_blocks(html or "") for word in text.split(" ")]
+    return _words_of(page_blocks(html or ""))
 
 
 def _runs_across_parts(pages: DataFrame) -> DataFrame:
@@ -244,19 +254,19 @@ def _runs_across_parts(pages: DataFrame) -> DataFrame:
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(runs, pa.int64()))],
                 ["host", "part", "anchor", "runs"])
 
-    several = F.min("part") < F.max("part")
     # The host is part of the key. If two keys meet by chance, a few more runs are compared.
     key = F.xxhash64("host", "anchor").alias("key")
     met = materialize_small(
         pages.mapInArrow(find_anchors, "host string, part long, anchors array<long>")
         .select("host", "part", F.explode("anchors").alias("anchor")).select(key, "part")
-        .groupBy("key").agg(several.alias("several")).filter("several").select("key"))
-    runs = materialize(
+        .groupBy("key").agg((F.min("part") < F.max("part")).alias("several")).filter("several").select("key"))
+    # A host has few parts next to its pages, so a run's parts fit into one row.
+    return materialize(
         pages.mapInArrow(find_runs, "host string, part long, anchor long, runs array<long>")
         .select("host", "part", key, "runs").join(met, "key", "left_semi")
-        .select("host", "part", F.explode("runs").alias("run")).distinct())
-    shared = runs.groupBy("host", "run").agg(several.alias("several")).filter("several")
-    return materialize(runs.join(shared, ["host", "run"], "left_semi").select("host", "part", "run"))
+        .select("host", "part", F.explode("runs").alias("run"))
+        .groupBy("host", "run").agg(F.collect_set("part").alias("parts")).filter(F.size("parts") > 1)
+        .select("host", F.explode("parts").alias("part"), "run"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -275,15 +285,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     repeated rows come back as often as they occur; other columns are ignored.
     """
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("kind", pa.int32())]))
         for batch in batches:
-            found = [[{"text": text, "kind": kind} for text, kind in page_blocks(html.as_py() or "")] for html in batch.column("html")]
+            found = [pack_blocks(page_blocks(html.as_py() or "")) for html in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in ("page_id", "url", "host", "part")), pa.array(found, kind)],
+                [*(batch.column(x) for x in ("page_id", "url", "host", "part")), pa.array(found, pa.binary())],
                 ["page_id", "url", "host", "part", "blocks"])
 
     def choose(group: pa.Table, across: pa.Table) -> pa.Table:
-        blocks = group.column("blocks").to_pylist()
+        blocks = list(map(unpack_blocks, group.column("blocks").to_pylist()))
         words = list(map(_words_of, blocks))
         shared = shared_words(words)
         if len(across):
@@ -307,6 +316,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     dealt = hosted.join(large, "host", "left").select("page_id", "url", "html", "host", part)
     across = _runs_across_parts(hosted.join(large, "host").select("page_id", "url", "html", "host", part))
     parsed = dealt.mapInArrow(
-        parse, f"page_id {id_type}, url string, host string, part long, blocks array<struct<text: string, kind: int>>")
+        parse, f"page_id {id_type}, url string, host string, part long, blocks binary")
     return parsed.groupBy("host", "part").cogroup(across.groupBy("host", "part")).applyInArrow(
         choose, f"page_id {id_type}, url string, text string, n_chars long, n_shared_words long")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from chainpulse.llm import extraction
-from chainpulse.llm.extraction import extract_main_text, page_blocks, shared_words
+from chainpulse.llm.extraction import extract_main_text, pack_blocks, page_blocks, shared_words, unpack_blocks
 from tests.llm.rows import prose
 
 # A made-up page.
@@ -43,6 +43,13 @@ def test_odd_markup():
     assert page_blocks("<p hidden>x</p><p style='display:none'>y</p><main>z</main>") == [("x", 0), ("y", 0), ("z", 2)]
 
 
+def test_blocks_are_packed_for_the_shuffle():
+    blocks = page_blocks(f"<nav>1 menu</nav><article><p>{prose(1, 400)}</p>é 漢</article>")
+    packed = pack_blocks(blocks)
+    assert unpack_blocks(packed) == blocks and unpack_blocks(pack_blocks([])) == []
+    assert len(packed) < sum(len(text.encode()) for text, _ in blocks) * 0.7
+
+
 def test_shared_words_equal_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(30):
