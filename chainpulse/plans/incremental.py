@@ -292,7 +292,7 @@ def _tracked_affected(seen: Seen, cfg: AppConfig, now: DataFrame, newly: DataFra
     # There are as many hashes as rows, so they are joined by a shuffle and not sent to every executor.
     arrived = materialize(new_facts.select("tx_hash", F.to_date("block_timestamp").alias("tx_dt")).distinct())
     near = only_sales(C.logs_of_keys(_restrict(seen.logs, arrived), now, cfg))
-    changed = by_logs.unionByName(_days_of(near.join(arrived, "tx_hash", "left_semi")))
+    changed = by_logs.unionByName(_days_of(near.join(arrived.hint("merge"), "tx_hash", "left_semi")))
     if newly.isEmpty():
         return changed
     # All earlier logs of a contract count from the run on that finds it.
@@ -315,7 +315,7 @@ def _facts_of(facts: DataFrame, logs: DataFrame, days: DataFrame | None) -> Data
     if days is None:
         return facts
     hashes = materialize(logs.select("tx_hash").distinct())
-    return _restrict(facts, days).join(hashes, "tx_hash", "left_semi")
+    return _restrict(facts, days).join(hashes.hint("merge"), "tx_hash", "left_semi")
 
 
 # ----------------------------------------------------------------- reports

@@ -1,6 +1,7 @@
 """Physical plans keep the work on the JVM, pruned and pushed down."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainpulse import jobs
 from chainpulse.config import DEFAULT_CONFIG as CFG
@@ -98,3 +99,13 @@ def test_shuffle_partitions_grow_with_the_input_and_never_shrink(spark, data_roo
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 50
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", own)
+
+
+def test_transaction_hashes_are_joined_by_a_shuffle(spark):
+    row = spark.range(3).select(
+        F.col("id").cast("string").alias("tx_hash"), F.col("id").alias("event_index"), F.lit("c").alias("contract_address"),
+        F.lit("e").alias("event_name"), F.timestamp_seconds(F.lit(1_700_000_000)).alias("block_timestamp"),
+        F.lit(1).cast("decimal(38,18)").alias("tx_fee"))
+    joined = G.log_groups_with_fees(row, row, CFG)
+    assert "BroadcastExchange" not in plan_text(joined)
+    assert joined.count() == 3
