@@ -18,16 +18,18 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainpulse.operators.sizing import materialize, materialize_small
+from chainpulse.operators.sizing import materialize
 
 RUN_WORDS = 16  # a power of two
 ANCHOR_WORDS = 4
 PAGES_PER_PART = 1000
 BYTES_PER_PART = 64 << 20
+PARTS_PER_BUCKET = 16  # so a bucket has a bounded size, whatever the host's
 
 # What the markup says about a text. Names in classes are less sure than elements: an
 # article inside something with such a name (SHADED) counts if the page has no other.
@@ -163,16 +165,38 @@ def shared_words(pages: list[list[str]], run: int = RUN_WORDS) -> list[np.ndarra
     return np.split(np.cumsum(shared[:-1]) > 0, ends[:-1])
 
 
-def run_hashes(words: list[str], run: int = RUN_WORDS) -> np.ndarray:
-    """One hash for each ``run`` words in a row."""
-    if len(words) < run:
-        return np.empty(0, np.int64)
-    values = hash_array(np.array(words, object), categorize=False)
-    found = np.zeros(len(words) - run + 1, np.uint64)
+def run_hashes(words: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """One hash for each ``run`` words in a row, from a hash of each word."""
+    found = np.zeros(max(len(words) - run + 1, 0), np.uint64)
     for i in range(run):
-        found = found * np.uint64(0x9E3779B97F4A7C15) + values[i : i + len(found)]
+        found = found * np.uint64(0x9E3779B97F4A7C15) + words[i : i + len(found)]
         found ^= found >> np.uint64(29)
-    return found.view(np.int64)
+    return found
+
+
+def anchors(words: np.ndarray) -> np.ndarray:
+    """For each run the least hash of ``ANCHOR_WORDS`` words in it, from a hash of each word.
+
+    Equal runs have equal anchors, and neighbouring runs mostly share theirs.
+    """
+    least = run_hashes(words, ANCHOR_WORDS)
+    reach, width = 1, RUN_WORDS - ANCHOR_WORDS + 1
+    while reach < width and len(least):
+        step = min(reach, width - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    return least * np.uint64(0x9E3779B97F4A7C15)  # the least hashes are all small; this spreads them
+
+
+def page_runs(pages: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of 16 words starts, counted through all pages, its hash and its anchor. No run leaves its page."""
+    lengths = np.array([len(words) for words in pages], np.int64)
+    values = hash_array(np.array([word for words in pages for word in words], object), categorize=False)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(values))
+    first = np.flatnonzero(left >= RUN_WORDS)
+    if not len(first):
+        return first, np.empty(0, np.uint64), np.empty(0, np.uint64)
+    return first, run_hashes(values)[first], anchors(values)[first]
 
 
 def pack_blocks(blocks: list[tuple[str, int]]) -> bytes:
@@ -189,6 +213,10 @@ def _words_of(blocks: list[tuple[str, int]]) -> list[str]:
     return [word for text, _ in blocks for word in text.split(" ")]
 
 
+def _packed_words(pages: pa.Table) -> list[list[str]]:
+    return [_words_of(unpack_blocks(packed)) for packed in pages.column("blocks").to_pylist()]
+
+
 def _article_kind(kinds: Iterable[int]) -> int | None:
     """The kind of a page's article blocks, or None if the markup names no article."""
     found = set(kinds)
@@ -211,62 +239,68 @@ def _main_text(blocks: list[tuple[str, int]], shared: np.ndarray) -> tuple[str,
     return " ".join(texts), repeated
 
 
-def anchors(words: list[str]) -> np.ndarray:
-    """For each run the least hash of ``ANCHOR_WORDS`` words in it.
+def _not_empty(packed: pa.Table) -> pa.Table:
+    return packed.filter(pc.greater(pc.binary_length(packed.column("hashes")), 0))
 
-    Equal runs have equal anchors, and neighbouring runs mostly share theirs.
+
+def _to_buckets(group: pa.Table, hashes: np.ndarray, kept: type) -> pa.Table:
+    """A part's different hashes, packed by bucket: equal hashes of a host's parts meet in one bucket.
+
+    Only the upper bits that fit into ``kept`` are sent.
     """
-    hashes = run_hashes(words, ANCHOR_WORDS)
-    width = RUN_WORDS - ANCHOR_WORDS + 1
-    return np.lib.stride_tricks.sliding_window_view(hashes, width).min(axis=1) if len(hashes) >= width else hashes[:0]
+    buckets = group.column("buckets")[0].as_py()
+    hashes = np.unique(hashes)
+    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    upper = (hashes >> np.uint64(64 - 8 * np.dtype(kept).itemsize)).astype(kept)[np.argsort(bucket, kind="stable")]
+    packed = [x.tobytes() for x in np.split(upper, np.cumsum(np.bincount(bucket, minlength=buckets))[:-1])]
+    return _not_empty(pa.table({
+        "host": group.column("host").take(pa.array(np.zeros(buckets, np.int64))),
+        "part": group.column("part").take(pa.array(np.zeros(buckets, np.int64))),
+        "bucket": pa.array(range(buckets), pa.int64()), "hashes": pa.array(packed, pa.binary())}))
 
 
-def _page_words(html: str | None) -> list[str]:
-    return _words_of(page_blocks(html or ""))
+def _in_several_parts(sent: DataFrame, kept: type) -> DataFrame:
+    """What ``_to_buckets`` sent, without the hashes that only one part has."""
+    def meet(bucket: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(x, kept) for x in bucket.column("hashes").to_pylist()]
+        _, number, parts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        several = np.split(parts[number] > 1, np.cumsum([len(x) for x in hashes])[:-1])
+        found = [x[met].tobytes() for x, met in zip(hashes, several)]
+        return _not_empty(pa.table({
+            "host": bucket.column("host"), "part": bucket.column("part"), "hashes": pa.array(found, pa.binary())}))
 
+    return sent.groupBy("host", "bucket").applyInArrow(meet, "host string, part long, hashes binary")
 
-def _runs_across_parts(pages: DataFrame) -> DataFrame:
-    """The runs of 16 words that stand in several parts of a host: ``host``, ``part`` and ``run``.
+
+def _among(hashes: np.ndarray, known: pa.Table) -> np.ndarray:
+    """Which of the hashes are in the packed ones."""
+    return np.isin(hashes, np.frombuffer(b"".join(known.column("hashes").to_pylist()), hashes.dtype))
+
+
+def _runs_across_parts(parsed: DataFrame) -> DataFrame:
+    """The runs of 16 words that stand in several parts of a host: ``host``, ``part`` and packed ``hashes``.
 
     Most runs stand on one page alone. Their anchors, a seventh as many, are compared
     first, and only runs whose anchor is in several parts are compared themselves.
     """
-    def find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(anchors(_page_words(html.as_py()))) for html in batch.column("html")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), batch.column("part"), pa.array(found, pa.list_(pa.int64()))], ["host", "part", "anchors"])
+    sent = "host string, part long, bucket long, hashes binary"
+    nothing = pa.table({"host": pa.array([], pa.string()), "part": pa.array([], pa.int64()),
+                        "bucket": pa.array([], pa.int64()), "hashes": pa.array([], pa.binary())})
 
-    def find_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of_page, keys, sizes, runs = [], [], [], []
-            for page, html in enumerate(batch.column("html")):
-                words = _page_words(html.as_py())
-                by = anchors(words)
-                found, counts = np.unique(by, return_counts=True)
-                of_page.append(np.full(len(found), page))
-                keys.append(found)
-                sizes.append(counts)
-                runs.append(run_hashes(words)[np.argsort(by, kind="stable")])
-            of_page, keys, sizes, runs = map(np.concatenate, (of_page, keys, sizes, runs))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x).take(pa.array(of_page)) for x in ("host", "part")), pa.array(keys, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(runs, pa.int64()))],
-                ["host", "part", "anchor", "runs"])
-
-    # The host is part of the key. If two keys meet by chance, a few more runs are compared.
-    key = F.xxhash64("host", "anchor").alias("key")
-    met = materialize_small(
-        pages.mapInArrow(find_anchors, "host string, part long, anchors array<long>")
-        .select("host", "part", F.explode("anchors").alias("anchor")).select(key, "part")
-        .groupBy("key").agg((F.min("part") < F.max("part")).alias("several")).filter("several").select("key"))
-    # A host has few parts next to its pages, so a run's parts fit into one row.
-    return materialize(
-        pages.mapInArrow(find_runs, "host string, part long, anchor long, runs array<long>")
-        .select("host", "part", key, "runs").join(met, "key", "left_semi")
-        .select("host", "part", F.explode("runs").alias("run"))
-        .groupBy("host", "run").agg(F.collect_set("part").alias("parts")).filter(F.size("parts") > 1)
-        .select("host", F.explode("parts").alias("part"), "run"))
+    def send_anchors(group: pa.Table) -> pa.Table:
+        if not group.column("buckets")[0].as_py():
+            return nothing
+        return _to_buckets(group, page_runs(_packed_words(group))[2], np.uint32)
+
+    def send_runs(group: pa.Table, met: pa.Table) -> pa.Table:
+        if not len(met):
+            return nothing
+        _, runs, by = page_runs(_packed_words(group))
+        return _to_buckets(group, runs[_among((by >> np.uint64(32)).astype(np.uint32), met)], np.uint64)
+
+    parts = parsed.groupBy("host", "part")
+    met = _in_several_parts(parts.applyInArrow(send_anchors, sent), np.uint32)
+    return _in_several_parts(parts.cogroup(met.groupBy("host", "part")).applyInArrow(send_runs, sent), np.uint64)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -288,20 +322,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             found = [pack_blocks(page_blocks(html.as_py() or "")) for html in batch.column("html")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(x) for x in ("page_id", "url", "host", "part")), pa.array(found, pa.binary())],
-                ["page_id", "url", "host", "part", "blocks"])
+                [*(batch.column(x) for x in ("page_id", "url", "host", "part", "buckets")), pa.array(found, pa.binary())],
+                ["page_id", "url", "host", "part", "buckets", "blocks"])
 
     def choose(group: pa.Table, across: pa.Table) -> pa.Table:
         blocks = list(map(unpack_blocks, group.column("blocks").to_pylist()))
         words = list(map(_words_of, blocks))
         shared = shared_words(words)
         if len(across):
-            known = np.sort(across.column("run").to_numpy())
-            for page, here in enumerate(shared):
-                runs = run_hashes(words[page])
-                at = np.minimum(np.searchsorted(known, runs), len(known) - 1)
-                for first in np.flatnonzero(known[at] == runs):
-                    here[first : first + RUN_WORDS] = True
+            first, runs, _ = page_runs(words)
+            marks = np.zeros(sum(map(len, words)) + 1, np.int64)
+            first = first[_among(runs, across)]
+            marks[first] += 1
+            marks[first + RUN_WORDS] -= 1
+            known = np.split(np.cumsum(marks[:-1]) > 0, np.cumsum([len(x) for x in words])[:-1])
+            shared = [here | there for here, there in zip(shared, known)]
         texts, repeated = zip(*map(_main_text, blocks, shared)) if blocks else ((), ())
         return pa.table({
             "page_id": group.column("page_id"), "url": group.column("url"), "text": pa.array(texts, pa.string()),
@@ -313,9 +348,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     size = F.greatest(F.count("*") / PAGES_PER_PART, F.sum(F.octet_length("html")) / BYTES_PER_PART)
     large = materialize(hosted.groupBy("host").agg(F.ceil(size).alias("parts")).filter("parts > 1"))
     part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).alias("part")
-    dealt = hosted.join(large, "host", "left").select("page_id", "url", "html", "host", part)
-    across = _runs_across_parts(hosted.join(large, "host").select("page_id", "url", "html", "host", part))
+    buckets = F.coalesce(F.ceil(F.col("parts") / PARTS_PER_BUCKET), F.lit(0)).alias("buckets")  # none if there is one part
+    dealt = hosted.join(large, "host", "left").select("page_id", "url", "html", "host", part, buckets)
+    # All steps below read the same shuffled texts, so pages are parsed and moved once.
     parsed = dealt.mapInArrow(
-        parse, f"page_id {id_type}, url string, host string, part long, blocks binary")
+        parse, f"page_id {id_type}, url string, host string, part long, buckets long, blocks binary")
+    across = _runs_across_parts(parsed)
     return parsed.groupBy("host", "part").cogroup(across.groupBy("host", "part")).applyInArrow(
         choose, f"page_id {id_type}, url string, text string, n_chars long, n_shared_words long")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from chainpulse.llm import extraction
-from chainpulse.llm.extraction import extract_main_text, pack_blocks, page_blocks, shared_words, unpack_blocks
+from chainpulse.llm.extraction import extract_main_text, pack_blocks, page_blocks, page_runs, shared_words, unpack_blocks
 from tests.llm.rows import prose
 
 # A made-up page.
@@ -93,3 +93,21 @@ def test_the_size_of_a_host_changes_nothing(spark, monkeypatch):
     assert sum(row[-1] for row in whole) >= 26 * 20
     monkeypatch.setattr(extraction, "PAGES_PER_PART", 3)
     assert sorted(map(tuple, extract_main_text(docs).collect()), key=repr) == whole
+    monkeypatch.setattr(extraction, "PARTS_PER_BUCKET", 2)
+    assert sorted(map(tuple, extract_main_text(docs).collect()), key=repr) == whole
+
+
+def test_pages_of_a_large_host_are_parsed_and_moved_once(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "PAGES_PER_PART", 3)
+    found = extract_main_text(pages(spark, [(f"http://a.example/{i}", f"<p>{prose(i % 8, 25)}</p>") for i in range(12)]))
+    assert found.count() == 12 and len(found.collect()) == 12
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow parse(") == 1 and plan.count("ReusedExchange") == 2
+
+
+def test_runs_and_anchors_stay_inside_their_page():
+    words = [str(i) for i in range(40)]
+    first, runs, by = page_runs([words, words[:15], [], words[5:30]])
+    assert first.tolist() == [*range(25), *range(55, 65)]
+    assert runs[5:15].tolist() == runs[25:].tolist() and by[5:15].tolist() == by[25:].tolist()
+    assert len(set(runs.tolist())) == 25 and all(len(x) == 0 for x in page_runs([]) + page_runs([["a"]]))
